@@ -74,27 +74,30 @@ FROM athlete_event_results
 """
 
 # Decoded topic messages: athlete_id must be a JSON integer, text fields give
-# their text, other JSON values their JSON text; non-objects give NULLs.
-_V = "decode(value)"
-_OBJ = f"(value IS NOT NULL AND json_valid({_V}) AND json_type({_V}) = 'OBJECT')"
+# their text, other JSON values their JSON text; non-objects give NULLs. The
+# nested selects make `o` NULL unless the value is one JSON object, so no JSON
+# function ever sees malformed text.
 
 
 def _json_text(field: str) -> str:
-    jt = f"json_type({_V}, '$.{field}')"
+    jt = f"json_type(o, '$.{field}')"
     return (
-        f"(CASE WHEN NOT {_OBJ} THEN NULL WHEN {jt} IS NULL OR {jt} = 'NULL' THEN NULL "
-        f"WHEN {jt} = 'VARCHAR' THEN json_extract_string({_V}, '$.{field}') "
-        f"ELSE CAST(json_extract({_V}, '$.{field}') AS VARCHAR) END)"
+        f"(CASE WHEN {jt} IS NULL OR {jt} = 'NULL' THEN NULL "
+        f"WHEN {jt} = 'VARCHAR' THEN json_extract_string(o, '$.{field}') "
+        f"ELSE CAST(json_extract(o, '$.{field}') AS VARCHAR) END)"
     )
 
 
 DECODED_MESSAGES = f"""
-SELECT "partition", "offset", "timestamp",
-  (CASE WHEN {_OBJ} AND json_type({_V}, '$.athlete_id') IN ('BIGINT', 'UBIGINT')
-        THEN TRY_CAST(json_extract({_V}, '$.athlete_id') AS BIGINT) END) AS athlete_id,
+SELECT "partition", "offset", "timestamp", value, o IS NOT NULL AS is_object,
+  (CASE WHEN json_type(o, '$.athlete_id') IN ('BIGINT', 'UBIGINT')
+        THEN TRY_CAST(json_extract(o, '$.athlete_id') AS BIGINT) END) AS athlete_id,
   {_json_text('sport')} AS sport,
   {_json_text('medal')} AS medal
-FROM result_messages
+FROM (
+  SELECT *, (CASE WHEN json_type(j) = 'OBJECT' THEN j END) AS o
+  FROM (SELECT *, (CASE WHEN json_valid(t) THEN t END) AS j
+        FROM (SELECT *, decode(value) AS t FROM result_messages)))
 """
 
 STREAM_MESSAGES = f"""

@@ -26,6 +26,13 @@ def shared_root(spark: SparkSession) -> str:
         if conf_root:
             spark.sparkContext.setCheckpointDir(conf_root)
             root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no cluster folder to share; a fresh
+        # temporary folder serves, as in tests.
+        import tempfile
+
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="podium-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise WorkspaceNotConfigured(
             "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder"
