@@ -73,11 +73,15 @@ def drop_replays(
 
     Rows are taken in time order per group of equal values (NULLs equal); a
     row is kept when it is more than `window_seconds` after the last kept row
-    of its group. Exact copies collapse first, so each group handed to the
-    sequential pass holds one row per distinct publish time of that row.
+    of its group. Exact copies collapse first; the rest is spread over hash
+    buckets, and each bucket's sequential pass keeps one last-kept time per
+    group of equal values it holds.
     """
     copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    keyed = copies.withColumn("_group", F.xxhash64(*[F.col(c) for c in value_cols]))
+    buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = copies.withColumn(
+        "_group", F.pmod(F.xxhash64(*[F.col(c) for c in value_cols]), F.lit(buckets))
+    )
     limit_us = int(round(window_seconds * 1_000_000))
     out_schema = _replay_flags_schema(keyed.drop("_copies"))
     value_list = list(value_cols)

@@ -12,7 +12,7 @@ Kafka needs the `spark-sql-kafka` package on the session's classpath.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
@@ -74,7 +74,6 @@ class Topic:
     kafka: dict[str, str] | None = None
     path: str | None = None
     file_glob: str | None = None
-    extra: dict[str, str] = field(default_factory=dict)
 
     @property
     def is_kafka(self) -> bool:
@@ -117,7 +116,7 @@ def stream_topic(
         if max_messages_per_batch:
             reader = reader.option("maxOffsetsPerTrigger", str(max_messages_per_batch))
         return reader.load()
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", "true")
     if topic.file_glob:
         reader = reader.option("pathGlobFilter", topic.file_glob)
     if max_files_per_batch:

@@ -1,0 +1,241 @@
+"""Stateful and row-level streaming jobs over the results topic.
+
+* enriched rows: stream-static join of decoded messages with valid bio rows,
+  appended to a file sink (exactly once through the checkpoint);
+* running statistics: a streaming aggregation whose state holds exact sums
+  per group, so each group's figures cover every message so far;
+* windowed statistics: one UTC day per window, with a 48 hour watermark
+  that bounds both lateness and the state kept;
+* replay removal: ``applyInPandasWithState`` keyed by the message payload,
+  keeping the time of the last kept copy until the watermark passes it.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
+
+from podium.functions.means import half_up_mean, weighted_sum
+from podium.operators.prepare import valid_bio
+from podium.rules import GROUP_KEYS, STREAM, Rules
+from podium.sinks.lake import overwrite_table
+from podium.streaming.enrich import BATCH_ID, decoded_results
+
+ENRICHED_COLUMNS = (
+    "partition",
+    "offset",
+    "athlete_id",
+    "sport",
+    "medal",
+    "sex",
+    "country_noc",
+    "height",
+    "weight",
+)
+
+
+def enriched_stream(messages: DataFrame, bio: DataFrame, rules: Rules = STREAM) -> DataFrame:
+    """Decoded messages joined to valid bio rows (stream-static inner join).
+
+    The static side is re-read for every micro-batch, so bio changes show up
+    in the next batch.
+    """
+    decoded = decoded_results(messages, rules, keep=("partition", "offset", "timestamp"))
+    return decoded.join(valid_bio(bio, rules), on="athlete_id", how="inner")
+
+
+def run_to_files(stream: DataFrame, path: str, checkpoint: str) -> None:
+    """Append a stream to Parquet files until the input present at start is done."""
+    query = (
+        stream.writeStream.format("parquet")
+        .option("path", path)
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+
+
+def _upsert_batches(path: str) -> Callable[[DataFrame, int], None]:
+    """foreachBatch sink that stores each batch's updated rows under its id."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        overwrite_table(batch.withColumn(BATCH_ID, F.lit(batch_id).cast("long")), path, (BATCH_ID,))
+
+    return write
+
+
+def run_updates(stream: DataFrame, path: str, checkpoint: str) -> None:
+    """Run a streaming aggregation in update mode, storing each batch's updates."""
+    query = (
+        stream.writeStream.foreachBatch(_upsert_batches(path))
+        .outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+
+
+def current_rows(spark: SparkSession, path: str, keys: tuple[str, ...]) -> DataFrame:
+    """The last stored version of each group's row across batches."""
+    updates = spark.read.parquet(path)
+    cols = [c for c in updates.columns if c not in keys and c != BATCH_ID]
+    best = updates.groupBy(*keys).agg(F.max(F.struct(BATCH_ID, *cols)).alias("_b"))
+    return best.select(*keys, *[F.col("_b")[c].alias(c) for c in cols])
+
+
+def running_sums(pairs: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Streaming aggregation: pair count and exact sums per group."""
+    return pairs.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_pairs"),
+        weighted_sum("height").alias("_sh"),
+        weighted_sum("weight").alias("_sw"),
+    )
+
+
+def finish_means(sums: DataFrame, keys: tuple[str, ...], places: int = 2) -> DataFrame:
+    """Turn stored sums into the published count and rounded means."""
+    return sums.select(
+        *keys,
+        F.col("_pairs").cast("long").alias("n_results"),
+        half_up_mean("_sh", "_pairs", places).alias("avg_height"),
+        half_up_mean("_sw", "_pairs", places).alias("avg_weight"),
+    )
+
+
+def windowed_sums(pairs: DataFrame, lateness: str = "48 hours", width: str = "1 day") -> DataFrame:
+    """Per (UTC day window, sport): pair count and exact sums, with a watermark."""
+    return (
+        pairs.withWatermark("timestamp", lateness)
+        .groupBy(F.window("timestamp", width).alias("_w"), "sport")
+        .agg(
+            F.count(F.lit(1)).alias("_pairs"),
+            weighted_sum("height").alias("_sh"),
+            weighted_sum("weight").alias("_sw"),
+        )
+        .select(F.col("_w.start").alias("window_start"), "sport", "_pairs", "_sh", "_sw")
+    )
+
+
+# Replay removal -------------------------------------------------------------
+
+KEPT_SCHEMA = StructType(
+    [
+        StructField("key", BinaryType(), True),
+        StructField("value", BinaryType(), True),
+        StructField("topic", StringType(), True),
+        StructField("partition", IntegerType(), True),
+        StructField("offset", LongType(), True),
+        StructField("timestamp", TimestampType(), True),
+        StructField("timestampType", IntegerType(), True),
+    ]
+)
+# State of one payload bucket: the payload hashes seen recently and the time
+# of each one's last kept copy.
+BUCKET_STATE_SCHEMA = StructType(
+    [
+        StructField("h1", ArrayType(LongType(), False), False),
+        StructField("h2", ArrayType(IntegerType(), False), False),
+        StructField("last_us", ArrayType(LongType(), False), False),
+    ]
+)
+
+
+def _replay_filter(window_us: int, columns: list[str]):
+    """The per-bucket state function; a closure, so workers need no import of
+    this package to run it.
+
+    Rows of one bucket arrive with two payload hashes (`_h1`, `_h2`). The
+    state maps each hash pair to the time of its last kept copy; entries the
+    watermark has passed by more than the window are evicted, so the state
+    holds only payloads seen within the window.
+    """
+
+    def keep_first_copies(
+        key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        seen: dict = {}
+        if state.exists:
+            h1, h2, last_us = state.get
+            seen = {(a, b): t for a, b, t in zip(h1, h2, last_us)}
+        watermark_us = max(state.getCurrentWatermarkMs(), 0) * 1000
+        if not state.hasTimedOut:
+            frames = [b for b in batches if len(b)]
+            if frames:
+                pdf = pd.concat(frames).sort_values(["timestamp", "partition", "offset"], kind="stable")
+                micros = pd.to_datetime(pdf["timestamp"], utc=True).astype("int64") // 1000
+                keep = []
+                rows = zip(micros.tolist(), pdf["value"].notna().tolist(), pdf["_h1"].tolist(), pdf["_h2"].tolist())
+                for us, valued, a, b in rows:
+                    if not valued:
+                        keep.append(True)
+                        continue
+                    last = seen.get((a, b))
+                    if last is None or us - last > window_us:
+                        keep.append(True)
+                        seen[(a, b)] = us
+                    else:
+                        keep.append(False)
+                yield pdf[keep][columns]
+        seen = {k: t for k, t in seen.items() if t + window_us >= watermark_us}
+        if not seen:
+            state.remove()
+            return
+        state.update(([k[0] for k in seen], [k[1] for k in seen], list(seen.values())))
+        expiry_ms = (min(seen.values()) + window_us) // 1000 + 1
+        state.setTimeoutTimestamp(max(expiry_ms, state.getCurrentWatermarkMs() + 1))
+
+    return keep_first_copies
+
+
+def drop_replayed_messages(
+    messages: DataFrame,
+    window_seconds: float = 600.0,
+    watermark: str = "10 minutes",
+    buckets: int | None = None,
+) -> DataFrame:
+    """Drop messages whose non-NULL value repeats a kept message's value at
+    most `window_seconds` earlier, taking messages in (timestamp, partition,
+    offset) order. Messages without a value are never copies.
+
+    Payloads are spread over `buckets` state groups by hash (default: the
+    session's shuffle partitions); each bucket remembers the payloads it kept
+    within the window, until the watermark passes them.
+    """
+    window_us = int(round(window_seconds * 1_000_000))
+    n = buckets or int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = messages.withWatermark("timestamp", watermark).withColumns(
+        {
+            "_h1": F.xxhash64("value"),
+            "_h2": F.hash("value"),
+        }
+    ).withColumn(
+        "_bucket",
+        F.when(F.col("value").isNull(), F.pmod(F.col("offset"), F.lit(n))).otherwise(
+            F.pmod(F.col("_h1"), F.lit(n))
+        ),
+    )
+    cols = [f.name for f in KEPT_SCHEMA.fields]
+    return keyed.groupBy("_bucket").applyInPandasWithState(
+        _replay_filter(window_us, cols),
+        outputStructType=KEPT_SCHEMA,
+        stateStructType=BUCKET_STATE_SCHEMA,
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.EventTimeTimeout,
+    )
