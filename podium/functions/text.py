@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -41,8 +42,6 @@ def clean_text_udf(c: str | Column) -> Column:
     Gives the same values as the native expression; kept as an option for
     clusters where long documents dominate and Python's regex is faster.
     """
-    import pandas as pd
-
     @F.pandas_udf(StringType())
     def _clean(values: pd.Series) -> pd.Series:
         return values.str.replace(DROP_PATTERN, "", regex=True)
