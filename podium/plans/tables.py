@@ -293,6 +293,8 @@ GROUP BY cleaned HAVING count(*) >= 2"""
 
 LAKE_TABLE_ROUNDTRIP_SQL = "SELECT * FROM athlete_event_results"
 
+BIO_TABLE_SCAN_SQL = "SELECT * FROM athlete_bio"
+
 SINK_LATEST_PER_GROUP_SQL = """
 SELECT sport, medal, sex, country_noc, avg_height, avg_weight, calculation_timestamp FROM (
   SELECT *, row_number() OVER (PARTITION BY sport, medal, sex, country_noc
@@ -305,3 +307,44 @@ WHERE rn = 1
 SINK_LATEST_30_TIMES_SQL = """
 SELECT calculation_timestamp FROM enriched_stats ORDER BY calculation_timestamp DESC LIMIT 30
 """
+
+
+def bio_table_scan(
+    spark: SparkSession,
+    tables_dir: str,
+    readers: int = 4,
+    lower: int | None = None,
+    upper: int | None = None,
+) -> DataFrame:
+    """The whole bio table read by parallel readers over athlete_id ranges.
+
+    The bounds default to the table's id range; they change only how the
+    read is split, never which rows come back.
+    """
+    from podium.sources.jdbc import read_split
+
+    bio = read_table(spark, tables_dir, ATHLETE_BIO)
+    if lower is None or upper is None:
+        bounds = bio.agg(F.min("athlete_id"), F.max("athlete_id")).collect()[0]
+        lower = bounds[0] if lower is None else lower
+        upper = (bounds[1] + 1) if upper is None and bounds[1] is not None else upper
+    if lower is None or upper is None:
+        return bio
+    return read_split(bio, "athlete_id", int(lower), int(upper), readers)
+
+
+def results_capped_scan(spark: SparkSession, tables_dir: str, n: int = 10_000) -> DataFrame:
+    """At most `n` result rows, cut once and stored, so that counting and
+    writing them see the same rows.
+
+    The cut rows are checkpointed to the session's shared folder; with a
+    relational source the limit runs in the database instead
+    (:func:`podium.sources.jdbc.read_jdbc_capped`).
+    """
+    results = read_table(spark, tables_dir, EVENT_RESULTS).withColumn(
+        "athlete_id", F.col("athlete_id").cast("long")
+    )
+    from podium.workspace import shared_root
+
+    shared_root(spark)
+    return results.limit(int(n)).checkpoint(eager=True)
