@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from podium.functions.codec import RESULT_MESSAGE_SCHEMA, decode_messages, encode_rows
@@ -102,17 +102,14 @@ def publish_table(
 ) -> int:
     """Publish `df` (at most `limit` rows) to `topic`; return the records written.
 
-    The taken rows are persisted once, so the reported count and the written
-    records are the same rows even when `limit` picks arbitrary rows.
+    The count is observed on the rows flowing into the write, in the same
+    pass, so it describes exactly the records written even when `limit`
+    picks arbitrary rows, and nothing is cached.
     """
     taken = df.limit(limit) if limit else df
-    taken = taken.persist()
-    try:
-        n = taken.count()
-        publish(taken, topic, partitions=partitions)
-    finally:
-        taken.unpersist()
-    return n
+    observation = Observation("published")
+    publish(taken.observe(observation, F.count(F.lit(1)).alias("n")), topic, partitions=partitions)
+    return int(observation.get["n"])
 
 
 def publish_results_topic(spark: SparkSession, tables_dir: str, limit: int | None = None) -> DataFrame:

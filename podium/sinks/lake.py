@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def overwrite_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> str:
@@ -19,6 +20,14 @@ def overwrite_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()
     return path
 
 
+def overwrite_counted(df: DataFrame, path: str) -> int:
+    """Replace the folder at `path` with `df`; return the rows written, counted
+    on the rows flowing into the write."""
+    observation = Observation("written")
+    overwrite_table(df.observe(observation, F.count(F.lit(1)).alias("n")), path)
+    return int(observation.get["n"])
+
+
 def append_table(df: DataFrame, path: str) -> str:
     """Add the rows of `df` to the Parquet folder at `path`."""
     df.write.mode("append").parquet(path)
