@@ -208,3 +208,73 @@ FROM athlete_event_results r JOIN games g ON r.edition_id = g.edition_id
 WHERE r.athlete_id IS NOT NULL
 GROUP BY ALL
 """
+
+
+# ---------------------------------------------------------------------------
+# Participation and medal reports over editions.
+
+
+def medal_share_by_edition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per edition (year, season) and country: medals after batch
+    normalisation, entries, and the country's share of the edition's medals.
+
+    The editions table is fixed-size, so its join is a broadcast; the share
+    is a window over the countries of one edition.
+    """
+    from pyspark.sql import Window
+
+    from podium.functions.medals import normalize_medal
+
+    results = read_table(spark, tables_dir, EVENT_RESULTS)
+    games = read_table(spark, tables_dir, GAMES).select("edition_id", "year", "season")
+    medal = normalize_medal("medal", BATCH.null_tokens)
+    rows = results.join(F.broadcast(games), "edition_id").select(
+        "year", "season", "country_noc", medal.isin("Gold", "Silver", "Bronze").cast("int").alias("_won")
+    )
+    per_country = rows.groupBy("year", "season", "country_noc").agg(
+        F.sum("_won").cast("long").alias("medals"), F.count(F.lit(1)).alias("entries")
+    )
+    edition_total = F.sum("medals").over(Window.partitionBy("year", "season"))
+    return per_country.withColumn(
+        "medal_share", F.when(edition_total > 0, F.col("medals") / edition_total)
+    )
+
+
+def sex_balance_by_sport_edition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Result rows per edition, sport and the athlete's bio sex, with the
+    share of the (edition, sport) total. Results are collapsed per athlete
+    before the bio join, as for the statistics."""
+    from pyspark.sql import Window
+
+    results = read_table(spark, tables_dir, EVENT_RESULTS)
+    bio = read_table(spark, tables_dir, ATHLETE_BIO).select("athlete_id", "sex")
+    games = read_table(spark, tables_dir, GAMES).select("edition_id", "year", "season")
+    res = results.select("athlete_id", "edition_id", "sport").join(F.broadcast(games), "edition_id")
+    pairs = weighted_pairs(res.drop("edition_id"), bio)
+    counts = pairs.groupBy("year", "season", "sport", "sex").agg(
+        F.sum(MULTIPLICITY).cast("long").alias("n_results")
+    )
+    total = F.sum("n_results").over(Window.partitionBy("year", "season", "sport"))
+    return counts.withColumn("share", F.col("n_results") / total)
+
+
+MEDAL_SHARE_BY_EDITION_SQL = f"""
+SELECT year, season, country_noc, medals, entries,
+       CASE WHEN sum(medals) OVER (PARTITION BY year, season) > 0
+            THEN medals / sum(medals) OVER (PARTITION BY year, season) END AS medal_share
+FROM (SELECT g.year, g.season, r.country_noc,
+             sum(CASE WHEN {_BATCH_MEDAL} IN ('Gold', 'Silver', 'Bronze') THEN 1 ELSE 0 END) AS medals,
+             count(*) AS entries
+      FROM athlete_event_results r JOIN games g ON r.edition_id = g.edition_id
+      GROUP BY ALL)
+"""
+
+SEX_BALANCE_BY_SPORT_EDITION_SQL = """
+SELECT year, season, sport, sex, n_results,
+       n_results / sum(n_results) OVER (PARTITION BY year, season, sport) AS share
+FROM (SELECT g.year, g.season, r.sport, b.sex, count(*) AS n_results
+      FROM athlete_event_results r
+      JOIN games g ON r.edition_id = g.edition_id
+      JOIN athlete_bio b ON r.athlete_id = b.athlete_id
+      GROUP BY ALL)
+"""

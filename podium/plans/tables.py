@@ -348,3 +348,70 @@ def results_capped_scan(spark: SparkSession, tables_dir: str, n: int = 10_000) -
 
     shared_root(spark)
     return results.limit(int(n)).checkpoint(eager=True)
+
+
+def bio_field_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per bio column: rows, NULLs, blanks, and for height and weight the
+    values that are not decimal numbers or fall outside the plausible range.
+
+    All counters come from one aggregation over the table, then are turned
+    into one row per column.
+    """
+    from podium.functions.measures import decimal_text_value, in_range
+    from podium.rules import HEIGHT_RANGE, WEIGHT_RANGE
+
+    bio = read_table(spark, tables_dir, ATHLETE_BIO)
+    ranges = {"height": HEIGHT_RANGE, "weight": WEIGHT_RANGE}
+    columns = [f.name for f in bio.schema.fields if f.name != "athlete_id"]
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    for c in columns:
+        col = F.col(c).cast("string")
+        blank = col.isNotNull() & (F.trim(col) == "")
+        aggs += [
+            F.sum(col.isNull().cast("long")).alias(f"{c}__null"),
+            F.sum(blank.cast("long")).alias(f"{c}__blank"),
+        ]
+        if c in ranges:
+            value = decimal_text_value(c)
+            present = col.isNotNull() & ~blank
+            aggs += [
+                F.sum((present & value.isNull()).cast("long")).alias(f"{c}__not_number"),
+                F.sum((value.isNotNull() & ~in_range(value, *ranges[c])).cast("long")).alias(f"{c}__out_of_range"),
+            ]
+    wide = bio.agg(*aggs)
+    rows = [
+        F.struct(
+            F.lit(c).alias("column_name"),
+            F.col("_rows").alias("n_rows"),
+            F.col(f"{c}__null").alias("n_null"),
+            F.col(f"{c}__blank").alias("n_blank"),
+            (F.col(f"{c}__not_number") if c in ranges else F.lit(None).cast("long")).alias("n_not_number"),
+            (F.col(f"{c}__out_of_range") if c in ranges else F.lit(None).cast("long")).alias("n_out_of_range"),
+        )
+        for c in columns
+    ]
+    return wide.select(F.explode(F.array(*rows)).alias("_r")).select("_r.*")
+
+
+def _completeness_sql() -> str:
+    parts = []
+    for c in ["name", "sex", "born", "height", "weight", "country", "country_noc", "description", "special_notes"]:
+        blank = f"({c} IS NOT NULL AND trim({c}, ' ') = '')"
+        if c in ("height", "weight"):
+            lo, hi = (100, 250) if c == "height" else (30, 250)
+            v = decimal_value(c)
+            extra = (
+                f"sum(CASE WHEN {c} IS NOT NULL AND NOT {blank} AND {v} IS NULL THEN 1 ELSE 0 END) AS n_not_number, "
+                f"sum(CASE WHEN {v} IS NOT NULL AND (isnan({v}) OR NOT ({v} BETWEEN {lo} AND {hi})) THEN 1 ELSE 0 END) AS n_out_of_range"
+            )
+        else:
+            extra = "CAST(NULL AS BIGINT) AS n_not_number, CAST(NULL AS BIGINT) AS n_out_of_range"
+        parts.append(
+            f"SELECT '{c}' AS column_name, count(*) AS n_rows, "
+            f"sum(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END) AS n_null, "
+            f"sum(CASE WHEN {blank} THEN 1 ELSE 0 END) AS n_blank, {extra} FROM athlete_bio"
+        )
+    return " UNION ALL ".join(parts)
+
+
+BIO_FIELD_COMPLETENESS_SQL = _completeness_sql()

@@ -95,6 +95,19 @@ def read_jdbc_capped(
     return spark.read.jdbc(url, f"(SELECT * FROM {table} LIMIT {int(n)}) AS capped", properties=properties)
 
 
+def read_jdbc_latest(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    order_column: str,
+    n: int,
+    properties: dict[str, str],
+) -> DataFrame:
+    """The `n` rows with the greatest `order_column`, sorted and cut by the database."""
+    query = f"(SELECT * FROM {table} ORDER BY {order_column} DESC LIMIT {int(n)}) AS latest"
+    return spark.read.jdbc(url, query, properties=properties)
+
+
 def append_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str]) -> None:
     """Append rows to a table, creating it when absent."""
     df.write.jdbc(url, table, mode="append", properties=properties)

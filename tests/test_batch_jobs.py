@@ -44,6 +44,10 @@ CASES = [
     (P.message_quarantine_job, P.MESSAGE_QUARANTINE_SQL),
     (P.topic_offset_ranges, P.TOPIC_OFFSET_RANGES_SQL),
     (P.stream_late_messages, P.STREAM_LATE_MESSAGES_SQL),
+    (T.bio_table_scan, T.BIO_TABLE_SCAN_SQL),
+    (T.bio_field_completeness, T.BIO_FIELD_COMPLETENESS_SQL),
+    (A.medal_share_by_edition, A.MEDAL_SHARE_BY_EDITION_SQL),
+    (A.sex_balance_by_sport_edition, A.SEX_BALANCE_BY_SPORT_EDITION_SQL),
 ]
 
 
