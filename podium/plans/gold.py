@@ -11,7 +11,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from podium.plans.sql_rules import BATCH_BIO, BATCH_RESULTS, group_means_sql
 from podium.operators.stats import gold_avg_stats_frame, run_time
 from podium.sinks.lake import overwrite_table, written
 from podium.sources.tables import ATHLETE_BIO, EVENT_RESULTS, read_table
@@ -43,19 +45,11 @@ def gold_avg_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gold_readback(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count of the written gold table and the size of a 30-row preview."""
-    from pyspark.sql import functions as F
-
     gold = gold_avg_stats(spark, tables_dir)
     return gold.agg(F.count(F.lit(1)).alias("n_rows")).select(
         "n_rows", F.least(F.col("n_rows"), F.lit(30)).cast("int").alias("preview_rows")
     )
 
 
-def _gold_sql() -> str:
-    from podium.plans.sql_rules import BATCH_BIO, BATCH_RESULTS, group_means_sql
-
-    return group_means_sql(BATCH_RESULTS, BATCH_BIO, measures_first="weight")
-
-
-# Expected gold rows without the run time stamp.
-GOLD_AVG_STATS_SQL = _gold_sql()
+# Expected gold rows without the run time stamp (SQL, DuckDB dialect).
+GOLD_AVG_STATS_SQL = group_means_sql(BATCH_RESULTS, BATCH_BIO, measures_first="weight")

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.functions.measures import lenient_double
+from podium.functions.measures import decimal_text_value, in_range, lenient_double
 from podium.functions.medals import normalize_medal
 from podium.functions.text import clean_text_columns
 from podium.operators.history import drop_replays, latest_per_group, latest_rows
@@ -31,7 +31,8 @@ from podium.plans.sql_rules import (
     decimal_value,
     medal_rule,
 )
-from podium.rules import BATCH, STREAM
+from podium.rules import BATCH, HEIGHT_RANGE, STREAM, WEIGHT_RANGE
+from podium.sources.jdbc import read_split
 from podium.sinks.lake import overwrite_table, written
 from podium.sources.tables import (
     ATHLETE_BIO,
@@ -40,7 +41,7 @@ from podium.sources.tables import (
     SOURCE_TABLES,
     read_table,
 )
-from podium.workspace import new_run_dir
+from podium.workspace import new_run_dir, shared_root
 
 
 def bio_numeric_text_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -321,8 +322,6 @@ def bio_table_scan(
     The bounds default to the table's id range; they change only how the
     read is split, never which rows come back.
     """
-    from podium.sources.jdbc import read_split
-
     bio = read_table(spark, tables_dir, ATHLETE_BIO)
     if lower is None or upper is None:
         bounds = bio.agg(F.min("athlete_id"), F.max("athlete_id")).collect()[0]
@@ -344,8 +343,6 @@ def results_capped_scan(spark: SparkSession, tables_dir: str, n: int = 10_000) -
     results = read_table(spark, tables_dir, EVENT_RESULTS).withColumn(
         "athlete_id", F.col("athlete_id").cast("long")
     )
-    from podium.workspace import shared_root
-
     shared_root(spark)
     return results.limit(int(n)).checkpoint(eager=True)
 
@@ -357,9 +354,6 @@ def bio_field_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     All counters come from one aggregation over the table, then are turned
     into one row per column.
     """
-    from podium.functions.measures import decimal_text_value, in_range
-    from podium.rules import HEIGHT_RANGE, WEIGHT_RANGE
-
     bio = read_table(spark, tables_dir, ATHLETE_BIO)
     ranges = {"height": HEIGHT_RANGE, "weight": WEIGHT_RANGE}
     columns = [f.name for f in bio.schema.fields if f.name != "athlete_id"]

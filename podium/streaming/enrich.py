@@ -22,6 +22,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    DoubleType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 from podium.functions.codec import RESULT_MESSAGE_SCHEMA, decode_value
 from podium.functions.medals import normalize_medal
@@ -149,15 +157,6 @@ def run_enrichment(
 
 def stats_schema(with_batch: bool = False):
     """Schema of the output table (optionally with its batch tag)."""
-    from pyspark.sql.types import (
-        DoubleType,
-        LongType,
-        StringType,
-        StructField,
-        StructType,
-        TimestampType,
-    )
-
     fields = [StructField(k, StringType(), True) for k in GROUP_KEYS] + [
         StructField("avg_height", DoubleType(), True),
         StructField("avg_weight", DoubleType(), True),

@@ -13,9 +13,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from podium.functions.codec import STATS_MESSAGE_SCHEMA, decode_messages
+from podium.operators.history import upsert_latest
+from podium.plans.sql_rules import (
+    STREAM_BIO,
+    STREAM_MESSAGES,
+    group_means_sql,
+    half_up_mean,
+    medal_rule,
+)
 from podium.plans.topic import publish_table, results_topic
 from podium.rules import GROUP_KEYS, STREAM
-from podium.sources.tables import ATHLETE_BIO, EVENT_RESULTS, read_table
+from podium.sources.tables import ATHLETE_BIO, ENRICHED_STATS, EVENT_RESULTS, read_table
 from podium.sources.topic import Topic, read_topic, stream_topic
 from podium.streaming.enrich import (
     StatsSinks,
@@ -138,9 +146,6 @@ def stream_windowed_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stats_upsert_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the enrichment's new group averages into the output table's
     current view: one row per group, new rows replacing existing ones."""
-    from podium.operators.history import upsert_latest
-    from podium.sources.tables import ENRICHED_STATS
-
     new_rows = stream_enrich_stats(spark, tables_dir)
     existing = read_table(spark, tables_dir, ENRICHED_STATS)
     merged = upsert_latest(existing, new_rows)
@@ -155,26 +160,20 @@ def stats_upsert_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
 # The same results as plain SQL (DuckDB dialect) over the captured topic, for
 # the tests. Run time stamps are left out: no statement can know them.
 
-def _sql():
-    from podium.plans.sql_rules import (
-        STREAM_BIO,
-        STREAM_MESSAGES,
-        group_means_sql,
-        half_up_mean,
-        medal_rule,
-    )
+STREAM_ENRICH_STATS_SQL = group_means_sql(STREAM_MESSAGES, STREAM_BIO)
 
-    enrich = group_means_sql(STREAM_MESSAGES, STREAM_BIO)
-    static = f"""
+STREAM_STATIC_ENRICHMENT_SQL = f"""
 SELECT m."partition", m."offset", m.athlete_id, m.sport, m.medal, b.sex, b.country_noc, b.height, b.weight
 FROM ({STREAM_MESSAGES}) m JOIN ({STREAM_BIO}) b ON m.athlete_id = b.athlete_id
 """
-    running = f"""
+
+STREAM_RUNNING_STATS_SQL = f"""
 SELECT sport, medal, sex, country_noc, count(*) AS n_results,
        {half_up_mean('height')} AS avg_height, {half_up_mean('weight')} AS avg_weight
-FROM ({static}) GROUP BY ALL
+FROM ({STREAM_STATIC_ENRICHMENT_SQL}) GROUP BY ALL
 """
-    windowed = f"""
+
+STREAM_WINDOWED_STATS_SQL = f"""
 SELECT time_bucket(INTERVAL 1 DAY, r."timestamp") AS window_start, m.sport, count(*) AS n_results,
        {half_up_mean('b.height')} AS avg_height, {half_up_mean('b.weight')} AS avg_weight
 FROM ({STREAM_MESSAGES}) m
@@ -182,18 +181,9 @@ JOIN result_messages r ON m."partition" = r."partition" AND m."offset" = r."offs
 JOIN ({STREAM_BIO}) b ON m.athlete_id = b.athlete_id
 GROUP BY ALL
 """
-    from_table = group_means_sql(
-        f"""SELECT athlete_id, sport, {medal_rule('medal', STREAM.null_tokens)} AS medal
-FROM athlete_event_results WHERE athlete_id IS NOT NULL AND sport IS NOT NULL""",
-        STREAM_BIO,
-    )
-    return enrich, static, running, windowed, from_table
-
 
-(
-    STREAM_ENRICH_STATS_SQL,
-    STREAM_STATIC_ENRICHMENT_SQL,
-    STREAM_RUNNING_STATS_SQL,
-    STREAM_WINDOWED_STATS_SQL,
-    STREAM_END_TO_END_FROM_TABLE_SQL,
-) = _sql()
+STREAM_END_TO_END_FROM_TABLE_SQL = group_means_sql(
+    f"""SELECT athlete_id, sport, {medal_rule('medal', STREAM.null_tokens)} AS medal
+FROM athlete_event_results WHERE athlete_id IS NOT NULL AND sport IS NOT NULL""",
+    STREAM_BIO,
+)
