@@ -59,6 +59,18 @@ def upsert_latest(
     return best.select(*keys, *[F.col("_b")[c].alias(c) for c in cols if c not in keys]).select(*cols)
 
 
+def upsert_table(spark, path: str, new_rows: DataFrame, keys: Sequence[str] = GROUP_KEYS) -> DataFrame:
+    """Merge `new_rows` into the Parquet table at `path` in place.
+
+    The merged rows are checkpointed to the session's shared folder first, so
+    the rewrite no longer reads the files it replaces; running the same merge
+    twice leaves the same rows.
+    """
+    merged = upsert_latest(spark.read.parquet(path), new_rows, keys).checkpoint(eager=True)
+    merged.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def _replay_flags_schema(df: DataFrame) -> StructType:
     return StructType(list(df.schema.fields) + [StructField("_keep", BooleanType(), False)])
 

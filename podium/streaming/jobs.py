@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from podium.functions.codec import STATS_MESSAGE_SCHEMA, decode_messages
-from podium.operators.history import upsert_latest
+from podium.operators.history import upsert_table
 from podium.plans.sql_rules import (
     STREAM_BIO,
     STREAM_MESSAGES,
@@ -144,16 +144,16 @@ def stream_windowed_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stats_upsert_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the enrichment's new group averages into the output table's
-    current view: one row per group, new rows replacing existing ones."""
+    """Merge the enrichment's new group averages into the output table, in
+    place: one row per group, new rows replacing the group's existing row.
+
+    The run's output table starts as the current history; the merge rewrites
+    it through a checkpoint.
+    """
     new_rows = stream_enrich_stats(spark, tables_dir)
-    existing = read_table(spark, tables_dir, ENRICHED_STATS)
-    merged = upsert_latest(existing, new_rows)
     path = os.path.join(new_run_dir(spark, "merged"), "output_table")
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
+    read_table(spark, tables_dir, ENRICHED_STATS).write.parquet(path)
+    return upsert_table(spark, path, new_rows)
 
 
 # ---------------------------------------------------------------------------

@@ -195,3 +195,43 @@ def test_encode_rows_round_trip(spark, sf001):
     expected = [json.dumps({k: v for k, v in r.asDict().items() if v is not None}, sort_keys=True) for r in rows]
     got = [json.dumps(v, sort_keys=True) for v in values]
     assert sorted(got) == sorted(expected)
+
+
+def replay_brute_force(tables_dir, window_s=600):
+    """Replay removal of output-table rows written as a plain loop."""
+    rows = duck(tables_dir).execute(
+        "SELECT sport, medal, sex, country_noc, avg_height, avg_weight, calculation_timestamp FROM enriched_stats"
+    ).fetchall()
+    rows.sort(key=lambda r: r[6])
+    last, kept = {}, []
+    for r in rows:
+        prev = last.get(r[:6])
+        if prev is None or (r[6] - prev).total_seconds() > window_s:
+            kept.append(r)
+            last[r[:6]] = r[6]
+    return kept
+
+
+@pytest.mark.parametrize("scale", ["sf001", "odd_dir"])
+def test_sink_replay_dedup_brute_force(spark, request, scale):
+    from podium.plans.tables import sink_replay_dedup
+
+    tables_dir = request.getfixturevalue(scale)
+    got = sink_replay_dedup(spark, tables_dir)
+    assert_same_rows(spark_rows(got), replay_brute_force(tables_dir))
+
+
+def test_upsert_twice_is_stable(spark, sf001, scratch):
+    from podium.operators.history import upsert_table
+
+    path = os.path.join(scratch, "table")
+    read_table(spark, sf001, "enriched_stats").write.parquet(path)
+    from pyspark.sql import functions as F
+
+    history = read_table(spark, sf001, "enriched_stats")
+    new_rows = history.filter(F.col("medal") == "Gold").withColumn("avg_height", F.lit(1.0))
+    first = spark_rows(upsert_table(spark, path, new_rows))
+    second = spark_rows(upsert_table(spark, path, new_rows))
+    assert_same_rows(first, second)
+    keys = ["sport", "medal", "sex", "country_noc"]
+    assert spark.read.parquet(path).groupBy(*keys).count().filter("count > 1").count() == 0
