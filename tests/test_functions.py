@@ -100,6 +100,7 @@ def test_cleaning_is_idempotent(spark):
 
 
 def test_json_decode_fixed_schema(spark):
+    # Payloads made up for the test, malformed ones included on purpose.
     payloads = [
         '{"athlete_id":1,"sport":"a","medal":"Gold","x":3}',
         '{"athlete_id":"2","sport":"a"}',
@@ -146,6 +147,7 @@ def test_half_up_mean_on_ties(spark):
 
 
 def test_field_counts(spark):
+    # CSV lines made up for the test, cut and over-long ones on purpose.
     lines = [
         "a,b,c",
         '1,"x, y",3',
@@ -160,6 +162,7 @@ def test_field_counts(spark):
 
 
 def test_malformed_lines_against_header(spark):
+    # Landing lines made up for the test.
     rows = [
         ("t/part-0.csv", 1, "a,b,c"),
         ("t/part-0.csv", 2, "1,2,3"),

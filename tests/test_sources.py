@@ -23,6 +23,7 @@ def test_predicates_name_null_ids_once():
 
 
 def test_split_read_keeps_odd_rows(spark):
+    # Rows made up for the test: NULL, repeated and out-of-bounds ids.
     rows = [(None, "a"), (1, "b"), (1, "b"), (50, "c"), (99, "d"), (100, "e"), (-7, "f"), (10**9, "g")]
     df = spark.createDataFrame(rows, "athlete_id long, v string")
     assert_same_rows(spark_rows(read_split(df, "athlete_id", 0, 100, 4)), rows)

@@ -235,3 +235,24 @@ def test_upsert_twice_is_stable(spark, sf001, scratch):
     assert_same_rows(first, second)
     keys = ["sport", "medal", "sex", "country_noc"]
     assert spark.read.parquet(path).groupBy(*keys).count().filter("count > 1").count() == 0
+
+
+def test_running_stats_do_not_depend_on_batches(spark, sf001, scratch):
+    """The running figures after many small batches and a restart equal the
+    figures of one batch over the same messages."""
+    from podium.streaming.stateful import current_rows, enriched_stream, finish_means, run_updates, running_sums
+    from podium.sources.topic import stream_topic
+
+    inbox = os.path.join(scratch, "inbox")
+    read_table(spark, sf001, "result_messages").repartitionByRange(6, "offset").write.parquet(inbox)
+    keys = ("sport", "medal", "sex", "country_noc")
+    updates = os.path.join(scratch, "updates")
+    ckpt = os.path.join(scratch, "ckpt")
+    bio = read_table(spark, sf001, "athlete_bio")
+    for limit in (2, 1):  # the second start resumes from the checkpoint and finds nothing new
+        messages = stream_topic(spark, Topic("in", path=inbox), max_files_per_batch=limit)
+        run_updates(running_sums(enriched_stream(messages, bio), keys), updates, ckpt)
+    batches = spark.read.parquet(updates).select("batch_id").distinct().count()
+    assert batches >= 3
+    got = finish_means(current_rows(spark, updates, keys), keys)
+    check_against_sql(got, sf001, J.STREAM_RUNNING_STATS_SQL)
