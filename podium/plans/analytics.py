@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from podium.functions.medals import normalize_medal
-
+from podium.operators.joins import broadcast_if_small
 from podium.operators.pairs import MULTIPLICITY, pair_means, weighted_pairs
 from podium.operators.prepare import normalized_results, valid_bio
 from podium.operators.profiles import (
@@ -102,14 +102,16 @@ def approx_distinct_athletes_by_sport(
 ) -> DataFrame:
     """Result rows and distinct athletes per sport and season.
 
-    By default the distinct count is exact: rows are first counted per
-    (sport, season, athlete_id), which map-side aggregation keeps small, then
-    counted per group. exact=False uses a HyperLogLog++ sketch instead.
+    The editions table is broadcast when its size check passes, so result
+    rows are not shuffled for that join. By default the distinct count is
+    exact: rows are first counted per (sport, season, athlete_id), which
+    map-side aggregation keeps small, then counted per group. exact=False
+    uses a HyperLogLog++ sketch instead.
     """
     results = read_table(spark, tables_dir, EVENT_RESULTS)
     games = read_table(spark, tables_dir, GAMES).select("edition_id", "season")
     rows = results.filter(F.col("athlete_id").isNotNull()).select("edition_id", "sport", "athlete_id")
-    rows = rows.join(games, "edition_id")
+    rows = rows.join(broadcast_if_small(games), "edition_id")
     if not exact:
         return rows.groupBy("sport", "season").agg(
             F.count(F.lit(1)).alias("n_rows"),
@@ -220,17 +222,23 @@ def medal_share_by_edition(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per edition (year, season) and country: medals after batch
     normalisation, entries, and the country's share of the edition's medals.
 
-    The editions table is fixed-size, so its join is a broadcast; the share
-    is a window over the countries of one edition.
+    Result rows are first counted per (edition_id, country_noc), partly in
+    each map task, so a hot edition or country costs a few rows per task; the
+    counts are then joined to the editions table (broadcast when its size
+    check passes) and summed per (year, season, country_noc). The share is a
+    window over the countries of one edition.
     """
     results = read_table(spark, tables_dir, EVENT_RESULTS)
     games = read_table(spark, tables_dir, GAMES).select("edition_id", "year", "season")
     medal = normalize_medal("medal", BATCH.null_tokens)
-    rows = results.join(F.broadcast(games), "edition_id").select(
-        "year", "season", "country_noc", medal.isin("Gold", "Silver", "Bronze").cast("int").alias("_won")
+    won = medal.isin("Gold", "Silver", "Bronze").cast("int")
+    per_edition = results.groupBy("edition_id", "country_noc").agg(
+        F.sum(won).alias("_won"), F.count(F.lit(1)).alias("_rows")
     )
-    per_country = rows.groupBy("year", "season", "country_noc").agg(
-        F.sum("_won").cast("long").alias("medals"), F.count(F.lit(1)).alias("entries")
+    per_country = (
+        per_edition.join(broadcast_if_small(games), "edition_id")
+        .groupBy("year", "season", "country_noc")
+        .agg(F.sum("_won").cast("long").alias("medals"), F.sum("_rows").cast("long").alias("entries"))
     )
     edition_total = F.sum("medals").over(Window.partitionBy("year", "season"))
     return per_country.withColumn(
@@ -240,15 +248,22 @@ def medal_share_by_edition(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sex_balance_by_sport_edition(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Result rows per edition, sport and the athlete's bio sex, with the
-    share of the (edition, sport) total. Results are collapsed per athlete
-    before the bio join, as for the statistics."""
+    share of the (edition, sport) total.
+
+    Results are collapsed per athlete before the bio join, as for the
+    statistics; the pair counts are summed per (edition_id, sport, sex)
+    before the editions table (broadcast when its size check passes) is
+    joined, so the join sees one row per group rather than per result.
+    """
     results = read_table(spark, tables_dir, EVENT_RESULTS)
     bio = read_table(spark, tables_dir, ATHLETE_BIO).select("athlete_id", "sex")
     games = read_table(spark, tables_dir, GAMES).select("edition_id", "year", "season")
-    res = results.select("athlete_id", "edition_id", "sport").join(F.broadcast(games), "edition_id")
-    pairs = weighted_pairs(res.drop("edition_id"), bio)
-    counts = pairs.groupBy("year", "season", "sport", "sex").agg(
-        F.sum(MULTIPLICITY).cast("long").alias("n_results")
+    pairs = weighted_pairs(results.select("athlete_id", "edition_id", "sport"), bio)
+    per_edition = pairs.groupBy("edition_id", "sport", "sex").agg(F.sum(MULTIPLICITY).alias("_n"))
+    counts = (
+        per_edition.join(broadcast_if_small(games), "edition_id")
+        .groupBy("year", "season", "sport", "sex")
+        .agg(F.sum("_n").cast("long").alias("n_results"))
     )
     total = F.sum("n_results").over(Window.partitionBy("year", "season", "sport"))
     return counts.withColumn("share", F.col("n_results") / total)

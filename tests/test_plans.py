@@ -85,3 +85,22 @@ def test_averages_under_a_hot_athlete(spark):
 
     expected = [(*k, n, rounded(h, n), rounded(w, n)) for k, (n, h, w) in groups.items()]
     assert_same_rows(spark_rows(got), expected)
+
+
+def test_broadcast_only_after_the_size_check(spark):
+    from pyspark.sql import functions as F
+
+    from podium.operators.joins import broadcast_if_small
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = spark.range(1000).withColumn("k", F.col("id") % 10)
+        small = spark.range(10).withColumnRenamed("id", "k")
+        checked = broadcast_if_small(small, max_rows=10)
+        assert "BroadcastHashJoin" in formatted_plan(big.join(checked, "k"))
+        over = broadcast_if_small(small, max_rows=9)
+        plan = formatted_plan(big.join(over, "k"))
+        assert "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan
+        assert big.join(over, "k").count() == big.join(checked, "k").count() == 1000
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
