@@ -12,15 +12,21 @@ the output topic and the output table. Both writes are keyed by the batch id
 and replace that batch's earlier output, so replaying a batch after a crash
 between the two writes leaves each sink holding its rows once. An empty batch
 writes nothing; its progress is still committed by the checkpoint.
+
+An optional audit table gets one row for every batch that runs, empty or
+not: its message count, publish-time span, lag behind processing and the
+number of group rows it produced. The counts are observed metrics of the
+same scan that computes the statistics, so auditing reads no batch twice.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
@@ -52,11 +58,70 @@ class StatsSinks:
     table_path: lake folder of the output table, partitioned by batch id.
     topic: output topic for the JSON copies of the rows.
     jdbc: optional (url, table, properties) of a relational copy, appended.
+    audit_path: optional lake folder of the per-batch audit table,
+    partitioned by batch id.
     """
 
     table_path: str | None = None
     topic: Topic | None = None
     jdbc: tuple[str, str, dict] | None = None
+    audit_path: str | None = None
+
+
+# Columns of the audit table, one row per micro-batch.
+AUDIT_SCHEMA = StructType(
+    [
+        StructField("n_messages", LongType(), False),
+        StructField("first_publish", TimestampType(), True),
+        StructField("last_publish", TimestampType(), True),
+        StructField("processed_at", TimestampType(), False),
+        StructField("lag_seconds", DoubleType(), True),
+        StructField("n_groups", LongType(), False),
+        StructField(BATCH_ID, LongType(), False),
+    ]
+)
+AUDIT_COLUMNS = (BATCH_ID, *(f.name for f in AUDIT_SCHEMA.fields if f.name != BATCH_ID))
+
+_EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def _micros(when: dt.datetime) -> int:
+    return (when - _EPOCH) // dt.timedelta(microseconds=1)
+
+
+def observed_batch(batch: DataFrame, batch_id: int) -> tuple[DataFrame, Observation]:
+    """`batch` with its row count and publish-time span observed as it is scanned."""
+    observation = Observation(f"batch-audit-{batch_id}-{uuid.uuid4().hex[:8]}")
+    observed = batch.observe(
+        observation,
+        F.count(F.lit(1)).alias("n"),
+        F.min(F.unix_micros("timestamp")).alias("lo"),
+        F.max(F.unix_micros("timestamp")).alias("hi"),
+    )
+    return observed, observation
+
+
+def audit_row(
+    spark: SparkSession, batch_id: int, metrics: dict, when: dt.datetime, n_groups: int
+) -> DataFrame:
+    """The audit row of one batch from its observed metrics.
+
+    lag_seconds is the processing time minus the newest publish time of the
+    batch (NULL when the batch held no message).
+    """
+    raw = spark.createDataFrame(
+        [(int(metrics["n"]), metrics["lo"], metrics["hi"], _micros(when), int(n_groups), int(batch_id))],
+        "n long, lo long, hi long, at long, groups long, batch long",
+    )
+    return raw.select(
+        F.col("n").alias("n_messages"),
+        F.timestamp_micros("lo").alias("first_publish"),
+        F.timestamp_micros("hi").alias("last_publish"),
+        F.timestamp_micros("at").alias("processed_at"),
+        ((F.col("at") - F.col("hi")) / F.lit(1_000_000.0)).alias("lag_seconds"),
+        F.col("groups").alias("n_groups"),
+        F.col("batch").alias(BATCH_ID),
+    )
 
 
 def decoded_results(messages: DataFrame, rules: Rules = STREAM, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -102,9 +167,18 @@ class StatsBatchWriter:
         self.after_topic_write = after_topic_write
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        stats = batch_stats(batch, self.bio_loader(), self.rules).persist()
+        when = dt.datetime.now(dt.timezone.utc)
+        observation = None
+        if self.sinks.audit_path is not None:
+            batch, observation = observed_batch(batch, batch_id)
+        stats = batch_stats(batch, self.bio_loader(), self.rules, when).persist()
         try:
-            if stats.isEmpty():
+            empty = stats.isEmpty()
+            if observation is not None:
+                n_groups = 0 if empty else stats.count()
+                audit = audit_row(batch.sparkSession, batch_id, observation.get, when, n_groups)
+                overwrite_table(audit, self.sinks.audit_path, partition_by=(BATCH_ID,))
+            if empty:
                 return
             if self.sinks.topic is not None:
                 publish(stats, self.sinks.topic, key=F.lit(str(batch_id)), batch_id=batch_id)
@@ -140,10 +214,14 @@ def run_enrichment(
     """
     if sinks.table_path is not None:
         ensure_stats_table(spark, sinks.table_path)
+    if sinks.audit_path is not None:
+        spark.createDataFrame([], AUDIT_SCHEMA).write.mode("append").partitionBy(BATCH_ID).parquet(
+            sinks.audit_path
+        )
     messages = stream_topic(spark, source, max_messages_per_batch, max_files_per_batch)
     if prepare is not None:
         messages = prepare(messages)
-    results = decoded_results(messages, rules)
+    results = decoded_results(messages, rules, keep=("timestamp",))
     writer = StatsBatchWriter(bio_loader, sinks, rules, after_topic_write)
     query = (
         results.writeStream.foreachBatch(writer)
@@ -177,3 +255,8 @@ def read_stats_table(spark: SparkSession, table_path: str, with_batch: bool = Fa
     """Rows of the output table, without the batch tag unless asked for."""
     df = spark.read.schema(stats_schema(with_batch=True)).parquet(table_path)
     return df if with_batch else df.select(*STATS_COLUMNS)
+
+
+def read_audit_table(spark: SparkSession, audit_path: str) -> DataFrame:
+    """Rows of the audit table, batch id first."""
+    return spark.read.schema(AUDIT_SCHEMA).parquet(audit_path).select(*AUDIT_COLUMNS)

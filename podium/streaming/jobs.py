@@ -27,6 +27,7 @@ from podium.sources.tables import ATHLETE_BIO, ENRICHED_STATS, EVENT_RESULTS, re
 from podium.sources.topic import Topic, read_topic, stream_topic
 from podium.streaming.enrich import (
     StatsSinks,
+    read_audit_table,
     read_stats_table,
     run_enrichment,
 )
@@ -47,18 +48,24 @@ OUTPUT_TOPIC = "athlete_stats_enriched"
 
 
 class EnrichmentRun:
-    """Folders of one enrichment deployment: checkpoint, output table and topic."""
+    """Folders of one enrichment deployment: checkpoint, output table, topic
+    and the per-batch audit table."""
 
     def __init__(self, spark: SparkSession, name: str = "stream"):
         self.root = new_run_dir(spark, name)
         self.checkpoint = os.path.join(self.root, "checkpoint")
         self.table_path = os.path.join(self.root, "output_table")
+        self.audit_path = os.path.join(self.root, "batch_audit")
         self.topic = Topic(name=OUTPUT_TOPIC, path=os.path.join(self.root, "output_topic"))
 
     @property
     def sinks(self) -> StatsSinks:
         return StatsSinks(table_path=self.table_path, topic=self.topic)
 
+    @property
+    def audited_sinks(self) -> StatsSinks:
+        return StatsSinks(table_path=self.table_path, topic=self.topic, audit_path=self.audit_path)
+
 
 def bio_loader(spark: SparkSession, tables_dir: str):
     """A loader that reads the bio table afresh on every call."""
@@ -72,6 +79,19 @@ def stream_enrich_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_stats_table(spark, run.table_path)
 
 
+def stream_batch_latency_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the enrichment with its audit table and return one row per
+    micro-batch: batch id, valid messages, first and last publish time, the
+    processing time, the lag of processing behind the newest message, and the
+    group rows the batch wrote.
+    """
+    run = EnrichmentRun(spark, "audit")
+    run_enrichment(
+        spark, results_topic(tables_dir), bio_loader(spark, tables_dir), run.audited_sinks, run.checkpoint
+    )
+    return read_audit_table(spark, run.audit_path)
+
+
 def output_topic_readback(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the enrichment, then decode every record of its output topic."""
     run = EnrichmentRun(spark)

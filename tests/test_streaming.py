@@ -256,3 +256,69 @@ def test_running_stats_do_not_depend_on_batches(spark, sf001, scratch):
     assert batches >= 3
     got = finish_means(current_rows(spark, updates, keys), keys)
     check_against_sql(got, sf001, J.STREAM_RUNNING_STATS_SQL)
+
+
+AUDIT_FACTS_SQL = """
+SELECT count(*), min(r."timestamp"), max(r."timestamp")
+FROM ({messages}) m JOIN result_messages r ON m."partition" = r."partition" AND m."offset" = r."offset"
+"""
+
+
+def test_batch_latency_report_one_batch(spark, sf001):
+    from podium.plans.sql_rules import STREAM_MESSAGES
+
+    audit = J.stream_batch_latency_report(spark, sf001)
+    rows = audit.collect()
+    assert len(rows) == 1
+    row = rows[0]
+    n, first, last = duck(sf001).execute(AUDIT_FACTS_SQL.format(messages=STREAM_MESSAGES)).fetchone()
+    assert row["n_messages"] == n
+    assert_same_rows([(row["first_publish"], row["last_publish"])], [(first, last)])
+    groups = duck(sf001).execute(f"SELECT count(*) FROM ({J.STREAM_ENRICH_STATS_SQL})").fetchone()[0]
+    assert row["n_groups"] == groups
+    lag = (row["processed_at"] - row["last_publish"]).total_seconds()
+    assert abs(row["lag_seconds"] - lag) < 1e-6
+
+
+def test_batch_latency_report_per_delivery(spark, sf001, scratch):
+    """Two files read one per batch: one audit row per batch, each matching
+    the messages of its file and the output rows of its batch id."""
+    from pyspark.sql import functions as F
+
+    from podium.plans.sql_rules import STREAM_MESSAGES
+
+    cut = dt.datetime(2026, 3, 16, tzinfo=dt.timezone.utc)
+    inbox = os.path.join(scratch, "inbox")
+    _write_messages(spark, sf001, os.path.join(inbox, "a"), F.col("timestamp") < F.lit(cut))
+    _write_messages(spark, sf001, os.path.join(inbox, "b"), F.col("timestamp") >= F.lit(cut))
+    files = sorted(
+        os.path.join(d, f) for d, _, fs in os.walk(inbox) for f in fs if f.endswith(".parquet")
+    )
+    assert len(files) == 2
+    sinks = StatsSinks(
+        table_path=os.path.join(scratch, "table"),
+        topic=Topic("out", path=os.path.join(scratch, "topic")),
+        audit_path=os.path.join(scratch, "audit"),
+    )
+    run_enrichment(
+        spark, Topic("in", path=inbox), bio_reader(spark, sf001), sinks, os.path.join(scratch, "ckpt"),
+        max_files_per_batch=1,
+    )
+    from podium.streaming.enrich import read_audit_table
+
+    audit = read_audit_table(spark, sinks.audit_path).orderBy("batch_id").collect()
+    assert [r["batch_id"] for r in audit] == [0, 1]
+    out = read_stats_table(spark, sinks.table_path, with_batch=True)
+    per_batch = dict(out.groupBy("batch_id").count().collect())
+    counts = []
+    for row in audit:
+        assert row["n_groups"] == per_batch.get(row["batch_id"], 0)
+        counts.append(row["n_messages"])
+        span = (row["first_publish"], row["last_publish"])
+        assert span[0] <= span[1]
+    total = duck(sf001).execute(AUDIT_FACTS_SQL.format(messages=STREAM_MESSAGES)).fetchone()[0]
+    assert sum(counts) == total
+    # The batches split at the cut, whichever file came first.
+    lasts = sorted(r["last_publish"] for r in audit)
+    firsts = sorted(r["first_publish"] for r in audit)
+    assert lasts[0] < cut.replace(tzinfo=None) <= firsts[1]
