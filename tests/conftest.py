@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session, the test tables and a DuckDB oracle."""
+"""Shared fixtures: one local Spark session, the test tables and DuckDB for SQL checks."""
 
 from __future__ import annotations
 
