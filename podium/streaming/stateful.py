@@ -6,8 +6,9 @@
   per group, so each group's figures cover every message so far;
 * windowed statistics: one UTC day per window, with a 48 hour watermark
   that bounds both lateness and the state kept;
-* replay removal: ``applyInPandasWithState`` keyed by the message payload,
-  keeping the time of the last kept copy until the watermark passes it.
+* replay removal: ``applyInPandasWithState`` over hash buckets of the
+  message payload, keeping each payload and the time of its last kept copy
+  until the watermark passes it.
 """
 
 from __future__ import annotations
@@ -146,12 +147,11 @@ KEPT_SCHEMA = StructType(
         StructField("timestampType", IntegerType(), True),
     ]
 )
-# State of one payload bucket: the payload hashes seen recently and the time
-# of each one's last kept copy.
+# State of one payload bucket: the payloads seen recently and the time of
+# each one's last kept copy. Payloads are compared byte for byte.
 BUCKET_STATE_SCHEMA = StructType(
     [
-        StructField("h1", ArrayType(LongType(), False), False),
-        StructField("h2", ArrayType(IntegerType(), False), False),
+        StructField("payloads", ArrayType(BinaryType(), False), False),
         StructField("last_us", ArrayType(LongType(), False), False),
     ]
 )
@@ -161,10 +161,9 @@ def _replay_filter(window_us: int, columns: list[str]):
     """The per-bucket state function; a closure, so workers need no import of
     this package to run it.
 
-    Rows of one bucket arrive with two payload hashes (`_h1`, `_h2`). The
-    state maps each hash pair to the time of its last kept copy; entries the
-    watermark has passed by more than the window are evicted, so the state
-    holds only payloads seen within the window.
+    The state maps each payload of the bucket to the time of its last kept
+    copy; entries the watermark has passed by more than the window are
+    evicted, so the state holds only payloads seen within the window.
     """
 
     def keep_first_copies(
@@ -172,8 +171,8 @@ def _replay_filter(window_us: int, columns: list[str]):
     ) -> Iterator[pd.DataFrame]:
         seen: dict = {}
         if state.exists:
-            h1, h2, last_us = state.get
-            seen = {(a, b): t for a, b, t in zip(h1, h2, last_us)}
+            payloads, last_us = state.get
+            seen = {bytes(v): t for v, t in zip(payloads, last_us)}
         watermark_us = max(state.getCurrentWatermarkMs(), 0) * 1000
         if not state.hasTimedOut:
             frames = [b for b in batches if len(b)]
@@ -181,15 +180,16 @@ def _replay_filter(window_us: int, columns: list[str]):
                 pdf = pd.concat(frames).sort_values(["timestamp", "partition", "offset"], kind="stable")
                 micros = pd.to_datetime(pdf["timestamp"], utc=True).astype("int64") // 1000
                 keep = []
-                rows = zip(micros.tolist(), pdf["value"].notna().tolist(), pdf["_h1"].tolist(), pdf["_h2"].tolist())
-                for us, valued, a, b in rows:
+                rows = zip(micros.tolist(), pdf["value"].notna().tolist(), pdf["value"].tolist())
+                for us, valued, value in rows:
                     if not valued:
                         keep.append(True)
                         continue
-                    last = seen.get((a, b))
+                    payload = bytes(value)
+                    last = seen.get(payload)
                     if last is None or us - last > window_us:
                         keep.append(True)
-                        seen[(a, b)] = us
+                        seen[payload] = us
                     else:
                         keep.append(False)
                 yield pdf[keep][columns]
@@ -197,7 +197,7 @@ def _replay_filter(window_us: int, columns: list[str]):
         if not seen:
             state.remove()
             return
-        state.update(([k[0] for k in seen], [k[1] for k in seen], list(seen.values())))
+        state.update((list(seen), list(seen.values())))
         expiry_ms = (min(seen.values()) + window_us) // 1000 + 1
         state.setTimeoutTimestamp(max(expiry_ms, state.getCurrentWatermarkMs() + 1))
 
@@ -216,19 +216,14 @@ def drop_replayed_messages(
 
     Payloads are spread over `buckets` state groups by hash (default: the
     session's shuffle partitions); each bucket remembers the payloads it kept
-    within the window, until the watermark passes them.
+    within the window, byte for byte, until the watermark passes them.
     """
     window_us = int(round(window_seconds * 1_000_000))
     n = buckets or int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keyed = messages.withWatermark("timestamp", watermark).withColumns(
-        {
-            "_h1": F.xxhash64("value"),
-            "_h2": F.hash("value"),
-        }
-    ).withColumn(
+    keyed = messages.withWatermark("timestamp", watermark).withColumn(
         "_bucket",
         F.when(F.col("value").isNull(), F.pmod(F.col("offset"), F.lit(n))).otherwise(
-            F.pmod(F.col("_h1"), F.lit(n))
+            F.pmod(F.xxhash64("value"), F.lit(n))
         ),
     )
     cols = [f.name for f in KEPT_SCHEMA.fields]

@@ -322,3 +322,39 @@ def test_batch_latency_report_per_delivery(spark, sf001, scratch):
     lasts = sorted(r["last_publish"] for r in audit)
     firsts = sorted(r["first_publish"] for r in audit)
     assert lasts[0] < cut.replace(tzinfo=None) <= firsts[1]
+
+
+def test_replay_state_carries_across_batches(spark, scratch):
+    """Three deliveries read one per micro-batch; copies of a payload arrive
+    in later batches than the kept one. Messages are made up for the test."""
+    from podium.sources.topic import MESSAGE_SCHEMA, stream_topic
+    from podium.streaming.stateful import drop_replayed_messages, run_to_files
+
+    base = dt.datetime(2026, 3, 1, 12, 0, 0)
+    a, b, c = b'{"athlete_id":1}', b'{"athlete_id":2}', b'{"athlete_id":3}'
+    deliveries = [
+        [(a, 0, 0), (b, 1, 30), (None, 2, 40), (a, 3, 60)],
+        [(a, 4, 300), (b, 5, 629), (c, 6, 630), (None, 7, 631)],
+        [(a, 8, 601), (a, 9, 660), (b, 10, 631), (c, 11, 1231), (c, 12, 1300)],
+    ]
+    inbox = os.path.join(scratch, "inbox")
+    every = []
+    for i, rows in enumerate(deliveries):
+        records = [
+            (None, v, "t", 0, off, base + dt.timedelta(seconds=sec), 0) for v, off, sec in rows
+        ]
+        every += records
+        spark.createDataFrame(records, MESSAGE_SCHEMA).coalesce(1).write.parquet(os.path.join(inbox, f"d{i}"))
+    out = os.path.join(scratch, "kept")
+    kept = drop_replayed_messages(stream_topic(spark, Topic("in", path=inbox), max_files_per_batch=1), 600.0)
+    run_to_files(kept.select("partition", "offset", "timestamp"), out, os.path.join(scratch, "ckpt"))
+    commits = os.listdir(os.path.join(scratch, "ckpt", "commits"))
+    assert len([f for f in commits if f.isdigit()]) >= 3
+
+    last, expected = {}, []
+    for _, v, _, p, o, ts, _ in sorted(every, key=lambda r: (r[5], r[3], r[4])):
+        if v is None or v not in last or (ts - last[v]).total_seconds() > 600:
+            expected.append((p, o, ts))
+            if v is not None:
+                last[v] = ts
+    assert_same_rows(spark_rows(spark.read.parquet(out), ["partition", "offset", "timestamp"]), expected)
