@@ -8,7 +8,7 @@
   that bounds both lateness and the state kept;
 * replay removal: ``applyInPandasWithState`` over hash buckets of the
   message payload, keeping each payload and the time of its last kept copy
-  until the watermark passes it.
+  while the bucket's newest publish time is within the window of it.
 """
 
 from __future__ import annotations
@@ -147,59 +147,61 @@ KEPT_SCHEMA = StructType(
         StructField("timestampType", IntegerType(), True),
     ]
 )
-# State of one payload bucket: the payloads seen recently and the time of
-# each one's last kept copy. Payloads are compared byte for byte.
+# State of one payload bucket: the payloads seen recently, the time of each
+# one's last kept copy, and the newest publish time the bucket has seen.
+# Payloads are compared byte for byte.
 BUCKET_STATE_SCHEMA = StructType(
     [
         StructField("payloads", ArrayType(BinaryType(), False), False),
         StructField("last_us", ArrayType(LongType(), False), False),
+        StructField("newest_us", LongType(), False),
     ]
 )
 
 
-def _replay_filter(window_us: int, columns: list[str]):
+def _replay_filter(window_us: int, keep_us: int, columns: list[str]):
     """The per-bucket state function; a closure, so workers need no import of
     this package to run it.
 
     The state maps each payload of the bucket to the time of its last kept
-    copy; entries the watermark has passed by more than the window are
-    evicted, so the state holds only payloads seen within the window.
+    copy. A payload is forgotten once the newest publish time of the bucket
+    is more than `keep_us` after it: no message published from then on can
+    be its copy.
     """
 
     def keep_first_copies(
         key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
         seen: dict = {}
+        newest = None
         if state.exists:
-            payloads, last_us = state.get
+            payloads, last_us, newest = state.get
             seen = {bytes(v): t for v, t in zip(payloads, last_us)}
-        watermark_us = max(state.getCurrentWatermarkMs(), 0) * 1000
-        if not state.hasTimedOut:
-            frames = [b for b in batches if len(b)]
-            if frames:
-                pdf = pd.concat(frames).sort_values(["timestamp", "partition", "offset"], kind="stable")
-                micros = pd.to_datetime(pdf["timestamp"], utc=True).astype("int64") // 1000
-                keep = []
-                rows = zip(micros.tolist(), pdf["value"].notna().tolist(), pdf["value"].tolist())
-                for us, valued, value in rows:
-                    if not valued:
-                        keep.append(True)
-                        continue
-                    payload = bytes(value)
-                    last = seen.get(payload)
-                    if last is None or us - last > window_us:
-                        keep.append(True)
-                        seen[payload] = us
-                    else:
-                        keep.append(False)
-                yield pdf[keep][columns]
-        seen = {k: t for k, t in seen.items() if t + window_us >= watermark_us}
+        frames = [b for b in batches if len(b)]
+        if frames:
+            pdf = pd.concat(frames).sort_values(["timestamp", "partition", "offset"], kind="stable")
+            micros = pd.to_datetime(pdf["timestamp"], utc=True).astype("int64") // 1000
+            keep = []
+            rows = zip(micros.tolist(), pdf["value"].notna().tolist(), pdf["value"].tolist())
+            for us, valued, value in rows:
+                newest = us if newest is None else max(newest, us)
+                if not valued:
+                    keep.append(True)
+                    continue
+                payload = bytes(value)
+                last = seen.get(payload)
+                if last is None or us - last > window_us:
+                    keep.append(True)
+                    seen[payload] = us
+                else:
+                    keep.append(False)
+            yield pdf[keep][columns]
+        if newest is not None:
+            seen = {k: t for k, t in seen.items() if t + keep_us >= newest}
         if not seen:
             state.remove()
             return
-        state.update((list(seen), list(seen.values())))
-        expiry_ms = (min(seen.values()) + window_us) // 1000 + 1
-        state.setTimeoutTimestamp(max(expiry_ms, state.getCurrentWatermarkMs() + 1))
+        state.update((list(seen), list(seen.values()), newest))
 
     return keep_first_copies
 
@@ -207,7 +209,7 @@ def _replay_filter(window_us: int, columns: list[str]):
 def drop_replayed_messages(
     messages: DataFrame,
     window_seconds: float = 600.0,
-    watermark: str = "10 minutes",
+    lateness_seconds: float = 0.0,
     buckets: int | None = None,
 ) -> DataFrame:
     """Drop messages whose non-NULL value repeats a kept message's value at
@@ -215,12 +217,18 @@ def drop_replayed_messages(
     offset) order. Messages without a value are never copies.
 
     Payloads are spread over `buckets` state groups by hash (default: the
-    session's shuffle partitions); each bucket remembers the payloads it kept
-    within the window, byte for byte, until the watermark passes them.
+    session's shuffle partitions); each bucket remembers the payloads it kept,
+    byte for byte, until its newest publish time is more than the window
+    (plus `lateness_seconds`) past them. No message is discarded for arriving
+    late: one that arrives in a later micro-batch than messages published
+    after it is compared with the payloads still remembered, so a copy more
+    than the lateness allowance behind the bucket's newest message is kept.
+    Within one micro-batch the order is exact.
     """
     window_us = int(round(window_seconds * 1_000_000))
+    keep_us = window_us + int(round(lateness_seconds * 1_000_000))
     n = buckets or int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keyed = messages.withWatermark("timestamp", watermark).withColumn(
+    keyed = messages.withColumn(
         "_bucket",
         F.when(F.col("value").isNull(), F.pmod(F.col("offset"), F.lit(n))).otherwise(
             F.pmod(F.xxhash64("value"), F.lit(n))
@@ -228,9 +236,9 @@ def drop_replayed_messages(
     )
     cols = [f.name for f in KEPT_SCHEMA.fields]
     return keyed.groupBy("_bucket").applyInPandasWithState(
-        _replay_filter(window_us, cols),
+        _replay_filter(window_us, keep_us, cols),
         outputStructType=KEPT_SCHEMA,
         stateStructType=BUCKET_STATE_SCHEMA,
         outputMode="append",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
+        timeoutConf=GroupStateTimeout.NoTimeout,
     )

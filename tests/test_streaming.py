@@ -358,3 +358,29 @@ def test_replay_state_carries_across_batches(spark, scratch):
             if v is not None:
                 last[v] = ts
     assert_same_rows(spark_rows(spark.read.parquet(out), ["partition", "offset", "timestamp"]), expected)
+
+
+@pytest.mark.parametrize("lateness,late_copy_kept", [(0.0, True), (3600.0, False)])
+def test_replay_state_late_messages(spark, scratch, lateness, late_copy_kept):
+    """Late messages are never discarded; state lasts the window plus the
+    lateness allowance. Messages are made up for the test."""
+    from podium.sources.topic import MESSAGE_SCHEMA, stream_topic
+    from podium.streaming.stateful import drop_replayed_messages, run_to_files
+
+    base = dt.datetime(2026, 3, 1, 12, 0, 0)
+    a, b, c = b"a", b"b", b"c"
+    deliveries = [
+        [(a, 0, 0)],
+        [(c, 1, 2000), (b, 2, 10)],  # b arrives long after newer messages
+        [(a, 3, 100)],  # a copy of a, 100 s after it, arriving late
+    ]
+    inbox = os.path.join(scratch, "inbox")
+    for i, rows in enumerate(deliveries):
+        records = [(None, v, "t", 0, off, base + dt.timedelta(seconds=sec), 0) for v, off, sec in rows]
+        spark.createDataFrame(records, MESSAGE_SCHEMA).coalesce(1).write.parquet(os.path.join(inbox, f"d{i}"))
+    out = os.path.join(scratch, "kept")
+    stream = stream_topic(spark, Topic("in", path=inbox), max_files_per_batch=1)
+    kept = drop_replayed_messages(stream, 600.0, lateness_seconds=lateness, buckets=1)
+    run_to_files(kept.select("offset"), out, os.path.join(scratch, "ckpt"))
+    offsets = sorted(r[0] for r in spark.read.parquet(out).collect())
+    assert offsets == ([0, 1, 2, 3] if late_copy_kept else [0, 1, 2])
