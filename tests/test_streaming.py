@@ -264,17 +264,19 @@ FROM ({messages}) m JOIN result_messages r ON m."partition" = r."partition" AND
 """
 
 
-def test_batch_latency_report_one_batch(spark, sf001):
+@pytest.mark.parametrize("scale", ["sf001", "odd_dir"])
+def test_batch_latency_report_one_batch(spark, request, scale):
     from podium.plans.sql_rules import STREAM_MESSAGES
 
-    audit = J.stream_batch_latency_report(spark, sf001)
+    tables_dir = request.getfixturevalue(scale)
+    audit = J.stream_batch_latency_report(spark, tables_dir)
     rows = audit.collect()
     assert len(rows) == 1
     row = rows[0]
-    n, first, last = duck(sf001).execute(AUDIT_FACTS_SQL.format(messages=STREAM_MESSAGES)).fetchone()
+    n, first, last = duck(tables_dir).execute(AUDIT_FACTS_SQL.format(messages=STREAM_MESSAGES)).fetchone()
     assert row["n_messages"] == n
     assert_same_rows([(row["first_publish"], row["last_publish"])], [(first, last)])
-    groups = duck(sf001).execute(f"SELECT count(*) FROM ({J.STREAM_ENRICH_STATS_SQL})").fetchone()[0]
+    groups = duck(tables_dir).execute(f"SELECT count(*) FROM ({J.STREAM_ENRICH_STATS_SQL})").fetchone()[0]
     assert row["n_groups"] == groups
     lag = (row["processed_at"] - row["last_publish"]).total_seconds()
     assert abs(row["lag_seconds"] - lag) < 1e-6
