@@ -175,3 +175,33 @@ def test_malformed_lines_against_header(spark):
     df = spark.createDataFrame(rows, "file string, line_no long, line string")
     got = sorted((r.line_no, r.n_fields, r.expected, r.reason) for r in malformed_lines(df).collect())
     assert got == [(3, 2, 3, "too_few_fields"), (4, 4, 3, "too_many_fields"), (5, 2, 3, "too_few_fields")]
+
+
+def test_landing_lines_numbered_across_splits(spark, tmp_path):
+    """Files split into many small reads still number their lines in file
+    order. The CSV lines are made up for the test."""
+    from podium.sources.landing import read_landing_lines
+
+    files = {
+        "bio/part-0.csv": "id,name\n" + "".join(f"{i},name {i}\n" for i in range(1, 120)),
+        "bio/part-1.csv": "id,name\r\n1,a\r\n\r\n2,\"b,c\"\r\n",
+        "results/part-0.csv": "a,b,c\n1,2\n" + "x" * 300 + "\n3,4,5",
+    }
+    expected = []
+    for name, text in files.items():
+        path = tmp_path / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(text.encode())
+        for i, line in enumerate(text.splitlines(), start=1):
+            expected.append((name, i, line))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        df = read_landing_lines(spark, str(tmp_path))
+        raw = spark.read.option("recursiveFileLookup", "true").text(str(tmp_path))
+        assert raw.rdd.getNumPartitions() > len(files)
+        got = [tuple(r) for r in df.collect()]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert sorted(got) == sorted(expected)
