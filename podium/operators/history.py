@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.rules import GROUP_KEYS
-from podium.workspace import shared_root
+from podium.workspace import cut_lineage
 
 TIME = "calculation_timestamp"
 VALUES = ("avg_height", "avg_weight")
@@ -87,12 +87,6 @@ def _group_key(df: DataFrame, cols: Sequence[str]) -> Column:
     return F.to_json(F.struct(*fields))
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    """Materialise `df` in the shared checkpoint folder, cutting its lineage."""
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def _replay_buckets(rows: DataFrame, step: int) -> DataFrame:
     """Per group and time bucket: first and last time, session start and size.
 
@@ -203,16 +197,16 @@ def drop_replays(
     timed = keyed.where(F.col("_t").isNotNull())
 
     rows = timed.select("_g", "_t").distinct().withColumn("_b", F.expr(f"(_t - pmod(_t, {step})) div {step}"))
-    rows = _cut(rows)
-    buckets = _cut(_replay_buckets(rows, step))
+    rows = cut_lineage(rows)
+    buckets = cut_lineage(_replay_buckets(rows, step))
     longest = buckets.agg(F.max("_len")).first()[0] or 1
     top = 0
     while 2**top < longest:
         top += 1
 
-    levels = [_cut(_bucket_steps(rows, buckets, step))]
+    levels = [cut_lineage(_bucket_steps(rows, buckets, step))]
     for level in range(top):
-        levels.append(_cut(_compose(levels[level], level)))
+        levels.append(cut_lineage(_compose(levels[level], level)))
 
     sessions = buckets.where(F.col("_r") == 0).select("_g", "_s", "_len")
     entries = None
@@ -230,7 +224,7 @@ def drop_replays(
                 .select("_g", "_s", (F.col("_k") + 1).alias("_k"), F.col("_out").alias("_e"))
             )
             starting = starting.unionByName(left).unionByName(right)
-        entries = _cut(starting)
+        entries = cut_lineage(starting)
 
     kept = (
         entries.join(levels[0].withColumnRenamed("_x", "_e"), ["_g", "_s", "_k", "_e"])

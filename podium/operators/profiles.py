@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.functions.means import half_up_mean, weighted_sum
+from podium.operators.joins import broadcast_if_small
 from podium.operators.pairs import MULTIPLICITY
+from podium.workspace import cut_lineage
 
 
 def _n() -> Column:
@@ -30,6 +32,11 @@ def _with_group_moments(
     mean, the mean is joined back to the weighted pairs (one row per group,
     joined on NULL-safe keys), and squared deviations from it are summed. A
     constant group has deviations of exactly zero.
+
+    The per-group table of the first pass is materialised in the shared
+    checkpoint folder and broadcast when its row count passes the check, so
+    the pairs are never shuffled by group key (where a popular group would
+    load one task); past the bound the join is a shuffle join.
     """
     first = [F.sum(_n()).alias("_N")]
     for m in measures:
@@ -50,6 +57,7 @@ def _with_group_moments(
             for m in measures
         ],
     )
+    base = broadcast_if_small(cut_lineage(base))
     on = None
     for k in keys:
         c = F.col(k).eqNullSafe(F.col(f"_g_{k}"))
@@ -84,7 +92,8 @@ def outliers(
     `threshold` population standard deviations from its group mean, with z.
 
     Group moments are one small row per group; they are joined back to the
-    distinct candidate rows with NULL-safe key equality.
+    distinct candidate rows with NULL-safe key equality, broadcast when
+    their row count passes the check.
     """
     g = _with_group_moments(pairs, keys, [measure])
     moments = g.select(
@@ -92,6 +101,7 @@ def outliers(
         F.col(f"mean_{measure}").alias("_mean"),
         F.sqrt(F.col(f"_m2_{measure}") / F.col("_N")).alias("_sd"),
     ).filter(F.col("_sd") > 0)
+    moments = broadcast_if_small(cut_lineage(moments))
     candidates = pairs.select("athlete_id", *keys, measure).distinct()
     on = None
     for k in keys:

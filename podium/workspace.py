@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class WorkspaceNotConfigured(RuntimeError):
@@ -43,3 +43,10 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder for one run of `job` under the shared root."""
     return os.path.join(shared_root(spark), "podium-runs", f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise `df` in the session's shared checkpoint folder and return
+    it without its lineage, so lost executors never recompute it."""
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -104,3 +104,15 @@ def test_broadcast_only_after_the_size_check(spark):
         assert big.join(over, "k").count() == big.join(checked, "k").count() == 1000
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_group_moments_join_does_not_shuffle_pairs(spark, sf001):
+    from podium.plans.analytics import height_outliers_by_sport_sex, measure_profile_by_sport
+
+    for job in (measure_profile_by_sport, height_outliers_by_sport_sex):
+        plan = formatted_plan(job(spark, sf001))
+        tree = plan.split("\n\n")[0]
+        assert "BroadcastHashJoin" in tree
+        assert "SortMergeJoin" not in tree
+        # No exchange partitions rows by the null-safe group keys.
+        assert not re.search(r"Exchange.*coalesce\(sport", plan)
