@@ -269,6 +269,34 @@ def sex_balance_by_sport_edition(spark: SparkSession, tables_dir: str) -> DataFr
     return counts.withColumn("share", F.col("n_results") / total)
 
 
+def athlete_career_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per athlete: result rows, distinct editions, first and last edition
+    year, and gold, silver and bronze medals after batch normalisation.
+
+    Result rows are first counted per (athlete_id, edition_id) with their
+    medal tallies, partly in each map task, so a prolific athlete costs a few
+    rows per task; the counts are joined to the editions table (broadcast
+    when its size check passes) and summed per athlete. Results without an
+    athlete id or a known edition are left out.
+    """
+    results = read_table(spark, tables_dir, EVENT_RESULTS).filter(F.col("athlete_id").isNotNull())
+    games = read_table(spark, tables_dir, GAMES).select("edition_id", "year")
+    medal = normalize_medal("medal", BATCH.null_tokens)
+    kinds = ("gold", "silver", "bronze")
+    per_edition = results.groupBy("athlete_id", "edition_id").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.sum((medal == kind.capitalize()).cast("long")).alias(f"_{kind}") for kind in kinds],
+    )
+    joined = per_edition.join(broadcast_if_small(games), "edition_id")
+    return joined.groupBy("athlete_id").agg(
+        F.sum("_rows").cast("long").alias("n_results"),
+        F.countDistinct("edition_id").cast("long").alias("n_editions"),
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+        *[F.sum(f"_{kind}").cast("long").alias(kind) for kind in kinds],
+    )
+
+
 MEDAL_SHARE_BY_EDITION_SQL = f"""
 SELECT year, season, country_noc, medals, entries,
        CASE WHEN sum(medals) OVER (PARTITION BY year, season) > 0
@@ -289,3 +317,14 @@ FROM (SELECT g.year, g.season, r.sport, b.sex, count(*) AS n_results
       JOIN athlete_bio b ON r.athlete_id = b.athlete_id
       GROUP BY ALL)
 """
+
+ATHLETE_CAREER_SUMMARY_SQL = f"""
+SELECT r.athlete_id, count(*) AS n_results, count(DISTINCT r.edition_id) AS n_editions,
+       min(g.year) AS first_year, max(g.year) AS last_year,
+       sum(CASE WHEN {_BATCH_MEDAL} = 'Gold' THEN 1 ELSE 0 END) AS gold,
+       sum(CASE WHEN {_BATCH_MEDAL} = 'Silver' THEN 1 ELSE 0 END) AS silver,
+       sum(CASE WHEN {_BATCH_MEDAL} = 'Bronze' THEN 1 ELSE 0 END) AS bronze
+FROM athlete_event_results r JOIN games g ON r.edition_id = g.edition_id
+WHERE r.athlete_id IS NOT NULL
+GROUP BY r.athlete_id
+"""

@@ -48,6 +48,7 @@ CASES = [
     (T.bio_field_completeness, T.BIO_FIELD_COMPLETENESS_SQL),
     (A.medal_share_by_edition, A.MEDAL_SHARE_BY_EDITION_SQL),
     (A.sex_balance_by_sport_edition, A.SEX_BALANCE_BY_SPORT_EDITION_SQL),
+    (A.athlete_career_summary, A.ATHLETE_CAREER_SUMMARY_SQL),
 ]
 
 
