@@ -160,14 +160,18 @@ class StatsBatchWriter:
         sinks: StatsSinks,
         rules: Rules = STREAM,
         after_topic_write: Callable[[int], None] | None = None,
+        batch_prepare: Callable[[DataFrame, int], DataFrame] | None = None,
     ):
         self.bio_loader = bio_loader
         self.sinks = sinks
         self.rules = rules
         self.after_topic_write = after_topic_write
+        self.batch_prepare = batch_prepare
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         when = dt.datetime.now(dt.timezone.utc)
+        if self.batch_prepare is not None:
+            batch = decoded_results(self.batch_prepare(batch, batch_id), self.rules, keep=("timestamp",))
         observation = None
         if self.sinks.audit_path is not None:
             batch, observation = observed_batch(batch, batch_id)
@@ -205,12 +209,15 @@ def run_enrichment(
     max_messages_per_batch: int | None = None,
     after_topic_write: Callable[[int], None] | None = None,
     prepare: Callable[[DataFrame], DataFrame] | None = None,
+    batch_prepare: Callable[[DataFrame, int], DataFrame] | None = None,
 ) -> None:
     """Run the enrichment stream over everything present at start, then stop.
 
     The checkpoint records committed batches: a restart resumes after the last
     one, and a restart with no new messages runs no batch. `prepare` may
-    transform the raw message stream first (for example to drop replays).
+    transform the raw message stream first; `batch_prepare` transforms each
+    micro-batch of raw messages with its batch id (for example to drop
+    replays with :class:`podium.streaming.replays.BatchReplayFilter`).
     """
     if sinks.table_path is not None:
         ensure_stats_table(spark, sinks.table_path)
@@ -221,10 +228,11 @@ def run_enrichment(
     messages = stream_topic(spark, source, max_messages_per_batch, max_files_per_batch)
     if prepare is not None:
         messages = prepare(messages)
-    results = decoded_results(messages, rules, keep=("timestamp",))
-    writer = StatsBatchWriter(bio_loader, sinks, rules, after_topic_write)
+    if batch_prepare is None:
+        messages = decoded_results(messages, rules, keep=("timestamp",))
+    writer = StatsBatchWriter(bio_loader, sinks, rules, after_topic_write, batch_prepare)
     query = (
-        results.writeStream.foreachBatch(writer)
+        messages.writeStream.foreachBatch(writer)
         .outputMode("append")
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)

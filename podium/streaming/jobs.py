@@ -31,10 +31,10 @@ from podium.streaming.enrich import (
     read_stats_table,
     run_enrichment,
 )
+from podium.streaming.replays import BatchReplayFilter, run_filtered_to_table
 from podium.streaming.stateful import (
     ENRICHED_COLUMNS,
     current_rows,
-    drop_replayed_messages,
     enriched_stream,
     finish_means,
     run_to_files,
@@ -109,15 +109,21 @@ def stream_end_to_end_from_table(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def stream_dedup_enrich_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Enrichment with replayed payloads (same value within 10 minutes) counted once."""
+    """Enrichment with replayed payloads (same value within 10 minutes) counted once.
+
+    Replays are removed per micro-batch by the distributed pass of
+    :class:`BatchReplayFilter`, with each payload's last kept time carried
+    between batches in the run's folder.
+    """
     run = EnrichmentRun(spark, "dedup")
+    replay_filter = BatchReplayFilter(os.path.join(run.root, "replay_state"), 600.0)
     run_enrichment(
         spark,
         results_topic(tables_dir),
         bio_loader(spark, tables_dir),
         run.sinks,
         run.checkpoint,
-        prepare=lambda messages: drop_replayed_messages(messages, 600.0),
+        batch_prepare=replay_filter,
     )
     return read_stats_table(spark, run.table_path)
 
@@ -126,9 +132,11 @@ def stream_message_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The topic's messages without replayed copies of a payload."""
     root = new_run_dir(spark, "message-dedup")
     path = os.path.join(root, "kept")
-    kept = drop_replayed_messages(stream_topic(spark, results_topic(tables_dir)), 600.0)
-    run_to_files(kept.select("partition", "offset", "timestamp"), path, os.path.join(root, "checkpoint"))
-    return spark.read.parquet(path)
+    replay_filter = BatchReplayFilter(os.path.join(root, "replay_state"), 600.0)
+    columns = ("partition", "offset", "timestamp")
+    stream = stream_topic(spark, results_topic(tables_dir))
+    run_filtered_to_table(stream, replay_filter, path, os.path.join(root, "checkpoint"), columns)
+    return spark.read.parquet(path).select(*columns)
 
 
 def stream_static_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:

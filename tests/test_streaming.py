@@ -386,3 +386,101 @@ def test_replay_state_late_messages(spark, scratch, lateness, late_copy_kept):
     run_to_files(kept.select("offset"), out, os.path.join(scratch, "ckpt"))
     offsets = sorted(r[0] for r in spark.read.parquet(out).collect())
     assert offsets == ([0, 1, 2, 3] if late_copy_kept else [0, 1, 2])
+
+
+def _expected_kept(records, window_s=600):
+    last, kept = {}, []
+    for _, v, _, p, o, ts, _ in sorted(records, key=lambda r: (r[5], r[3], r[4])):
+        if v is None or v not in last or (ts - last[v]).total_seconds() > window_s:
+            kept.append((p, o, ts))
+            if v is not None:
+                last[v] = ts
+    return kept
+
+
+def _deliver(spark, inbox, deliveries, base):
+    from podium.sources.topic import MESSAGE_SCHEMA
+
+    every = []
+    for i, rows in enumerate(deliveries):
+        records = [(None, v, "t", p, off, base + dt.timedelta(seconds=sec), 0) for v, p, off, sec in rows]
+        every += records
+        spark.createDataFrame(records, MESSAGE_SCHEMA).coalesce(1).write.parquet(os.path.join(inbox, f"d{i}"))
+    return every
+
+
+def _run_batch_filter(spark, scratch, lateness=0.0, hot_rows=100_000):
+    from podium.sources.topic import stream_topic
+    from podium.streaming.replays import BatchReplayFilter, run_filtered_to_table
+
+    out = os.path.join(scratch, "kept")
+    replay_filter = BatchReplayFilter(os.path.join(scratch, "state"), 600.0, lateness, hot_rows=hot_rows)
+    stream = stream_topic(spark, Topic("in", path=os.path.join(scratch, "inbox")), max_files_per_batch=1)
+    run_filtered_to_table(stream, replay_filter, out, os.path.join(scratch, "ckpt"), ("partition", "offset", "timestamp"))
+    return spark.read.parquet(out)
+
+
+@pytest.mark.parametrize("hot_rows", [50, 100_000])
+def test_batch_replay_filter_across_batches(spark, scratch, hot_rows):
+    """Copies of a payload in later batches than the kept one, copies at the
+    same time, and a hot payload with many copies (taking the distributed
+    pass when hot_rows is small). Messages are made up for the test."""
+    import random
+
+    rng = random.Random(11)
+    base = dt.datetime(2026, 3, 1, 12, 0, 0)
+    a, b, c, hot = b'{"athlete_id":1}', b'{"athlete_id":2}', b'{"athlete_id":3}', b'{"athlete_id":9}'
+    deliveries = [
+        [(a, 0, 0, 0), (b, 0, 1, 30), (None, 0, 2, 40), (a, 1, 3, 60), (a, 1, 4, 0)],
+        [(a, 0, 5, 300), (b, 0, 6, 629), (c, 1, 7, 630), (None, 1, 8, 631)],
+        [(a, 0, 9, 601), (a, 0, 10, 660), (b, 1, 11, 631), (c, 0, 12, 1231), (c, 1, 13, 1300)],
+    ]
+    # Each delivery's hot copies lie in its own time span, so no message
+    # arrives behind newer ones by more than the window.
+    offset = 100
+    for d, (lo, hi) in zip(deliveries, [(0, 300), (300, 630), (640, 2000)]):
+        for _ in range(400):
+            d.append((hot, rng.randrange(2), offset, rng.randrange(lo, hi)))
+            offset += 1
+    every = _deliver(spark, os.path.join(scratch, "inbox"), deliveries, base)
+    got = _run_batch_filter(spark, scratch, hot_rows=hot_rows)
+    assert_same_rows(spark_rows(got, ["partition", "offset", "timestamp"]), _expected_kept(every))
+
+
+@pytest.mark.parametrize("lateness,late_copy_kept", [(0.0, True), (3600.0, False)])
+def test_batch_replay_filter_late_messages(spark, scratch, lateness, late_copy_kept):
+    """Late messages are never discarded for lateness; state lasts the window
+    plus the allowance. Messages are made up for the test."""
+    base = dt.datetime(2026, 3, 1, 12, 0, 0)
+    deliveries = [
+        [(b"a", 0, 0, 0)],
+        [(b"c", 0, 1, 2000), (b"b", 0, 2, 10)],
+        [(b"a", 0, 3, 100)],
+    ]
+    _deliver(spark, os.path.join(scratch, "inbox"), deliveries, base)
+    offsets = sorted(r[0] for r in _run_batch_filter(spark, scratch, lateness).select("offset").collect())
+    assert offsets == ([0, 1, 2, 3] if late_copy_kept else [0, 1, 2])
+
+
+def test_batch_replay_filter_replayed_batch(spark, scratch):
+    """Running a batch again after a crash gives the same rows and state.
+    Messages are made up for the test."""
+    from podium.sources.topic import MESSAGE_SCHEMA
+    from podium.streaming.replays import STATE_SCHEMA, BatchReplayFilter
+
+    base = dt.datetime(2026, 3, 1, 12, 0, 0)
+
+    def frame(rows):
+        return spark.createDataFrame(
+            [(None, v, "t", 0, o, base + dt.timedelta(seconds=s), 0) for v, o, s in rows], MESSAGE_SCHEMA
+        )
+
+    f = BatchReplayFilter(os.path.join(scratch, "state"), 600.0)
+    first = frame([(b"a", 0, 0), (b"a", 1, 100)])
+    second = frame([(b"a", 2, 500), (b"a", 3, 700), (b"b", 4, 710)])
+    assert sorted(r.offset for r in f(first, 0).collect()) == [0]
+    once = sorted(r.offset for r in f(second, 1).collect())
+    again = sorted(r.offset for r in f(second, 1).collect())
+    assert once == again == [3, 4]
+    state = spark.read.schema(STATE_SCHEMA).parquet(os.path.join(scratch, "state", "slot=1"))
+    assert sorted((bytes(r.value), r.batch) for r in state.collect()) == [(b"a", 1), (b"b", 1)]
