@@ -7,9 +7,8 @@ keep-or-drop pass is sequential per payload: payloads with at most
 by time and passed over in Arrow batches, and hotter payloads go through the
 distributed batch algorithm (:func:`podium.operators.history.drop_replays`),
 so a payload that holds a large share of a batch is never gathered in one
-task.
-Between batches, each payload's last kept time is stored in the shared
-checkpoint folder.
+task. Between batches, each payload's last kept time is stored in the
+shared checkpoint folder.
 
 State is written to one of two slots by batch parity and tagged with the
 batch id, and batch `b` reads the slot batch `b - 1` wrote; a replayed batch
