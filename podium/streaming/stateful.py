@@ -32,7 +32,7 @@ from pyspark.sql.types import (
 
 from podium.functions.means import half_up_mean, weighted_sum
 from podium.operators.prepare import valid_bio
-from podium.rules import GROUP_KEYS, STREAM, Rules
+from podium.rules import STREAM, Rules
 from podium.sinks.lake import overwrite_table
 from podium.streaming.enrich import BATCH_ID, decoded_results
 
