@@ -61,10 +61,14 @@ def athlete_weighted_averages(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def avg_stats_by_edition(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pair count and averages per edition year, season and sport."""
+    """Pair count and averages per edition year, season and sport.
+
+    The editions table is broadcast when its size check passes, so result
+    rows are not shuffled by edition before they are collapsed per athlete.
+    """
     results, bio = _inputs(spark, tables_dir)
     games = read_table(spark, tables_dir, GAMES).select("edition_id", "year", "season")
-    res = results.select("athlete_id", "edition_id", "sport").join(games, "edition_id")
+    res = results.select("athlete_id", "edition_id", "sport").join(broadcast_if_small(games), "edition_id")
     pairs = weighted_pairs(res.drop("edition_id"), valid_bio(bio, BATCH))
     return group_means(pairs, ["year", "season", "sport"])
 
