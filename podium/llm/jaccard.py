@@ -89,8 +89,8 @@ def _survey(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
 def _ordered_sets(
     frequent: np.ndarray, found: np.ndarray, width: int, threshold: int, whole: bool
 ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Each set once per task: its tokens from rare to frequent (all, or the
-    basic prefix) and the number of prefix tokens to share."""
+    """Each set once per task: its tokens from rare to frequent (all, or its
+    prefix) and the number of prefix tokens to share."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -108,7 +108,7 @@ def _ordered_sets(
                 shares = np.arange(1, min(LONGEST_MATCH, size - basic + 1) + 1)
                 met = np.cumsum(times[order])[basic + shares - 2]
                 share = int(shares[np.argmin(met + COMPARE_COST * met / shares)])
-                rows.append(tokens[order[: size if whole else basic]].view(np.int64))
+                rows.append(tokens[order[: size if whole else basic + share - 1]].view(np.int64))
                 ids.append((doc.as_py(), node, size, share))
             if len(seen) > BLOCK_TOKENS:
                 seen.clear()
@@ -134,6 +134,11 @@ def _least_overlap(sizes: Column, threshold: int) -> Column:
     return F.ceil(sizes * threshold / (100 + threshold) - 1e-6)
 
 
+def _basic_prefix(size: Column, threshold: int) -> Column:
+    """Tokens of which two sets that link must share at least one."""
+    return size - F.ceil(size * threshold / 100) + 1
+
+
 def _can_match(a: str, b: str, threshold: int) -> Column:
     """Whether two sets can be alike if their first shared token stands at
     these places."""
@@ -172,29 +177,21 @@ def near_duplicates(
 
     prefixes = stored(docs.mapInArrow(_ordered_sets(frequent, found, width, threshold, False), schema), "prefixes")
     owners = prefixes.groupBy("node").agg(F.min("doc").alias("doc"))
-    met = _meetings(prefixes)
+    met = _meetings(prefixes, threshold)
 
     def links(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) of nodes that link, found from their whole sets."""
-        pairs = stored(pairs, "pairs")
-        nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        wanted = stored(owners.join(broadcast_if_small(nodes, BROADCAST_ROWS), "node", "left_semi").select("doc"), "wanted")
+        pairs = stored(_sharing_prefixes(stored(pairs, "pairs"), prefixes, threshold), "close-pairs")
+        wanted = owners.join(_nodes(pairs), "node", "left_semi").select("doc")
         sets = stored(
-            docs.join(broadcast_if_small(wanted, BROADCAST_ROWS), "doc", "left_semi")
+            docs.join(broadcast_if_small(stored(wanted, "wanted"), BROADCAST_ROWS), "doc", "left_semi")
             .mapInArrow(_ordered_sets(frequent, found, width, threshold, True), schema)
             .dropDuplicates(["node"]),
             "sets",
         )
-        a, b = (sets.select([F.col(c).alias(f"{c}_{x}") for c in sets.columns]) for x in "ab")
-        both = pairs.join(a, F.col("a") == F.col("node_a")).join(b, F.col("b") == F.col("node_b"))
-
-        def prefix(x: str) -> Column:
-            basic = F.col(f"size_{x}") - F.ceil(F.col(f"size_{x}") * threshold / 100)
-            return F.slice(f"tokens_{x}", F.lit(1), (basic + F.col(f"share_{x}")).cast("int"))
-
         shared = F.size(F.array_intersect("tokens_a", "tokens_b"))
         return stored(
-            both.where(F.size(F.array_intersect(prefix("a"), prefix("b"))) >= F.least("share_a", "share_b"))
+            _with_sets(pairs, sets)
             .where(100 * shared >= threshold * (F.col("size_a") + F.col("size_b") - shared))
             .select("a", "b"),
             "found",
@@ -221,18 +218,56 @@ def near_duplicates(
     )
 
 
-def _meetings(prefixes: DataFrame) -> DataFrame:
-    """The prefix tokens that several nodes share: token, node, size, place
-    from 0, and whether the node is the most central one there."""
-    postings = prefixes.select("node", "size", F.posexplode("tokens").alias("place", "token"))
+def _nodes(pairs: DataFrame) -> DataFrame:
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    return broadcast_if_small(stored(nodes, "nodes"), BROADCAST_ROWS)
+
+
+def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) with both nodes' columns, suffixed by _a and _b."""
+    for x in "ab":
+        own = sets.select([F.col(c).alias(f"{c}_{x}") for c in sets.columns])
+        pairs = pairs.join(own, F.col(x) == F.col(f"node_{x}"))
+    return pairs
+
+
+def _sharing_prefixes(pairs: DataFrame, prefixes: DataFrame, threshold: int) -> DataFrame:
+    """The pairs that share as many prefix tokens as both sets ask for, and
+    enough to link even if all that follows is shared."""
+    known = prefixes.join(_nodes(pairs), "node", "left_semi").dropDuplicates(["node"])
+    shared = F.size(F.array_intersect("tokens_a", "tokens_b"))
+    rest = F.greatest(F.col("size_a") - F.size("tokens_a"), F.col("size_b") - F.size("tokens_b"))
+    return (
+        _with_sets(pairs, known)
+        .where(shared >= F.least("share_a", "share_b"))
+        .where(shared + rest >= _least_overlap(F.col("size_a") + F.col("size_b"), threshold))
+        .select("a", "b")
+    )
+
+
+def _is_index(threshold: int) -> Column:
+    """Whether the smaller of two sets that link can first meet the other here."""
+    return F.col("place") <= F.col("size") - F.ceil(F.col("size") * 2 * threshold / (100 + threshold) - 1e-6)
+
+
+def _meetings(prefixes: DataFrame, threshold: int) -> DataFrame:
+    """The prefix tokens at which nodes that may link meet: token, node, size,
+    place from 0, and whether the node is the most central one there."""
+    basic = F.slice("tokens", F.lit(1), _basic_prefix(F.col("size"), threshold).cast("int"))
+    postings = prefixes.select("node", "size", F.posexplode(basic).alias("place", "token"))
     # The place in the set's own length, then the node: one number to compare.
     rank = F.shiftleft((F.col("place") * 65535 / F.col("size")).cast("long"), 47).bitwiseOR(
         F.shiftrightunsigned("node", 17)
     )
     postings = postings.withColumn("rank", rank)
     shared = stored(
-        postings.groupBy("token").agg(F.min("node").alias("lo"), F.max("node").alias("hi"), F.min("rank").alias("first"))
-        .where("lo != hi").select("token", "first"),
+        postings.groupBy("token")
+        .agg(
+            F.min("node").alias("lo"), F.max("node").alias("hi"), F.min("rank").alias("first"), F.count("*").alias("rows"),
+            F.min("size").alias("least"), F.max("size").alias("most"), F.max(_is_index(threshold)).alias("index"),
+        )
+        .where("lo != hi and index").where((F.col("rows") > 2) | (F.col("least") * 100 >= F.col("most") * threshold))
+        .select("token", "first"),
         "shared",
     )
     return stored(
@@ -266,10 +301,9 @@ def _remaining_pairs(met: DataFrame, components: DataFrame, threshold: int) -> D
         by_label.groupBy("token").agg(F.max(F.struct("count", "label")).alias("top"), F.count("*").alias("labels"))
         .where("labels > 1").select("token", F.col("top.label").alias("largest"))
     )
-    index = F.col("place") <= F.col("size") - F.ceil(F.col("size") * 2 * threshold / (100 + threshold) - 1e-6)
     rows = stored(
         labelled.join(largest, "token")
-        .select("token", "node", "size", "place", "label", index.alias("index"), (F.col("label") == F.col("largest")).alias("top")),
+        .select("token", "node", "size", "place", "label", _is_index(threshold).alias("index"), (F.col("label") == F.col("largest")).alias("top")),
         "rest",
     )
     x, y = F.struct("x.size", "x.node"), F.struct("y.size", "y.node")
