@@ -55,9 +55,15 @@ def word_hashes(data: np.ndarray, text_starts: np.ndarray) -> tuple[np.ndarray,
     first[1:] &= ~inside[:-1] | cut[1:-1]
     last[:-1] &= ~inside[1:] | cut[1:-1]
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * _powers(_BASE, len(data)), out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _powers(_INVERSE, len(data))[starts]), starts
+    return run_hashes(_BYTE_VALUES[data], starts, ends), starts
+
+
+def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of runs of a sequence of 64-bit values; equal runs hash equally
+    wherever they stand."""
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _powers(_BASE, len(values)), out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * _powers(_INVERSE, len(values) + 1)[starts])
 
 
 def shingle_sets(texts: pa.Array, width: int = WIDTH) -> Iterator[np.ndarray]:
