@@ -8,10 +8,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.llm import jaccard, language, packing, quality, token_files
+from podium.llm import jaccard, language, packing, quality, token_files, url_filter
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 VOCABULARY = 50_257
+URL_RULES = {
+    "com/": "allow",
+    "example.com/en/": "block",
+    "www.example.com/en/": "allow",
+    "net/es/": "block",
+    "net/fr/": "block",
+}
 
 
 def tokenizer_path() -> str:
@@ -61,3 +68,10 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
     score = quality.quality_of(quality.fit_quality_model(documents))
     return documents.select("doc_id", score("text").alias("quality")).withColumn("keep", F.col("quality") >= quality.KEEP)
+
+
+def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page with the rule that allows or blocks its url."""
+    pages = spark.read.parquet(f"{tables_dir}/pages.parquet").select("page_id", "url")
+    rules = spark.createDataFrame(list(URL_RULES.items()), "rule string, verdict string")
+    return url_filter.judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
