@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.llm import jaccard, language, packing, quality, token_files, url_filter
+from podium.llm import jaccard, language, neighbours, packing, quality, token_files, url_filter
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 VOCABULARY = 50_257
@@ -75,3 +75,9 @@ def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = spark.read.parquet(f"{tables_dir}/pages.parquet").select("page_id", "url")
     rules = spark.createDataFrame(list(URL_RULES.items()), "rule string, verdict string")
     return url_filter.judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth embedding."""
+    vectors = spark.read.parquet(f"{tables_dir}/embeddings.parquet")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
