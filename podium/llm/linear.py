@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 import numpy as np
 
-STEPS = 300
+STEPS = 150
 
 
 def _descend(x: np.ndarray, slope: Callable[[np.ndarray], np.ndarray], bend: float, decay: float) -> np.ndarray:
@@ -15,6 +15,7 @@ def _descend(x: np.ndarray, slope: Callable[[np.ndarray], np.ndarray], bend: flo
     ``slope`` gives the loss's derivative at the scores of all rows, ``bend``
     bounds its second derivative.
     """
+    x = x.astype(np.float64, copy=False)
     step = 1 / (bend * float(np.mean(np.einsum("ij,ij->i", x, x))) + decay)
     weights = ahead = np.zeros(x.shape[1])
     for k in range(STEPS):

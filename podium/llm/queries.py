@@ -8,9 +8,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.llm import jaccard, language, neighbours, packing, quality, token_files, url_filter
+from podium.llm import jaccard, language, licences, neighbours, packing, quality, segmentation, token_files, url_filter
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECE_FILE = "piece_bpe_32k.model"
 VOCABULARY = 50_257
 URL_RULES = {
     "com/": "allow",
@@ -81,3 +82,20 @@ def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest vectors of every hundredth embedding."""
     vectors = spark.read.parquet(f"{tables_dir}/embeddings.parquet")
     return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every licence notice in the documents."""
+    documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    return licences.licence_notices(documents, licences.fit_licence_model(documents))
+
+
+def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The two best segmentations of every document: score, number of pieces,
+    checksums of the ids and of the text decoded from them."""
+    documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    found = segmentation.segmentations(documents, os.path.join(os.environ["TOKENIZER_DIR"], PIECE_FILE))
+    return found.select(
+        "doc_id", "rank", "score", _count("ids").alias("n_pieces"), F.crc32("ids").alias("ids_crc32"),
+        F.crc32(F.col("decoded").cast("binary")).alias("text_crc32"),
+    )
