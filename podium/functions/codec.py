@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    ArrayType,
     DoubleType,
     LongType,
     StringType,
@@ -56,8 +57,12 @@ def value_text(value: str | Column = "value") -> Column:
 
 
 def decode_value(value: str | Column, schema: StructType) -> Column:
-    """Struct of the schema's fields parsed from a JSON message value."""
-    return F.from_json(value_text(value), schema, {"mode": "PERMISSIVE"})
+    """Struct of the schema's fields parsed from a JSON message value; NULL
+    unless the value is exactly one JSON object. The value is read as a list's
+    only element, as a lone object would hide text that follows it."""
+    listed = F.concat(F.lit("["), value_text(value), F.lit("]"))
+    found = F.from_json(listed, ArrayType(schema), {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    return F.when(F.size(found) == 1, found[0])
 
 
 def decode_messages(

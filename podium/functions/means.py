@@ -3,8 +3,8 @@
 Averages of body measurements are published rounded half up to two places.
 A double average cannot do that reliably: 1818.3 / 12 is exactly 151.525, but
 the double sum divides to 151.52499999999998 and rounds down. The helpers
-here sum an exact decimal copy of each value and round the quotient with
-integer division, so ties round up however many rows a group holds.
+here sum whole parts and fractions apart, as integers, and round the quotient
+with integer division, so ties round up however many rows a group holds.
 """
 
 from __future__ import annotations
@@ -12,30 +12,48 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from podium.functions.measures import MEASURE_DECIMAL
+# Fractions are summed in units of this many decimal places.
+FRACTION_PLACES = 12
+_EXACT = f"decimal(31,{FRACTION_PLACES})"
 
 
 def weighted_sum(value: str | Column, weight: str | Column | None = None) -> Column:
-    """Exact sum of `value` (times an integer `weight`, when given)."""
+    """Exact sum of `value` (times an integer `weight`, when given).
+
+    A struct of ``whole`` parts, ``fraction`` units and, for values too large
+    for either, their ``large`` double sum, which is NULL when there are none.
+    """
     v = F.col(value) if isinstance(value, str) else value
-    v = v.try_cast(MEASURE_DECIMAL)
-    if weight is not None:
-        w = F.col(weight) if isinstance(weight, str) else weight
-        v = v * w.cast("decimal(18,0)")
-    return F.sum(v)
+    n = F.lit(1) if weight is None else F.col(weight) if isinstance(weight, str) else weight
+    exact = v.try_cast(_EXACT)
+    whole = F.floor(exact)
+    fraction = ((exact - whole) * 10**FRACTION_PLACES).cast(f"decimal({FRACTION_PLACES + 1},0)")
+    count = n.cast("decimal(18,0)")
+    large = F.when(exact.isNull(), v.cast("double") * n)
+    return F.struct(
+        F.sum(whole.cast("decimal(19,0)") * count).alias("whole"),
+        F.sum(fraction * count).alias("fraction"),
+        F.sum(large).alias("large"),
+    )
 
 
 def half_up_mean(total: str, count: str, places: int = 2) -> Column:
-    """Column `total` / column `count`, rounded half up to `places`, as double.
+    """`total` of :func:`weighted_sum` / column `count`, rounded half up to
+    `places`, as double.
 
-    `total` is an exact non-negative decimal sum, `count` a positive integer.
-    The quotient is floor((2 * total * 10^p + count) / (2 * count)) / 10^p,
-    computed with SQL's integral `div`, so no intermediate rounding happens.
-    NULL when the count is 0 or either input is NULL.
+    The whole sum is divided first; its remainder and the fractions then give
+    the places, so no intermediate result is rounded. Values that are too large
+    to sum exactly make the mean a rounded double. NULL when the count is 0 or
+    nothing was summed.
     """
-    scale = 10**places
-    n = f"cast(`{count}` as decimal(20,0))"
+    scale, unit = 10**places, 10**FRACTION_PLACES
+    n = f"cast(`{count}` as decimal(18,0))"
+    whole = f"coalesce(`{total}`.whole, 0)"
+    rest = f"(({whole} % {n}) * {unit} + coalesce(`{total}`.fraction, 0))"
+    steps = f"(({rest} * {2 * scale} + {n} * {unit}) div ({n} * {2 * unit}))"
+    exact = f"cast(cast({whole} div {n} as decimal(20,0)) * {scale} + {steps} as double) / {scale}"
+    rounded = f"round((`{total}`.large + cast({whole} as double)) / `{count}`, {places})"
     return F.expr(
-        f"case when `{count}` > 0 then "
-        f"cast((`{total}` * {2 * scale} + {n}) div (2 * {n}) as double) / {scale} end"
+        f"case when `{count}` > 0 and `{total}`.large is not null then {rounded} "
+        f"when `{count}` > 0 and `{total}`.whole is not null then {exact} end"
     )

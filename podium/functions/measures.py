@@ -25,10 +25,6 @@ SPECIAL_FLOAT_PATTERN = r"^(?i)([+-]?(inf|infinity)|nan)$"
 # feed and carriage return.
 _OUTER_WHITESPACE = r"^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$"
 
-# Exact numeric type used for sums of measurements: 12 integer digits and
-# 6 decimal places hold any body measurement and keep averages exact.
-MEASURE_DECIMAL = "decimal(18,6)"
-
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -78,7 +74,3 @@ def in_range(c: str | Column, low: float, high: float) -> Column:
     col = _col(c)
     return F.coalesce(col.between(F.lit(low), F.lit(high)) & ~F.isnan(col), F.lit(False))
 
-
-def as_measure_decimal(c: str | Column) -> Column:
-    """Exact decimal copy of a measurement for summing."""
-    return _col(c).try_cast(MEASURE_DECIMAL)

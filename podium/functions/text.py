@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable
 
 import pandas as pd
@@ -13,8 +12,7 @@ from pyspark.sql.types import StringType
 # Characters kept by the cleaning rule: ASCII letters and digits, comma,
 # period, backslash, double quote and single quote. Everything else, spaces
 # included, is deleted.
-KEEP_CHARACTERS = r"""a-zA-Z0-9,.\\"'"""
-DROP_PATTERN = f"[^{KEEP_CHARACTERS}]"
+DROP_PATTERN = r"""[^a-zA-Z0-9,.\\"']"""
 
 
 def clean_text(c: str | Column) -> Column:
@@ -26,16 +24,6 @@ def clean_text(c: str | Column) -> Column:
     return F.regexp_replace(col, DROP_PATTERN, "")
 
 
-_DROP_RE = re.compile(DROP_PATTERN)
-
-
-def clean_text_value(text: str | None) -> str | None:
-    """Python form of the cleaning rule, for one value."""
-    if text is None:
-        return None
-    return _DROP_RE.sub("", str(text))
-
-
 def clean_text_udf(c: str | Column) -> Column:
     """Vectorised Python form of :func:`clean_text` (Arrow batches).
 

@@ -21,6 +21,7 @@ from podium.operators.pairs import MULTIPLICITY, weighted_pairs
 from podium.operators.prepare import normalized_results, valid_bio
 from podium.models.features import category
 from podium.rules import BATCH
+from podium.workspace import cut_lineage
 
 MEDALS = ("Gold", "Silver", "Bronze")
 FEATURES = ("height", "weight", "sex", "sport")
@@ -56,7 +57,8 @@ def propensity_pipeline(reg_param: float = 0.01) -> Pipeline:
 
 
 def fit_propensity(results: DataFrame, bio: DataFrame, reg_param: float = 0.01) -> PipelineModel:
-    return propensity_pipeline(reg_param).fit(training_pairs(results, bio))
+    """Fit on training rows stored once, as every fitting step reads them."""
+    return propensity_pipeline(reg_param).fit(cut_lineage(training_pairs(results, bio)))
 
 
 def score_results(model: PipelineModel, results: DataFrame, bio: DataFrame) -> DataFrame:

@@ -98,7 +98,7 @@ def encode_rows_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publish_table(
-    df: DataFrame, topic: Topic, limit: int | None = None, partitions: int | None = 4
+    df: DataFrame, topic: Topic, limit: int | None = None, partitions: int | None = None
 ) -> int:
     """Publish `df` (at most `limit` rows) to `topic`; return the records written.
 
@@ -106,7 +106,7 @@ def publish_table(
     pass, so it describes exactly the records written even when `limit`
     picks arbitrary rows, and nothing is cached.
     """
-    taken = df.limit(limit) if limit else df
+    taken = df if limit is None else df.limit(limit)
     observation = Observation("published")
     publish(taken.observe(observation, F.count(F.lit(1)).alias("n")), topic, partitions=partitions)
     return int(observation.get["n"])

@@ -8,11 +8,11 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from podium.functions.codec import RESULT_MESSAGE_SCHEMA, decode_messages, encode_rows
+from podium.functions.codec import RESULT_MESSAGE_SCHEMA, decode_value, decode_messages, encode_rows
 from podium.functions.measures import decimal_text_value, digits_text_value, in_range, lenient_double
 from podium.functions.medals import normalize_medal
 from podium.functions.means import half_up_mean, weighted_sum
-from podium.functions.text import clean_text, clean_text_udf, clean_text_value
+from podium.functions.text import clean_text, clean_text_udf
 from podium.rules import BATCH, STREAM
 from podium.sources.landing import field_count, malformed_lines
 
@@ -86,12 +86,11 @@ CLEANING = [
 ]
 
 
-def test_cleaning_native_udf_and_python_agree(spark):
+def test_cleaning_native_and_udf_agree(spark):
     data = [c[0] for c in CLEANING]
     want = [c[1] for c in CLEANING]
     assert values(spark, data, clean_text("x")) == want
     assert values(spark, data, clean_text_udf("x")) == want
-    assert [clean_text_value(v) for v in data] == want
 
 
 def test_cleaning_is_idempotent(spark):
@@ -146,6 +145,39 @@ def test_half_up_mean_on_ties(spark):
     assert agg.select(half_up_mean("s", "c")).collect()[0][0] == 172.5
 
 
+@pytest.mark.parametrize(
+    ("heights", "mean"),
+    [
+        ([170.1249999], 170.12),
+        ([10000000000000.0, 180.0], 5000000000090.0),
+        ([1e20, 1e20], 1e20),
+        ([0.005], 0.01),
+        ([None], None),
+    ],
+)
+def test_half_up_mean_leaves_no_value_out(spark, heights, mean):
+    df = spark.createDataFrame([(h, 1) for h in heights], "h double, n long")
+    agg = df.agg(weighted_sum("h", "n").alias("s"), F.sum("n").alias("c"))
+    assert agg.select(half_up_mean("s", "c")).collect()[0][0] == mean
+
+
+def test_decode_takes_exactly_one_object(spark):
+    # Message values made up for the test, most of them malformed on purpose.
+    sport = {
+        '{"sport": "Judo"}': "Judo",
+        '{"sport": "Judo"} x': None,
+        '{"sport": "Judo"}{"sport": "Golf"}': None,
+        '{"sport": "Judo"},{"sport": "Golf"}': None,
+        "{'sport': 'Judo'}": None,
+        '["Judo"]': None,
+        "null": None,
+        "": None,
+    }
+    df = spark.createDataFrame([(v.encode(),) for v in sport], "value binary")
+    found = df.select(decode_value("value", RESULT_MESSAGE_SCHEMA)["sport"]).collect()
+    assert [row[0] for row in found] == list(sport.values())
+
+
 def test_field_counts(spark):
     # CSV lines made up for the test, cut and over-long ones on purpose.
     lines = [
