@@ -37,6 +37,13 @@ def weighted_sum(value: str | Column, weight: str | Column | None = None) -> Col
     )
 
 
+def sum_as_double(total: str) -> Column:
+    """`total` of :func:`weighted_sum` as one double; NULL when nothing was summed."""
+    exact = F.col(f"{total}.whole").cast("double") + F.col(f"{total}.fraction").cast("double") / 10**FRACTION_PLACES
+    large = F.col(f"{total}.large")
+    return F.coalesce(exact + large, exact, large)
+
+
 def half_up_mean(total: str, count: str, places: int = 2) -> Column:
     """`total` of :func:`weighted_sum` / column `count`, rounded half up to
     `places`, as double.

@@ -27,8 +27,9 @@ PIECE = re.compile(r" ?\S+|\s+(?!\S)|\s+")
 PLAIN = re.compile(r"[ \n]\S+")
 PIECES_PER_CALL = 50
 WORDS_PER_STEP = 1 << 18
+BYTES_PER_STEP = 1 << 21
 # Pieces remembered between batches; beyond that, a process starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 400_000
 
 
 class TextEncoder:
@@ -42,6 +43,15 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text, as unsigned 32-bit integers; none for a null."""
         texts = texts.cast(pa.large_string()).fill_null("")
+        ends = np.cumsum(pc.binary_length(texts).to_numpy())
+        first = 0
+        while first < len(texts):
+            before = ends[first - 1] if first else 0
+            last = max(int(np.searchsorted(ends, before + BYTES_PER_STEP, "right")), first + 1)
+            yield from self._encode_step(texts.slice(first, last - first))
+            first = last
+
+    def _encode_step(self, texts: pa.Array) -> Iterator[np.ndarray]:
         even = pc.invert(pc.match_substring_regex(texts, UNEVEN))
         common = self._even_texts(texts.filter(even))
         for ok, text in zip(even.to_pylist(), texts, strict=True):

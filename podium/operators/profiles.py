@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from podium.functions.means import half_up_mean, weighted_sum
+from podium.functions.means import half_up_mean, sum_as_double, weighted_sum
 from podium.operators.joins import broadcast_if_small
 from podium.operators.pairs import MULTIPLICITY
 from podium.workspace import cut_lineage
@@ -52,7 +52,7 @@ def _with_group_moments(
         *[c for m in measures for c in (f"min_{m}", f"max_{m}")],
         *[
             F.when(F.col(f"min_{m}") == F.col(f"max_{m}"), F.col(f"min_{m}"))
-            .otherwise(F.col(f"_s1_{m}").cast("double") / F.col("_N"))
+            .otherwise(sum_as_double(f"_s1_{m}") / F.col("_N"))
             .alias(f"mean_{m}")
             for m in measures
         ],
