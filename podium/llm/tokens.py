@@ -26,10 +26,10 @@ UNCLEAR = re.compile("[\x1c-\x1f\u180e\u200b]")
 PIECE = re.compile(r" ?\S+|\s+(?!\S)|\s+")
 PLAIN = re.compile(r"[ \n]\S+")
 PIECES_PER_CALL = 50
-WORDS_PER_STEP = 1 << 18
-BYTES_PER_STEP = 1 << 21
+WORDS_PER_STEP = 1 << 16
+BYTES_PER_STEP = 1 << 20
 # Pieces remembered between batches; beyond that, a process starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 
 
 class TextEncoder:
