@@ -28,8 +28,9 @@ PLAIN = re.compile(r"[ \n]\S+")
 PIECES_PER_CALL = 50
 WORDS_PER_STEP = 1 << 16
 BYTES_PER_STEP = 1 << 20
-# Pieces remembered between batches; beyond that, a process starts afresh.
-REMEMBERED = 200_000
+# Pieces remembered between batches. When as many are new or were used again,
+# those that weren't are forgotten.
+REMEMBERED = 150_000
 
 
 class TextEncoder:
@@ -39,6 +40,7 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_file(tokenizer_path)
         self._newline = self._whole("\n")
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text, as unsigned 32-bit integers; none for a null."""
@@ -97,10 +99,12 @@ class TextEncoder:
         Pieces are encoded many at a time with a line break before each; one
         that holds a line break itself, other than at its start, goes alone.
         """
-        known = self._known
-        if len(known) > REMEMBERED:
-            known.clear()
+        if len(self._known) > REMEMBERED:
+            self._known, self._older = {}, self._known
+        known, older = self._known, self._older
         new = [piece for piece in pieces if piece not in known]
+        known.update((piece, older[piece]) for piece in new if piece in older)
+        new = [piece for piece in new if piece not in known]
         plain = [piece for piece in new if PLAIN.fullmatch(piece)]
         calls = [plain[k : k + PIECES_PER_CALL] for k in range(0, len(plain), PIECES_PER_CALL)]
         texts = ["".join(p if p[0] == "\n" else f"\n{p}" for p in call) for call in calls]
