@@ -11,6 +11,7 @@ from __future__ import annotations
 import functools
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,17 +21,17 @@ from tokenizers import Tokenizer
 # Characters that some library counts as white space, for Arrow's expressions.
 SPACES = r"[\t-\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 # Texts in which white space isn't single, or that start with it, are cut by
-# PIECE; those with UNCLEAR characters, which libraries disagree on, stay whole.
+# PIECE. Those with UNCLEAR characters, which libraries disagree on, stay whole,
+# as do those that spell out one of the tokenizer's special tokens.
 UNEVEN = rf"^{SPACES}|{SPACES}{SPACES}|[\x1c-\x1f\x{{180e}}\x{{200b}}]"
-UNCLEAR = re.compile("[\x1c-\x1f\u180e\u200b]")
+UNCLEAR = "[\x1c-\x1f\u180e\u200b]"
 PIECE = re.compile(r" ?\S+|\s+(?!\S)|\s+")
-PLAIN = re.compile(r"[ \n]\S+")
-PIECES_PER_CALL = 50
+# Pieces that can't be joined with others: those of one character, those that
+# don't start with a space or line break, and those with white space within.
+ALONE = rf"(?s)^.$|^[^ \n]|.{SPACES}"
+PIECES_PER_CALL = 200
 WORDS_PER_STEP = 1 << 16
-BYTES_PER_STEP = 1 << 20
-# Pieces remembered between batches. When as many are new or were used again,
-# those that weren't are forgotten.
-REMEMBERED = 150_000
+BYTES_PER_STEP = 1 << 22
 
 
 class TextEncoder:
@@ -39,8 +40,12 @@ class TextEncoder:
     def __init__(self, tokenizer_path: str) -> None:
         self._tokenizer = Tokenizer.from_file(tokenizer_path)
         self._newline = self._whole("\n")
-        self._known: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
+        special = [re.escape(token.content) for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._unclear = re.compile("|".join([UNCLEAR, *special]))
+        vocabulary = self._tokenizer.get_vocab()
+        # Byte-level vocabularies write a space as \u0120 and a line break as \u010a.
+        self._begins = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._begins[[n for token, n in vocabulary.items() if token[:1] in ("\u0120", "\u010a")]] = True
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text, as unsigned 32-bit integers; none for a null."""
@@ -69,8 +74,8 @@ class TextEncoder:
         bounds = words.offsets.to_numpy() - words.offsets[0].as_py()
         coded = words.flatten().dictionary_encode()
         codes = coded.indices.to_numpy()
-        ids, starts = self._pieces([w if w[:1] == "\n" else f" {w}" for w in coded.dictionary.to_pylist()])
-        lengths = np.diff(starts)
+        spaced = pc.binary_join_element_wise(nothing, coded.dictionary, pa.scalar(" ", pa.large_string()))
+        ids, starts, lengths = self._pieces(pc.if_else(pc.starts_with(coded.dictionary, "\n"), coded.dictionary, spaced))
         first = 0
         while first < len(texts):
             last = max(int(np.searchsorted(bounds, bounds[first] + WORDS_PER_STEP, "right")) - 1, first + 1)
@@ -83,43 +88,35 @@ class TextEncoder:
             first = last
 
     def _uneven_text(self, text: str) -> np.ndarray:
-        if UNCLEAR.search(text):
+        if self._unclear.search(text):
             return self._whole(text)
         pieces = PIECE.findall(text)
         places = {piece: n for n, piece in enumerate(dict.fromkeys(pieces))}
-        ids, starts = self._pieces(list(places))
-        return np.concatenate([ids[:0], *(ids[starts[n] : starts[n + 1]] for n in map(places.get, pieces))])
+        ids, starts, lengths = self._pieces(pa.array(list(places), pa.large_string()))
+        return np.concatenate([ids[:0], *(ids[starts[n] : starts[n] + lengths[n]] for n in map(places.get, pieces))])
 
     def _whole(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
-    def _pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all pieces, joined, and where each begins.
+    def _pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of all pieces, joined; where each piece begins; its length.
 
-        Pieces are encoded many at a time with a line break before each; one
-        that holds a line break itself, other than at its start, goes alone.
+        Most pieces begin with their only white space. Many of them are encoded
+        in one call, and cut where an id begins with white space again.
         """
-        if len(self._known) > REMEMBERED:
-            self._known, self._older = {}, self._known
-        known, older = self._known, self._older
-        new = [piece for piece in pieces if piece not in known]
-        known.update((piece, older[piece]) for piece in new if piece in older)
-        new = [piece for piece in new if piece not in known]
-        plain = [piece for piece in new if PLAIN.fullmatch(piece)]
-        calls = [plain[k : k + PIECES_PER_CALL] for k in range(0, len(plain), PIECES_PER_CALL)]
-        texts = ["".join(p if p[0] == "\n" else f"\n{p}" for p in call) for call in calls]
-        for call, encoded in zip(calls, self._tokenizer.encode_batch(texts, add_special_tokens=False), strict=True):
-            ids = np.array(encoded.ids, np.uint32)
-            cuts = np.append(np.flatnonzero(ids == self._newline[0]), len(ids)) * 4
-            data = ids.tobytes()
-            for piece, start, end in zip(call, cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
-                known[piece] = data[start if piece[0] == "\n" else start + 4 : end]
-        for piece in new:
-            if piece not in known:
-                known[piece] = self._whole(piece).tobytes()
-        found = [known[piece] for piece in pieces]
-        starts = np.cumsum([0, *map(len, found)]) // 4
-        return np.frombuffer(b"".join(found), np.uint32), starts
+        alone = pc.match_substring_regex(pieces, ALONE).to_numpy(zero_copy_only=False)
+        joint = pieces.filter(pa.array(~alone))
+        ends = np.append(np.arange(0, len(joint), PIECES_PER_CALL), len(joint))
+        calls = pc.binary_join(pa.LargeListArray.from_arrays(ends, joint), pa.scalar("", pa.large_string())).to_pylist()
+        found = [e.ids for e in self._tokenizer.encode_batch_fast(calls, add_special_tokens=False)]
+        found = np.fromiter(chain.from_iterable(found), np.uint32)
+        others = [self._whole(piece) for piece in pieces.filter(pa.array(alone)).to_pylist()]
+        begins = np.flatnonzero(self._begins[found])
+        if len(begins) != len(joint):
+            raise ValueError("the tokenizer joins words over white space")
+        cuts = np.concatenate((begins, len(found) + np.cumsum([0, *map(len, others)])))
+        order = np.argsort(np.concatenate((np.flatnonzero(~alone), np.flatnonzero(alone))))
+        return np.concatenate((found, *others)), cuts[:-1][order], np.diff(cuts)[order]
 
 
 @functools.cache

@@ -7,11 +7,13 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from podium.llm import fingerprints, jaccard, language, licences, packing, quality, segmentation, token_files
 from podium.llm.pieces import PieceEncoder
+from podium.llm.tokens import TextEncoder
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 BYTES = os.path.join(FOLDER, "byte_bpe_50k.json")
@@ -69,6 +71,14 @@ def test_packing_keeps_every_id_once(documents):
     assert packing.pack_documents(empty(documents), BYTES, end_id=1).count() == 0
 
 
+def test_encoder_equals_the_tokenizer_on_odd_white_space():
+    # Made-up texts; one spells out a special token.
+    texts = ["a  b", " a", "a ", "\n", "a \nb\u00a0c", "\u2003 x", "it's\tso \u200b", "b \u2003<|endoftext|>c", "a b\n\nc", None, ""]
+    tokenizer = Tokenizer.from_file(BYTES)
+    found = [ids.tolist() for ids in TextEncoder(BYTES).encode(pa.array(texts))]
+    assert found == [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+
+
 def test_token_files_round_trip(documents):
     tokenizer = Tokenizer.from_file(BYTES)
     files = token_files.write_token_files(documents, BYTES, end_id=2, vocabulary=50_257)
