@@ -251,36 +251,33 @@ def _is_index(threshold: int) -> Column:
 
 
 def _meetings(prefixes: DataFrame, threshold: int) -> DataFrame:
-    """The prefix tokens at which nodes that may link meet: token, node, size,
-    place from 0, and whether the node is the most central one there."""
+    """The prefix tokens at which nodes that may link meet: token, node, size
+    and place from 0."""
     basic = F.slice("tokens", F.lit(1), _basic_prefix(F.col("size"), threshold).cast("int"))
     postings = prefixes.select("node", "size", F.posexplode(basic).alias("place", "token"))
-    # The place in the set's own length, then the node: one number to compare.
-    rank = F.shiftleft((F.col("place") * 65535 / F.col("size")).cast("long"), 47).bitwiseOR(
-        F.shiftrightunsigned("node", 17)
-    )
-    postings = postings.withColumn("rank", rank)
+    # Every prefix token passes this shuffle. Columns that are alike in most
+    # rows stand together, as they compress better so.
     shared = stored(
         postings.groupBy("token")
         .agg(
-            F.min("node").alias("lo"), F.max("node").alias("hi"), F.min("rank").alias("first"), F.count("*").alias("rows"),
-            F.min("size").alias("least"), F.max("size").alias("most"), F.max(_is_index(threshold)).alias("index"),
+            F.max(_is_index(threshold)).alias("index"), F.min("size").alias("least"), F.max("size").alias("most"),
+            F.count("*").alias("rows"), F.min("node").alias("lo"), F.max("node").alias("hi"),
         )
         .where("lo != hi and index").where((F.col("rows") > 2) | (F.col("least") * 100 >= F.col("most") * threshold))
-        .select("token", "first"),
+        .select("token"),
         "shared",
     )
     return stored(
-        postings.join(broadcast_if_small(shared, BROADCAST_ROWS), "token")
-        .select("token", "node", "size", "place", (F.col("rank") == F.col("first")).alias("central"))
-        .distinct(),
+        postings.join(broadcast_if_small(shared, BROADCAST_ROWS), "token").select("token", "node", "size", "place").distinct(),
         "met",
     )
 
 
 def _central_pairs(met: DataFrame, threshold: int) -> DataFrame:
     """Each node with the central node that it meets at the most tokens."""
-    central = met.where("central").groupBy("token").agg(F.min(F.struct("node", "size", "place")).alias("c")).select("token", "c.*")
+    # The most central node has the token earliest, by its own length.
+    early = (F.col("place") * 65535 / F.col("size")).cast("long").alias("early")
+    central = met.groupBy("token").agg(F.min(F.struct(early, "node", "size", "place")).alias("c")).select("token", "c.*")
     return (
         met.alias("x").join(central.alias("y"), "token")
         .where("x.node != y.node").where(_can_match("x", "y", threshold))
