@@ -1,14 +1,17 @@
 """Licence notices in texts, found paragraph by paragraph.
 
-A logistic regression on hashed words and word pairs gives each licence family's
-likelihood. It learns from the notices below, with words left out and put in, and
-from a sample of the corpus's own paragraphs as the unknown class, which also
-sets how high a likelihood must be. A paragraph counts only if it then shares
-most of its word pairs, or most of the notice's, with a notice of that family.
+A logistic regression on hashed words and word pairs gives the likelihood that a
+paragraph is a licence notice. It learns from the notices below, with words left
+out and put in, and from a sample of the corpus's own paragraphs, which also sets
+how high a likelihood must be. The family is the one with the notice whose word
+pairs the paragraph shares most. Pairs count by how few families use them, so
+that a licence's name outweighs the phrases around it. A paragraph that is like
+no notice, but says that something is under some licence, is of family `unknown`.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -21,39 +24,111 @@ from podium.llm.features import text_blocks
 from podium.llm.linear import fit_logistic
 from podium.llm.shingles import mix, word_hashes
 
-# Usual short notices of each family.
-NOTICES = {
+UNKNOWN = "unknown"
+TERMS = {
+    "by": "Attribution",
+    "by-nc": "Attribution-NonCommercial",
+    "by-nc-nd": "Attribution-NonCommercial-NoDerivatives",
+    "by-nc-sa": "Attribution-NonCommercial-ShareAlike",
+    "by-nd": "Attribution-NoDerivatives",
+    "by-sa": "Attribution-ShareAlike",
+}
+# Names and SPDX identifiers of each family.
+NAMES = {
+    "agpl": ("GNU Affero General Public License", "GNU AGPL", "AGPL-3.0-or-later", "AGPL-3.0-only", "AGPLv3"),
+    "apache": ("Apache License, Version 2.0", "Apache License", "Apache 2.0 license", "Apache-2.0"),
+    "artistic": ("Artistic License 2.0", "Artistic-2.0"),
+    "boost": ("Boost Software License, Version 1.0", "BSL-1.0"),
+    "bsd": (
+        "BSD License", "3-Clause BSD License", "2-Clause BSD License", "BSD-style license", "New BSD License", "BSD-3-Clause",
+        "BSD-2-Clause", "0BSD",
+    ),
+    "cc0": ("CC0", "CC0 1.0 Universal", "CC0-1.0", "Creative Commons Zero"),
+    "epl": ("Eclipse Public License 2.0", "Eclipse Public License", "EPL-2.0"),
+    "eupl": ("European Union Public Licence", "EUPL-1.2"),
+    "gfdl": ("GNU Free Documentation License", "GFDL-1.3-or-later"),
+    "gpl": ("GNU General Public License", "GNU GPL", "GPL-3.0-or-later", "GPL-2.0-only", "GPLv2", "GPLv3"),
+    "isc": ("ISC License", "ISC"),
+    "lgpl": (
+        "GNU Lesser General Public License", "GNU Library General Public License", "GNU LGPL", "LGPL-2.1-or-later", "LGPL-3.0-only", "LGPLv3",
+    ),
+    "mit": ("MIT License", "MIT"),
+    "mpl": ("Mozilla Public License, Version 2.0", "Mozilla Public License", "MPL 2.0", "MPL-2.0"),
+    "unlicense": ("Unlicense", "The Unlicense"),
+    "wtfpl": ("Do What The Fuck You Want To Public License", "WTFPL"),
+    "zlib": ("zlib License", "zlib/libpng license", "Zlib"),
+    **{
+        f"cc-{code}": (
+            f"CC {code} 4.0", f"CC {code} license", f"Creative Commons {words} License",
+            f"Creative Commons {words} 4.0 International License", f"Creative Commons {words} 3.0 Unported License",
+        )
+        for code, words in TERMS.items()
+    },
+}
+# How a notice names its licence.
+FRAMES = (
+    "Licensed under the {}",
+    "Released under the {}",
+    "This work is licensed under a {}",
+    "This program is distributed under the terms of the {}, version 3",
+    "SPDX-License-Identifier: {}",
+)
+# Sentences of the licences' usual headers.
+HEADERS = {
+    "agpl": ("you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation",),
     "apache": (
-        "Licensed under the Apache License, Version 2.0",
         "you may not use this file except in compliance with the License",
-        "SPDX-License-Identifier: Apache-2.0",
+        "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an AS IS BASIS",
     ),
+    "boost": ("Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license",),
     "bsd": (
-        "Redistribution and use in source and binary forms, with or without modification, are permitted",
-        "Released under the 3-Clause BSD License",
-        "SPDX-License-Identifier: BSD-3-Clause",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
+        "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file",
+        "This software is provided by the copyright holders and contributors as is and any express or implied warranties are disclaimed",
     ),
-    "cc-by-nc": (
-        "Licensed under CC BY-NC 4.0",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
+    "cc0": ("To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work",),
+    "epl": ("This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",),
+    "gfdl": ("Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free Documentation License",),
+    "gpl": ("you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",),
+    "isc": ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",),
+    "lgpl": ("you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",),
+    "mit": (
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
+        "The software is provided as is, without warranty of any kind, express or implied",
     ),
-    "gpl": (
-        "This work is licensed under the GNU General Public License, version 3",
-        "you can redistribute it and/or modify it under the terms of the GNU General Public License",
-        "SPDX-License-Identifier: GPL-3.0-or-later",
+    "mpl": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+        "If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/",
     ),
-    "mit": (
-        "Released under the MIT License",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
-        "SPDX-License-Identifier: MIT",
+    "unlicense": ("This is free and unencumbered software released into the public domain",),
+    "zlib": (
+        "This software is provided 'as-is', without any express or implied warranty",
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely",
     ),
 }
+NOTICES = {
+    family: (*(frame.format(name) for name in names for frame in FRAMES), *HEADERS.get(family, ()))
+    for family, names in NAMES.items()
+}
+# A paragraph that says that something is under some licence.
+STATEMENT = re.compile(
+    r"\b(licen[sc]ed|released|distributed|published|available|covered|governed)\W+(\w+\W+){0,3}?(under|by)\b.{0,120}\blicen[sc]es?\b"
+    r"|\bunder\W+the\W+terms\W+of\b.{0,120}\blicen[sc]es?\b|\blicen[sc]e-identifier\b",
+    re.IGNORECASE,
+)
 SIZE = 1 << 12
-VARIANTS = 60
-# Paragraphs of the corpus that stand for the unknown class, about.
+# Changed forms of each notice that the model learns.
+VARIANTS = 2
+# Words in a line of a licence's header, about.
+LINE_WORDS = 12
+# Notices of made-up licences, for those that have no family here.
+MADE_UP = 100
+# Paragraphs of the corpus that stand for all that is no notice, about.
 SAMPLE_ROWS = 1000
 LEAST_LIKELIHOOD = 0.5
 LEAST_OVERLAP = 0.6
+# Weight that the shared pairs must have; a pair that only one family uses has 1.
+LEAST_SHARED = 0.5
 
 _WORDS = np.full(256, 32, np.uint8)
 _WORDS[128:] = np.arange(128, 256)
@@ -93,25 +168,51 @@ def _vectors(lines: list[str]) -> np.ndarray:
     return rows
 
 
-def _variants(notice: str, others: list[str], draw: np.random.Generator) -> Iterator[str]:
-    """The notice as people change it: words missing, other words around it."""
+def _variants(notice: str, others: np.ndarray, draw: np.random.Generator) -> Iterator[str]:
+    """The notice as people change it: broken into lines if it is long, words
+    missing, other words around it. Long ones have more forms."""
     words = notice.split()
-    for _ in range(VARIANTS // 3):
-        kept = [w for w in words if draw.random() > 0.1]
-        around = draw.choice(others, 8).tolist() if others else []
+    for _ in range(VARIANTS * max(len(words) // LINE_WORDS * 4, 1)):
+        start = int(draw.integers(0, max(len(words) - LINE_WORDS, 0) + 1))
+        part = words[start : start + LINE_WORDS] if draw.random() < 0.5 else words
+        kept = [w for w in part if draw.random() > 0.1]
+        around = draw.choice(others, 8).tolist() if len(others) else []
         cut = int(draw.integers(0, 5))
         yield " ".join(around[:cut] + kept + around[cut : cut + int(draw.integers(0, 4))])
 
 
+class Templates:
+    """The notices' word pairs, weighted by how few families use each."""
+
+    def __init__(self, notices: dict[str, tuple[str, ...]]) -> None:
+        self.families = [name for name, lines in notices.items() for _ in lines]
+        sets = [pairs for lines in notices.values() for pairs in _line_sets(list(lines))]
+        self.pairs = np.unique(np.concatenate(sets))
+        used = np.stack([np.isin(self.pairs, pairs) for pairs in sets], axis=1)
+        names = np.array(self.families)
+        self.weights = 1 / sum(used[:, names == name].any(1).astype(float) for name in notices)
+        self.shares = used * self.weights[:, None]
+
+    def family(self, own: np.ndarray) -> str | None:
+        """The family of the notice that a paragraph's distinct pairs are most
+        like, if they are like any."""
+        at = np.minimum(np.searchsorted(self.pairs, own), len(self.pairs) - 1)
+        at = at[self.pairs[at] == own]
+        shared = self.shares[at].sum(0)
+        whole = self.weights[at].sum() + len(own) - len(at)
+        overlap = np.where(shared >= LEAST_SHARED, shared / np.maximum(np.minimum(self.shares.sum(0), whole), 1e-9), 0)
+        best = int(np.lexsort((shared, overlap.round(6)))[-1])
+        return self.families[best] if overlap[best] >= LEAST_OVERLAP else None
+
+
 @dataclass
 class LicenceModel:
-    names: list[str]
+    templates: Templates
     weights: np.ndarray
     least: float
 
     def find(self, texts: pa.Array) -> Iterator[tuple[int, int, str, float, str]]:
         """(text, line from 0, family, likelihood, paragraph) of each notice."""
-        notices = {name: list(_line_sets(list(NOTICES[name]))) for name in self.names}
         before = 0
         for data, bounds in text_blocks(texts):
             lines = _paragraphs(data, bounds)
@@ -119,40 +220,44 @@ class LicenceModel:
             full = np.flatnonzero(cuts[1:] > cuts[:-1])
             if len(full):
                 sums = sum(np.add.reduceat(self.weights[(g % np.uint64(SIZE)).astype(np.int32)], cuts[full]) for g in (words, pairs))
-                scores = 1 / (1 + np.exp(-np.clip(sums / np.sqrt(2 * (cuts[full + 1] - cuts[full]))[:, None], -30, 30)))
-                for n in np.flatnonzero(scores.max(1) >= self.least):
-                    name, line = self.names[int(scores[n].argmax())], full[n]
-                    own = np.unique(pairs[cuts[line] + 1 : cuts[line + 1]])
-                    shared = [len(np.intersect1d(own, x)) / max(min(len(own), len(x)), 1) for x in notices[name]]
-                    if max(shared) >= LEAST_OVERLAP:
+                scores = 1 / (1 + np.exp(-np.clip(sums / np.sqrt(2 * (cuts[full + 1] - cuts[full])), -30, 30)))
+                for n in np.flatnonzero(scores >= self.least):
+                    line = full[n]
+                    paragraph = data[lines[line] : lines[line + 1]].tobytes().decode(errors="replace").rstrip("\n")
+                    family = self.templates.family(np.unique(pairs[cuts[line] + 1 : cuts[line + 1]]))
+                    if family or STATEMENT.search(paragraph):
                         text = int(np.searchsorted(bounds, lines[line], "right")) - 1
                         number = int(line - np.searchsorted(lines, bounds[text]))
-                        paragraph = data[lines[line] : lines[line + 1]].tobytes().decode(errors="replace").rstrip("\n")
-                        yield before + text, number, name, float(scores[n].max()), paragraph
+                        yield before + text, number, family or UNKNOWN, float(scores[n]), paragraph
             before += len(bounds) - 1
 
 
+def _fitted(others: list[str]) -> LicenceModel:
+    templates = Templates(NOTICES)
+    others = [
+        x for x, pairs in zip(others, _line_sets(others), strict=True)
+        if np.isin(pairs, templates.pairs).sum() * 2 <= len(pairs) and not STATEMENT.search(x)
+    ]
+    around = np.array(sorted({w for x in others for w in x.split()})[: 10 * SAMPLE_ROWS])
+    draw = np.random.default_rng(0)
+    notices = [notice for lines in NOTICES.values() for notice in lines]
+    for n in range(MADE_UP if len(around) else 0):
+        name = " ".join(draw.choice(around, int(draw.integers(1, 4))).tolist())
+        notices.append(FRAMES[n % len(FRAMES)].format(f"{name} {('License', 'Public License', 'Licence')[n % 3]}"))
+    known = [x for notice in notices for x in (notice, *_variants(notice, around, draw))]
+    vectors = _vectors([*others, *known])
+    weights = fit_logistic(vectors, np.arange(len(vectors)) >= len(others), 1e-5)
+    chances = 1 / (1 + np.exp(-(vectors[: len(others)] @ weights)))
+    least = max(LEAST_LIKELIHOOD, float(np.quantile(chances, 0.999)) if len(others) else 0.0)
+    return LicenceModel(templates, weights.astype(np.float32), least)
+
+
 def fit_licence_model(documents: DataFrame, text_column: str = "text", sample_rows: int = SAMPLE_ROWS) -> LicenceModel:
     """Fit on the notices and on about ``sample_rows`` of the corpus's lines."""
     share = sample_rows / max(documents.count(), 1) * 1_000_000
     drawn = documents.select(F.col(text_column).alias("text")).where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share)
     line = F.element_at(F.split("text", "\n"), (F.pmod(F.xxhash64("text", F.lit(1)), F.size(F.split("text", "\n"))) + 1).cast("int"))
-    unknown = sorted(row.line for row in drawn.select(F.substring(line, 1, 2000).alias("line")).dropna().collect())
-    known = np.unique(np.concatenate([pairs for notices in NOTICES.values() for pairs in _line_sets(list(notices))]))
-    unknown = [x for x, pairs in zip(unknown, _line_sets(unknown), strict=True) if np.isin(pairs, known).sum() * 2 <= len(pairs)]
-    others = sorted({w for x in unknown for w in x.split()})[: 10 * SAMPLE_ROWS]
-    draw = np.random.default_rng(0)
-    rows, labels = list(unknown), [""] * len(unknown)
-    for name, notices in NOTICES.items():
-        for notice in notices:
-            variants = [notice, *_variants(notice, others, draw)]
-            rows += variants
-            labels += [name] * len(variants)
-    vectors, names = _vectors(rows), list(NOTICES)
-    weights = np.stack([fit_logistic(vectors, np.array([x == name for x in labels], float), 1e-5) for name in names], axis=1)
-    chances = 1 / (1 + np.exp(-(vectors[: len(unknown)] @ weights)))
-    least = max(LEAST_LIKELIHOOD, float(np.quantile(chances.max(1), 0.999)) if len(unknown) else 0.0)
-    return LicenceModel(names, weights.astype(np.float32), least)
+    return _fitted(sorted(row.line for row in drawn.select(F.substring(line, 1, 2000).alias("line")).dropna().collect()))
 
 
 def _notices(model: LicenceModel) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -170,8 +275,8 @@ def _notices(model: LicenceModel) -> Callable[[Iterator[pa.RecordBatch]], Iterat
 
 
 def licence_notices(documents: DataFrame, model: LicenceModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row per notice: the document's id, line (from 0), family, likelihood
-    and the whole paragraph. Texts without a notice, null and empty ones give no
+    """One row per notice: the document's id, line (from 0), family (`unknown`
+    for a licence that isn't listed), likelihood and the whole paragraph. Texts without a notice, null and empty ones give no
     row; repeated rows are scanned one by one, and other columns are ignored."""
     docs = documents.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).cast("string").alias("text"))
     return docs.mapInArrow(

@@ -163,3 +163,30 @@ def test_licence_notices(spark):
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = licences.licence_notices(documents, licences.fit_licence_model(documents)).collect()
     assert [(r.doc_id, r.line, r.family, r.paragraph) for r in found] == [(300, 1, "apache", notice)]
+
+
+def test_licence_families_are_told_apart(spark):
+    # Notices in their usual words; the licences of the unknown ones are made up.
+    notices = {
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "cc-by-sa",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.": "cc-by-nc",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": "cc-by",
+        "Licensed under CC BY-SA 4.0.": "cc-by-sa",
+        "Licensed under CC BY-NC 4.0.": "cc-by-nc",
+        "Licensed under CC BY-ND 4.0.": "cc-by-nd",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "mpl",
+        "it under the terms of the GNU Lesser General Public License as published by": "lgpl",
+        "it under the terms of the GNU Affero General Public License as published by": "agpl",
+        "it under the terms of the GNU General Public License as published by": "gpl",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose": "isc",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy": "mit",
+        "This is free and unencumbered software released into the public domain.": "unlicense",
+        "SPDX-License-Identifier: CC0-1.0": "cc0",
+        "SPDX-License-Identifier: BSD-2-Clause": "bsd",
+        "This work is licensed under the Quiet Garden Public License, version 3.": "unknown",
+        "Released under the Breadmaker License.": "unknown",
+    }
+    texts = [mixed("en", n) for n in range(300)] + list(notices) + ["The film was released under another title.", "a licence to drive"]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = licences.licence_notices(documents, licences.fit_licence_model(documents)).collect()
+    assert {r.paragraph: r.family for r in found} == notices
