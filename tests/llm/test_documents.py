@@ -157,6 +157,26 @@ def test_quality_tells_faulty_texts(spark):
     assert kept == [True] * len(good) + [False] * (len(poor) + 2)
 
 
+def test_quality_tells_junk_without_odd_signs(spark):
+    # Junk made up for the test: number tables, keyword lists, random letters, one line again and again.
+    draw = np.random.default_rng(3)
+    names = list(SENTENCES)
+    good = ["\n".join(mixed(names[n % 4], 9 * n + k).capitalize() + "." for k in range(4)) for n in range(400)]
+    keys = "cheap shoes,red boots,best price,leather bag,winter coat,garden chair,phone case,blue jeans".split(",")
+    poor = []
+    for n in range(12):
+        poor += [
+            "\n".join(" ".join(f"{x:.2f}" for x in draw.random(6) * 100) for _ in range(20)),
+            ", ".join(draw.choice(keys, 50)),
+            " ".join("".join(chr(97 + c) for c in draw.integers(0, 26, draw.integers(3, 9))) for _ in range(80)),
+            (mixed("en", n) + ".\n") * 12,
+        ]
+    texts = spark.createDataFrame([(t,) for t in [*good, *poor]], "text string")
+    score = quality.quality_of(quality.fit_quality_model(texts))
+    kept = [row[0] >= quality.KEEP for row in texts.select(score("text")).collect()]
+    assert kept == [True] * len(good) + [False] * len(poor)
+
+
 def test_licence_notices(spark):
     notice = "Licensed under the Apache License, Version 2.0 (the License)."
     texts = [mixed("en", n) for n in range(300)] + [f"{mixed('en', 1)}\n{notice}\nend", None, "", "my licence to drive"]
