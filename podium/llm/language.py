@@ -25,6 +25,13 @@ SIZE = 1 << 12
 LONGEST = 3
 # Rows of each language that the model is fitted on, about.
 ROWS_PER_LANGUAGE = 600
+# Lengths that are told apart, as powers of two of different n-grams.
+LENGTHS = SIZE.bit_length()
+# Held-out texts of a length that a bound for it needs, the share of them that
+# may lie beyond it, and how far beyond them a text may still lie.
+LEAST_HELD_OUT = 20
+STRAYS = 0.002
+MARGIN = 0.05
 # Families by ISO 639-1 code; a language that isn't named is its own family.
 FAMILIES = {
     "germanic": ("af", "da", "de", "en", "is", "nl", "no", "sv"),
@@ -63,10 +70,47 @@ class OneAgainstOne:
         return self.names[best], float(wins[best]) / max(len(self.names) - 1, 1) if self.weights else 1.0
 
 
+@dataclass
+class Profiles:
+    """Mean vectors of the languages, and how near to one of them a text of some
+    length must be. The number of different n-grams stands for the length."""
+
+    means: np.ndarray
+    least: np.ndarray
+
+    @classmethod
+    def fit(cls, vectors: np.ndarray, labels: Sequence[str]) -> Profiles:
+        """Every fifth row is held out, to see how near clean texts are."""
+        labels, held_out = np.array(labels), np.arange(len(vectors)) % 5 == 0
+        rows = [(labels == name) & ~held_out for name in sorted(set(labels.tolist()))]
+        profiles = cls(np.array([vectors[x].mean(0) for x in rows if x.any()]).reshape(-1, SIZE), np.zeros(LENGTHS))
+        near, lengths = profiles.nearness(vectors[held_out])
+        for length in range(LENGTHS):
+            found = near[lengths == length]
+            if len(found) >= LEAST_HELD_OUT:
+                profiles.least[length] = np.quantile(found, STRAYS) - MARGIN
+        # Longer texts are nearer, so they must be as near as shorter ones at least.
+        profiles.least = np.maximum.accumulate(profiles.least)
+        return profiles
+
+    def nearness(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each row's likeness (0 to 1) to the nearest language, and its length."""
+        lengths = np.log2(np.maximum((vectors > 0).sum(1), 1)).astype(int)
+        if not len(self.means):
+            return np.ones(len(vectors)), lengths
+        return (vectors @ (self.means / np.linalg.norm(self.means, axis=1, keepdims=True)).T).max(1), lengths
+
+    def cover(self, vectors: np.ndarray) -> np.ndarray:
+        """Whether each row is as near to a language as its length asks for."""
+        near, lengths = self.nearness(vectors)
+        return near >= self.least[lengths]
+
+
 @dataclass
 class LanguageModel:
     families: OneAgainstOne
     languages: dict[str, OneAgainstOne]
+    profiles: Profiles
 
     def predict(self, texts: pa.Array) -> Iterator[tuple[str, float]]:
         """Language and score (0 to 1) of each text."""
@@ -112,6 +156,7 @@ def fit_language_model(
     return LanguageModel(
         OneAgainstOne.fit(vectors, families.tolist()),
         {f: OneAgainstOne.fit(vectors[families == f], [x for x in labels if _family(x) == f]) for f in set(families.tolist())},
+        Profiles.fit(vectors, labels),
     )
 
 
@@ -125,3 +170,16 @@ def language_of(model: LanguageModel) -> Callable[[Column | str], Column]:
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["language", "score"])
 
     return predicted
+
+
+def in_known_language(model: LanguageModel) -> Callable[[Column | str], Column]:
+    """A function that tells, of a text column, whether each text has letters and
+    is about as near to a learned language as labelled texts of its length are."""
+
+    @F.arrow_udf("boolean")
+    def known(texts: pa.Array) -> pa.Array:
+        lettered = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_pylist()
+        vectors = ngram_vectors(texts, _LETTERS, LONGEST, SIZE)
+        return pa.array([x and bool(model.profiles.cover(v[None])[0]) for x, v in zip(lettered, vectors, strict=True)], pa.bool_())
+
+    return known
