@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.llm import jaccard, language, licences, neighbours, packing, quality, segmentation, token_files, url_filter
+from podium.llm.exact_dedup import DigestIndex
+from podium.llm.storage import new_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 PIECE_FILE = "piece_bpe_32k.model"
@@ -36,6 +38,14 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jaccard.near_duplicates(spark.read.parquet(f"{tables_dir}/documents.parquet"))
 
 
+def distinct_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the one that stays for its text, from a new index."""
+    folder = new_folder(spark, "text-digests")
+    index = DigestIndex(spark, f"text_digests_{folder[-32:]}", folder)
+    found = index.add(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    return found.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every piece of every document lies in sequences of 2048 tokens."""
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
