@@ -58,11 +58,19 @@ def value_text(value: str | Column = "value") -> Column:
 
 def decode_value(value: str | Column, schema: StructType) -> Column:
     """Struct of the schema's fields parsed from a JSON message value; NULL
-    unless the value is exactly one JSON object. The value is read as a list's
-    only element, as a lone object would hide text that follows it."""
-    listed = F.concat(F.lit("["), value_text(value), F.lit("]"))
-    found = F.from_json(listed, ArrayType(schema), {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
-    return F.when(F.size(found) == 1, found[0])
+    unless the value is exactly one JSON object.
+
+    The value is read as a list's only element, as a lone object would hide
+    text that follows it. Only a value with a bracket of its own could close
+    that list early, so such a value must also be readable as an object's field.
+    """
+    text = value_text(value)
+    options = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(schema), options)
+    field = StructType([StructField("v", schema, True)])
+    held = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), field, options)
+    whole = ~F.contains(text, F.lit("]")) | held["v"].isNotNull()
+    return F.when((F.size(listed) == 1) & whole, listed[0])
 
 
 def decode_messages(

@@ -37,6 +37,12 @@ def weighted_sum(value: str | Column, weight: str | Column | None = None) -> Col
     )
 
 
+def merged_sum(total: str) -> Column:
+    """Sum of several sums of :func:`weighted_sum`, in the same form."""
+    parts = ("whole", "fraction", "large")
+    return F.struct(*[F.sum(F.col(f"{total}.{p}")).alias(p) for p in parts])
+
+
 def sum_as_double(total: str) -> Column:
     """`total` of :func:`weighted_sum` as one double; NULL when nothing was summed."""
     exact = F.col(f"{total}.whole").cast("double") + F.col(f"{total}.fraction").cast("double") / 10**FRACTION_PLACES
@@ -59,8 +65,10 @@ def half_up_mean(total: str, count: str, places: int = 2) -> Column:
     rest = f"(({whole} % {n}) * {unit} + coalesce(`{total}`.fraction, 0))"
     steps = f"(({rest} * {2 * scale} + {n} * {unit}) div ({n} * {2 * unit}))"
     exact = f"cast(cast({whole} div {n} as decimal(20,0)) * {scale} + {steps} as double) / {scale}"
-    rounded = f"round((`{total}`.large + cast({whole} as double)) / `{count}`, {places})"
+    rounded = f"round((coalesce(`{total}`.large, 0) + cast({whole} as double)) / `{count}`, {places})"
+    # Integer division gives a 64-bit quotient.
+    beyond = f"abs({whole}) >= {n} * cast(9000000000000000000 as decimal(19,0))"
     return F.expr(
-        f"case when `{count}` > 0 and `{total}`.large is not null then {rounded} "
+        f"case when `{count}` > 0 and (`{total}`.large is not null or {beyond}) then {rounded} "
         f"when `{count}` > 0 and `{total}`.whole is not null then {exact} end"
     )

@@ -21,7 +21,7 @@ from podium.operators.pairs import MULTIPLICITY, weighted_pairs
 from podium.operators.prepare import normalized_results, valid_bio
 from podium.models.features import category
 from podium.rules import BATCH
-from podium.workspace import cut_lineage
+from podium.workspace import cut_lineage, new_run_dir
 
 MEDALS = ("Gold", "Silver", "Bronze")
 FEATURES = ("height", "weight", "sex", "sport")
@@ -57,8 +57,14 @@ def propensity_pipeline(reg_param: float = 0.01) -> Pipeline:
 
 
 def fit_propensity(results: DataFrame, bio: DataFrame, reg_param: float = 0.01) -> PipelineModel:
-    """Fit on training rows stored once, as every fitting step reads them."""
-    return propensity_pipeline(reg_param).fit(cut_lineage(training_pairs(results, bio)))
+    """Fit on training rows stored once, as every fitting step reads them.
+
+    The model is saved and read back: a freshly fitted one keeps its training
+    summary, whose session can't be sent to the tasks that score rows.
+    """
+    path = new_run_dir(results.sparkSession, "propensity-model")
+    propensity_pipeline(reg_param).fit(cut_lineage(training_pairs(results, bio))).save(path)
+    return PipelineModel.load(path)
 
 
 def score_results(model: PipelineModel, results: DataFrame, bio: DataFrame) -> DataFrame:

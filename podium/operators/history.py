@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.rules import GROUP_KEYS
+from podium.sinks.versions import VersionedTables
 from podium.workspace import cut_lineage
 
 TIME = "calculation_timestamp"
@@ -59,16 +60,11 @@ def upsert_latest(
     return best.select(*keys, *[F.col("_b")[c].alias(c) for c in cols if c not in keys]).select(*cols)
 
 
-def upsert_table(spark, path: str, new_rows: DataFrame, keys: Sequence[str] = GROUP_KEYS) -> DataFrame:
-    """Merge `new_rows` into the Parquet table at `path` in place.
-
-    The merged rows are checkpointed to the session's shared folder first, so
-    the rewrite no longer reads the files it replaces; running the same merge
-    twice leaves the same rows.
-    """
-    merged = upsert_latest(spark.read.parquet(path), new_rows, keys).checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+def upsert_table(store: VersionedTables, table: str, new_rows: DataFrame, keys: Sequence[str] = GROUP_KEYS) -> DataFrame:
+    """Merge `new_rows` into a stored table, as a new version that replaces it
+    once it is whole; running the same merge twice leaves the same rows."""
+    store.replace(**{table: upsert_latest(store.read(table), new_rows, keys)})
+    return store.read(table)
 
 
 # State meaning "no row of the previous bucket was kept".

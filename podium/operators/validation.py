@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from podium.functions.codec import RESULT_MESSAGE_SCHEMA, decode_value, value_text
+from podium.functions.codec import RESULT_MESSAGE_SCHEMA, decode_value
 from podium.functions.measures import decimal_text_value, in_range
 from podium.functions.medals import normalize_medal
 from podium.functions.text import clean_text
@@ -62,14 +62,13 @@ def bio_quarantine(bio: DataFrame) -> DataFrame:
 def message_rejection_reason(value: str = "value") -> Column:
     """First failed check of a topic message, NULL when the job keeps it.
 
-    A value is one JSON object when its key list can be read; athlete_id
-    must then be a JSON integer and sport present.
+    The value must be exactly one JSON object, athlete_id a JSON integer and
+    sport present.
     """
     data = decode_value(value, RESULT_MESSAGE_SCHEMA)
-    is_object = F.json_object_keys(value_text(value)).isNotNull()
     return (
         F.when(F.col(value).isNull(), "null_value")
-        .when(~F.coalesce(is_object, F.lit(False)), "not_json_object")
+        .when(data.isNull(), "not_json_object")
         .when(data["athlete_id"].isNull(), "bad_athlete_id")
         .when(data["sport"].isNull(), "missing_sport")
     )

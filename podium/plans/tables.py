@@ -32,7 +32,6 @@ from podium.plans.sql_rules import (
     medal_rule,
 )
 from podium.rules import BATCH, HEIGHT_RANGE, STREAM, WEIGHT_RANGE
-from podium.sources.jdbc import read_split
 from podium.sinks.lake import overwrite_table, written
 from podium.sources.tables import (
     ATHLETE_BIO,
@@ -310,26 +309,11 @@ SELECT calculation_timestamp FROM enriched_stats ORDER BY calculation_timestamp
 """
 
 
-def bio_table_scan(
-    spark: SparkSession,
-    tables_dir: str,
-    readers: int = 4,
-    lower: int | None = None,
-    upper: int | None = None,
-) -> DataFrame:
-    """The whole bio table read by parallel readers over athlete_id ranges.
-
-    The bounds default to the table's id range; they change only how the
-    read is split, never which rows come back.
-    """
-    bio = read_table(spark, tables_dir, ATHLETE_BIO)
-    if lower is None or upper is None:
-        bounds = bio.agg(F.min("athlete_id"), F.max("athlete_id")).collect()[0]
-        lower = bounds[0] if lower is None else lower
-        upper = (bounds[1] + 1) if upper is None and bounds[1] is not None else upper
-    if lower is None or upper is None:
-        return bio
-    return read_split(bio, "athlete_id", int(lower), int(upper), readers)
+def bio_table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every row of the bio table. Spark splits the files among its tasks; a
+    relational source is split by athlete_id ranges instead
+    (:func:`podium.sources.jdbc.read_jdbc_table`)."""
+    return read_table(spark, tables_dir, ATHLETE_BIO)
 
 
 def results_capped_scan(spark: SparkSession, tables_dir: str, n: int = 10_000) -> DataFrame:

@@ -23,6 +23,7 @@ from podium.plans.sql_rules import (
 )
 from podium.plans.topic import publish_table, results_topic
 from podium.rules import GROUP_KEYS, STREAM
+from podium.sinks.versions import VersionedTables
 from podium.sources.tables import ATHLETE_BIO, ENRICHED_STATS, EVENT_RESULTS, read_table
 from podium.sources.topic import Topic, read_topic, stream_topic
 from podium.streaming.enrich import (
@@ -172,16 +173,15 @@ def stream_windowed_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stats_upsert_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the enrichment's new group averages into the output table, in
-    place: one row per group, new rows replacing the group's existing row.
+    """Merge the enrichment's new group averages into the output table: one row
+    per group, new rows replacing the group's existing row.
 
-    The run's output table starts as the current history; the merge rewrites
-    it through a checkpoint.
+    The run's output table starts as the current history.
     """
     new_rows = stream_enrich_stats(spark, tables_dir)
-    path = os.path.join(new_run_dir(spark, "merged"), "output_table")
-    read_table(spark, tables_dir, ENRICHED_STATS).write.parquet(path)
-    return upsert_table(spark, path, new_rows)
+    store = VersionedTables(spark, new_run_dir(spark, "merged"))
+    store.replace(output_table=read_table(spark, tables_dir, ENRICHED_STATS))
+    return upsert_table(store, "output_table", new_rows)
 
 
 # ---------------------------------------------------------------------------

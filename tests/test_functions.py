@@ -13,8 +13,9 @@ from podium.functions.measures import decimal_text_value, digits_text_value, in_
 from podium.functions.medals import normalize_medal
 from podium.functions.means import half_up_mean, weighted_sum
 from podium.functions.text import clean_text, clean_text_udf
+from podium.operators.validation import message_quarantine
 from podium.rules import BATCH, STREAM
-from podium.sources.landing import field_count, malformed_lines
+from podium.sources.landing import field_count, inferred_schema, malformed_lines, type_name
 
 NBSP = " "
 
@@ -237,3 +238,44 @@ def test_landing_lines_numbered_across_splits(spark, tmp_path):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
         spark.conf.unset("spark.sql.files.openCostInBytes")
     assert sorted(got) == sorted(expected)
+
+
+@pytest.mark.parametrize(
+    ("value", "is_object"),
+    [
+        ('{"athlete_id":1,"sport":"J"}', True),
+        (' {"athlete_id":1,"sport":"J","x":[1]}\n', True),
+        ('{"athlete_id":1,"sport":"J","x":"a]"}', True),
+        ('{"athlete_id":1,"sport":"J"}] junk', False),
+        ('{"athlete_id":1,"sport":"J"}] {}', False),
+        ('{"athlete_id":1,"sport":"J"} junk', False),
+        ('{"athlete_id":1,"sport":"J"}{"athlete_id":2}', False),
+        ('{"athlete_id":1,"sport":"J"},{"athlete_id":2}', False),
+        ('{"athlete_id":1,"sport":"J"}],[{}', False),
+        ("{'athlete_id':1,'sport':'J'}", False),
+    ],
+)
+def test_exactly_one_json_object(spark, value, is_object):
+    """Texts made up for the test; decoding and quarantine must agree."""
+    row = spark.createDataFrame([(0, 1, bytearray(value, "utf-8"))], "partition int, offset long, value binary")
+    assert decode_messages(row, RESULT_MESSAGE_SCHEMA, required=("athlete_id",)).count() == is_object
+    assert [r.reason for r in message_quarantine(row).collect()] == ([] if is_object else ["not_json_object"])
+
+
+def test_means_beyond_64_bits(spark):
+    rows = spark.createDataFrame([(1, 9.5e18), (2, 3e18), (2, 4e18), (3, 1e25), (3, 1.0)], "g int, v double")
+    means = rows.groupBy("g").agg(weighted_sum("v").alias("t"), F.count("*").alias("n"))
+    assert {r.g: r.m for r in means.select("g", half_up_mean("t", "n").alias("m")).collect()} == {1: 9.5e18, 2: 3.5e18, 3: 5e24}
+
+
+def test_inferred_column_types(spark):
+    columns = {
+        "int": ["1", None, "-7", ""], "bigint": ["1", "2147483648"], "double": ["1", "2.5", "1e3"],
+        "boolean": ["True", "false"], "date": ["1914-08-14", "2000-02-29"],
+        "string date": ["1914-08-14", "2001-02-29"], "string month": ["1914-08"], "string time": ["1914-08-14 10:00:00"],
+        "string suffix": ["12d"], "string word": ["1", "NA"], "string nan": ["1", "nan"], "string none": [None, ""],
+    }
+    width = max(map(len, columns.values()))
+    rows = zip(*([*v, *[None] * (width - len(v))] for v in columns.values()), strict=True)
+    texts = spark.createDataFrame(list(rows), ", ".join(f"`{c}` string" for c in columns))
+    assert {f.name: type_name(f.dataType) for f in inferred_schema(texts)} == {c: c.split()[0] for c in columns}

@@ -4,6 +4,7 @@ and identity links against a brute-force pass over all record pairs."""
 import itertools
 
 from conftest import duck
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from podium.models.clusters import cluster_centres, fit_body_types, sport_shares
@@ -116,3 +117,13 @@ def test_identity_links_match_brute_force(spark, odd_dir):
             linked.update([a, b])
     got = {(r.athlete_id, r.name, r.born, r.country_noc) for r in linked_records(spark.read.parquet(f"{odd_dir}/athlete_bio.parquet")).collect()}
     assert got == linked and len(got) > 0
+
+
+def test_scores_in_a_session_that_observed_a_query(spark):
+    """The fitted model must not carry the session to the tasks that score."""
+    results, bio = synthetic(spark)
+    seen = Observation("rows")
+    results.observe(seen, F.count(F.lit(1)).alias("n")).count()
+    assert seen.get["n"] == results.count()
+    scores = [r.p_medal for r in score_results(fit_propensity(results, bio), results, bio).collect()]
+    assert len(scores) > 600 and all(0 <= p <= 1 for p in scores)

@@ -5,7 +5,7 @@ from conftest import assert_same_rows, duck, spark_rows
 from pyspark.sql import functions as F
 
 from podium.plans.tables import bio_table_scan, results_capped_scan
-from podium.sources.jdbc import id_range_predicates, id_ranges, read_split
+from podium.sources.jdbc import id_range_predicates, id_ranges
 
 
 @pytest.mark.parametrize("lower,upper,n", [(0, 100, 4), (10, 13, 8), (5, 5, 3), (0, 1000, 7)])
@@ -22,20 +22,11 @@ def test_predicates_name_null_ids_once():
     assert sum("IS NULL" in p for p in preds) == 1
 
 
-def test_split_read_keeps_odd_rows(spark):
-    # Rows made up for the test: NULL, repeated and out-of-bounds ids.
-    rows = [(None, "a"), (1, "b"), (1, "b"), (50, "c"), (99, "d"), (100, "e"), (-7, "f"), (10**9, "g")]
-    df = spark.createDataFrame(rows, "athlete_id long, v string")
-    assert_same_rows(spark_rows(read_split(df, "athlete_id", 0, 100, 4)), rows)
-    assert_same_rows(spark_rows(read_split(df, "athlete_id", 40, 60, 16)), rows)
-
-
 @pytest.mark.parametrize("scale", ["sf001", "odd_dir"])
 def test_bio_table_scan_is_whole_table(spark, request, scale):
     tables_dir = request.getfixturevalue(scale)
     expected = duck(tables_dir).execute("SELECT * FROM athlete_bio").fetchall()
-    assert_same_rows(spark_rows(bio_table_scan(spark, tables_dir, readers=5)), expected)
-    assert_same_rows(spark_rows(bio_table_scan(spark, tables_dir, readers=3, lower=100, upper=200)), expected)
+    assert_same_rows(spark_rows(bio_table_scan(spark, tables_dir)), expected)
 
 
 def test_capped_scan_rows_come_from_table(spark, sf001):

@@ -224,17 +224,19 @@ def test_sink_replay_dedup_brute_force(spark, request, scale):
 def test_upsert_twice_is_stable(spark, sf001, scratch):
     from podium.operators.history import upsert_table
 
-    path = os.path.join(scratch, "table")
-    read_table(spark, sf001, "enriched_stats").write.parquet(path)
     from pyspark.sql import functions as F
 
+    from podium.sinks.versions import VersionedTables
+
+    store = VersionedTables(spark, os.path.join(scratch, "table"))
+    store.replace(stats=read_table(spark, sf001, "enriched_stats"))
     history = read_table(spark, sf001, "enriched_stats")
     new_rows = history.filter(F.col("medal") == "Gold").withColumn("avg_height", F.lit(1.0))
-    first = spark_rows(upsert_table(spark, path, new_rows))
-    second = spark_rows(upsert_table(spark, path, new_rows))
+    first = spark_rows(upsert_table(store, "stats", new_rows))
+    second = spark_rows(upsert_table(store, "stats", new_rows))
     assert_same_rows(first, second)
     keys = ["sport", "medal", "sex", "country_noc"]
-    assert spark.read.parquet(path).groupBy(*keys).count().filter("count > 1").count() == 0
+    assert store.read("stats").groupBy(*keys).count().filter("count > 1").count() == 0
 
 
 def test_running_stats_do_not_depend_on_batches(spark, sf001, scratch):
