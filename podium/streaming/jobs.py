@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from podium.functions.codec import STATS_MESSAGE_SCHEMA, decode_messages
 from podium.operators.history import upsert_table
+from podium.operators.reconcile import reconciled
+from podium.operators.stats import average_stats
 from podium.plans.sql_rules import (
     STREAM_BIO,
     STREAM_MESSAGES,
@@ -22,7 +24,7 @@ from podium.plans.sql_rules import (
     medal_rule,
 )
 from podium.plans.topic import publish_table, results_topic
-from podium.rules import GROUP_KEYS, STREAM
+from podium.rules import STREAM
 from podium.sinks.versions import VersionedTables
 from podium.sources.tables import ATHLETE_BIO, ENRICHED_STATS, EVENT_RESULTS, read_table
 from podium.sources.topic import Topic, read_topic, stream_topic
@@ -32,21 +34,17 @@ from podium.streaming.enrich import (
     read_stats_table,
     run_enrichment,
 )
-from podium.streaming.replays import BatchReplayFilter, run_filtered_to_table
-from podium.streaming.stateful import (
-    ENRICHED_COLUMNS,
-    current_rows,
-    enriched_stream,
-    finish_means,
-    run_to_files,
-    run_updates,
-    running_sums,
-    windowed_sums,
-)
+from podium.streaming.enriched_rows import EnrichedRows
+from podium.streaming.replays import BatchReplayFilter, KeptMessages, run_batches
+from podium.streaming.sums import DailySums, RunningSums
 from podium.workspace import new_run_dir
 
 OUTPUT_TOPIC = "athlete_stats_enriched"
 
+# Equal messages count as replays within this time, and messages may be this late.
+REPLAY_SECONDS = 600.0
+LATENESS_SECONDS = 48 * 3600.0
+
 
 class EnrichmentRun:
     """Folders of one enrichment deployment: checkpoint, output table, topic
@@ -117,7 +115,7 @@ def stream_dedup_enrich_stats(spark: SparkSession, tables_dir: str) -> DataFrame
     between batches in the run's folder.
     """
     run = EnrichmentRun(spark, "dedup")
-    replay_filter = BatchReplayFilter(os.path.join(run.root, "replay_state"), 600.0)
+    replay_filter = BatchReplayFilter(os.path.join(run.root, "replay_state"), REPLAY_SECONDS, LATENESS_SECONDS)
     run_enrichment(
         spark,
         results_topic(tables_dir),
@@ -132,44 +130,48 @@ def stream_dedup_enrich_stats(spark: SparkSession, tables_dir: str) -> DataFrame
 def stream_message_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The topic's messages without replayed copies of a payload."""
     root = new_run_dir(spark, "message-dedup")
-    path = os.path.join(root, "kept")
-    replay_filter = BatchReplayFilter(os.path.join(root, "replay_state"), 600.0)
-    columns = ("partition", "offset", "timestamp")
-    stream = stream_topic(spark, results_topic(tables_dir))
-    run_filtered_to_table(stream, replay_filter, path, os.path.join(root, "checkpoint"), columns)
-    return spark.read.parquet(path).select(*columns)
+    kept = KeptMessages(os.path.join(root, "kept"), REPLAY_SECONDS, LATENESS_SECONDS)
+    run_batches(stream_topic(spark, results_topic(tables_dir)), kept, os.path.join(root, "checkpoint"))
+    return kept.read(spark)
 
 
 def stream_static_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded messages joined to valid bio rows, emitted as enriched rows."""
     root = new_run_dir(spark, "enriched")
-    path = os.path.join(root, "rows")
-    messages = stream_topic(spark, results_topic(tables_dir))
-    rows = enriched_stream(messages, read_table(spark, tables_dir, ATHLETE_BIO))
-    run_to_files(rows.select(*ENRICHED_COLUMNS), path, os.path.join(root, "checkpoint"))
-    return spark.read.parquet(path)
+    rows = EnrichedRows(os.path.join(root, "rows"), bio_loader(spark, tables_dir))
+    run_batches(stream_topic(spark, results_topic(tables_dir)), rows, os.path.join(root, "checkpoint"))
+    return rows.read(spark)
 
 
 def stream_running_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Group averages over all messages so far, kept as streaming state."""
+    """Group averages over all messages so far, kept as sums between batches."""
     root = new_run_dir(spark, "running")
-    path = os.path.join(root, "updates")
-    messages = stream_topic(spark, results_topic(tables_dir))
-    pairs = enriched_stream(messages, read_table(spark, tables_dir, ATHLETE_BIO))
-    run_updates(running_sums(pairs, GROUP_KEYS), path, os.path.join(root, "checkpoint"))
-    return finish_means(current_rows(spark, path, GROUP_KEYS), GROUP_KEYS, STREAM.places)
+    sums = RunningSums(root, bio_loader(spark, tables_dir))
+    run_batches(stream_topic(spark, results_topic(tables_dir)), sums, os.path.join(root, "checkpoint"))
+    return sums.read(spark)
 
 
 def stream_windowed_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC day of publish time and sport: pair count and rounded averages,
     accepting messages up to 48 hours late."""
     root = new_run_dir(spark, "windowed")
-    path = os.path.join(root, "updates")
-    messages = stream_topic(spark, results_topic(tables_dir))
-    pairs = enriched_stream(messages, read_table(spark, tables_dir, ATHLETE_BIO))
-    run_updates(windowed_sums(pairs), path, os.path.join(root, "checkpoint"))
-    keys = ("window_start", "sport")
-    return finish_means(current_rows(spark, path, keys), keys, STREAM.places)
+    sums = DailySums(root, bio_loader(spark, tables_dir))
+    run_batches(stream_topic(spark, results_topic(tables_dir)), sums, os.path.join(root, "checkpoint"))
+    return sums.read(spark)
+
+
+def stream_batch_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The streaming job's averages beside the batch job's, group by group.
+
+    The results table is published to a topic and streamed from there."""
+    root = new_run_dir(spark, "reconciliation")
+    results = read_table(spark, tables_dir, EVENT_RESULTS)
+    source = Topic(name="athlete_event_results", path=os.path.join(root, "input_topic"))
+    publish_table(results, source)
+    sums = RunningSums(root, bio_loader(spark, tables_dir))
+    run_batches(stream_topic(spark, source), sums, os.path.join(root, "checkpoint"))
+    batch = average_stats(results, read_table(spark, tables_dir, ATHLETE_BIO), count_name="n_results")
+    return reconciled(sums.read(spark), batch)
 
 
 def stats_upsert_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 batches, replays after a failure between the two sinks."""
 
 import datetime as dt
+import hashlib
 import json
 import os
 
@@ -9,6 +10,7 @@ import pytest
 from conftest import assert_same_rows, check_against_sql, duck, spark_rows
 
 from podium.functions.codec import STATS_MESSAGE_SCHEMA, decode_messages
+from podium.plans.gold import GOLD_AVG_STATS_SQL
 from podium.plans.topic import results_topic
 from podium.sources.tables import read_table
 from podium.sources.topic import Topic, read_topic
@@ -242,22 +244,41 @@ def test_upsert_twice_is_stable(spark, sf001, scratch):
 def test_running_stats_do_not_depend_on_batches(spark, sf001, scratch):
     """The running figures after many small batches and a restart equal the
     figures of one batch over the same messages."""
-    from podium.streaming.stateful import current_rows, enriched_stream, finish_means, run_updates, running_sums
     from podium.sources.topic import stream_topic
+    from podium.streaming.replays import run_batches
+    from podium.streaming.sums import RunningSums
 
-    inbox = os.path.join(scratch, "inbox")
+    inbox, folder = os.path.join(scratch, "inbox"), os.path.join(scratch, "sums")
     read_table(spark, sf001, "result_messages").repartitionByRange(6, "offset").write.parquet(inbox)
-    keys = ("sport", "medal", "sex", "country_noc")
-    updates = os.path.join(scratch, "updates")
-    ckpt = os.path.join(scratch, "ckpt")
-    bio = read_table(spark, sf001, "athlete_bio")
     for limit in (2, 1):  # the second start resumes from the checkpoint and finds nothing new
+        sums = RunningSums(folder, bio_reader(spark, sf001))
         messages = stream_topic(spark, Topic("in", path=inbox), max_files_per_batch=limit)
-        run_updates(running_sums(enriched_stream(messages, bio), keys), updates, ckpt)
-    batches = spark.read.parquet(updates).select("batch_id").distinct().count()
-    assert batches >= 3
-    got = finish_means(current_rows(spark, updates, keys), keys)
-    check_against_sql(got, sf001, J.STREAM_RUNNING_STATS_SQL)
+        run_batches(messages, sums, os.path.join(scratch, "ckpt"))
+    assert spark.read.parquet(sums.updates).select("batch_id").distinct().count() >= 3
+    check_against_sql(sums.read(spark), sf001, J.STREAM_RUNNING_STATS_SQL)
+
+
+def test_sums_of_nothing_and_of_late_days(spark, scratch):
+    """Messages made up for the test: a day comes too late, another in time."""
+    from podium.sources.topic import MESSAGE_SCHEMA
+    from podium.streaming.sums import DailySums, RunningSums
+
+    bio = spark.createDataFrame([(1, "F", "ABC", "170", "60")], "athlete_id long, sex string, country_noc string, height string, weight string")
+
+    def batch(*times):
+        value = bytearray(b'{"athlete_id":1,"sport":"Judo"}')
+        return spark.createDataFrame([(None, value, "t", 0, n, t, 0) for n, t in enumerate(times)], MESSAGE_SCHEMA)
+
+    empty = RunningSums(os.path.join(scratch, "none"), lambda: bio.where("false"))
+    empty(batch(dt.datetime(2026, 3, 9)), 0)
+    assert empty.read(spark).count() == 0
+
+    daily = DailySums(os.path.join(scratch, "daily"), lambda: bio)
+    daily(batch(dt.datetime(2026, 3, 9), dt.datetime(2026, 3, 1), dt.datetime(2026, 3, 7, 1)), 0)
+    daily(batch(dt.datetime(2026, 3, 7, 2), dt.datetime(2026, 3, 6, 23, 59), dt.datetime(2026, 3, 10)), 1)
+    found = {(r.window_start.day, r.n_results) for r in daily.read(spark).collect()}
+    assert found == {(1, 1), (7, 2), (9, 1), (10, 1)}
+    assert sorted(r.window_start.day for r in daily.state.latest(spark).collect()) == [9, 10]
 
 
 AUDIT_FACTS_SQL = """
@@ -328,68 +349,6 @@ def test_batch_latency_report_per_delivery(spark, sf001, scratch):
     assert lasts[0] < cut.replace(tzinfo=None) <= firsts[1]
 
 
-def test_replay_state_carries_across_batches(spark, scratch):
-    """Three deliveries read one per micro-batch; copies of a payload arrive
-    in later batches than the kept one. Messages are made up for the test."""
-    from podium.sources.topic import MESSAGE_SCHEMA, stream_topic
-    from podium.streaming.stateful import drop_replayed_messages, run_to_files
-
-    base = dt.datetime(2026, 3, 1, 12, 0, 0)
-    a, b, c = b'{"athlete_id":1}', b'{"athlete_id":2}', b'{"athlete_id":3}'
-    deliveries = [
-        [(a, 0, 0), (b, 1, 30), (None, 2, 40), (a, 3, 60)],
-        [(a, 4, 300), (b, 5, 629), (c, 6, 630), (None, 7, 631)],
-        [(a, 8, 601), (a, 9, 660), (b, 10, 631), (c, 11, 1231), (c, 12, 1300)],
-    ]
-    inbox = os.path.join(scratch, "inbox")
-    every = []
-    for i, rows in enumerate(deliveries):
-        records = [
-            (None, v, "t", 0, off, base + dt.timedelta(seconds=sec), 0) for v, off, sec in rows
-        ]
-        every += records
-        spark.createDataFrame(records, MESSAGE_SCHEMA).coalesce(1).write.parquet(os.path.join(inbox, f"d{i}"))
-    out = os.path.join(scratch, "kept")
-    kept = drop_replayed_messages(stream_topic(spark, Topic("in", path=inbox), max_files_per_batch=1), 600.0)
-    run_to_files(kept.select("partition", "offset", "timestamp"), out, os.path.join(scratch, "ckpt"))
-    commits = os.listdir(os.path.join(scratch, "ckpt", "commits"))
-    assert len([f for f in commits if f.isdigit()]) >= 3
-
-    last, expected = {}, []
-    for _, v, _, p, o, ts, _ in sorted(every, key=lambda r: (r[5], r[3], r[4])):
-        if v is None or v not in last or (ts - last[v]).total_seconds() > 600:
-            expected.append((p, o, ts))
-            if v is not None:
-                last[v] = ts
-    assert_same_rows(spark_rows(spark.read.parquet(out), ["partition", "offset", "timestamp"]), expected)
-
-
-@pytest.mark.parametrize("lateness,late_copy_kept", [(0.0, True), (3600.0, False)])
-def test_replay_state_late_messages(spark, scratch, lateness, late_copy_kept):
-    """Late messages are never discarded; state lasts the window plus the
-    lateness allowance. Messages are made up for the test."""
-    from podium.sources.topic import MESSAGE_SCHEMA, stream_topic
-    from podium.streaming.stateful import drop_replayed_messages, run_to_files
-
-    base = dt.datetime(2026, 3, 1, 12, 0, 0)
-    a, b, c = b"a", b"b", b"c"
-    deliveries = [
-        [(a, 0, 0)],
-        [(c, 1, 2000), (b, 2, 10)],  # b arrives long after newer messages
-        [(a, 3, 100)],  # a copy of a, 100 s after it, arriving late
-    ]
-    inbox = os.path.join(scratch, "inbox")
-    for i, rows in enumerate(deliveries):
-        records = [(None, v, "t", 0, off, base + dt.timedelta(seconds=sec), 0) for v, off, sec in rows]
-        spark.createDataFrame(records, MESSAGE_SCHEMA).coalesce(1).write.parquet(os.path.join(inbox, f"d{i}"))
-    out = os.path.join(scratch, "kept")
-    stream = stream_topic(spark, Topic("in", path=inbox), max_files_per_batch=1)
-    kept = drop_replayed_messages(stream, 600.0, lateness_seconds=lateness, buckets=1)
-    run_to_files(kept.select("offset"), out, os.path.join(scratch, "ckpt"))
-    offsets = sorted(r[0] for r in spark.read.parquet(out).collect())
-    assert offsets == ([0, 1, 2, 3] if late_copy_kept else [0, 1, 2])
-
-
 def _expected_kept(records, window_s=600):
     last, kept = {}, []
     for _, v, _, p, o, ts, _ in sorted(records, key=lambda r: (r[5], r[3], r[4])):
@@ -413,12 +372,16 @@ def _deliver(spark, inbox, deliveries, base):
 
 def _run_batch_filter(spark, scratch, lateness=0.0, hot_rows=100_000):
     from podium.sources.topic import stream_topic
-    from podium.streaming.replays import BatchReplayFilter, run_filtered_to_table
+    from podium.streaming.replays import BatchReplayFilter, run_batches
 
     out = os.path.join(scratch, "kept")
-    replay_filter = BatchReplayFilter(os.path.join(scratch, "state"), 600.0, lateness, hot_rows=hot_rows)
+    replay_filter = BatchReplayFilter(os.path.join(scratch, "state"), 600.0, lateness, hot_times=hot_rows)
     stream = stream_topic(spark, Topic("in", path=os.path.join(scratch, "inbox")), max_files_per_batch=1)
-    run_filtered_to_table(stream, replay_filter, out, os.path.join(scratch, "ckpt"), ("partition", "offset", "timestamp"))
+
+    def append(batch, batch_id):
+        replay_filter(batch, batch_id).select("partition", "offset", "timestamp").write.mode("append").parquet(out)
+
+    run_batches(stream, append, os.path.join(scratch, "ckpt"))
     return spark.read.parquet(out)
 
 
@@ -468,7 +431,7 @@ def test_batch_replay_filter_replayed_batch(spark, scratch):
     """Running a batch again after a crash gives the same rows and state.
     Messages are made up for the test."""
     from podium.sources.topic import MESSAGE_SCHEMA
-    from podium.streaming.replays import STATE_SCHEMA, BatchReplayFilter
+    from podium.streaming.replays import BatchReplayFilter
 
     base = dt.datetime(2026, 3, 1, 12, 0, 0)
 
@@ -484,5 +447,51 @@ def test_batch_replay_filter_replayed_batch(spark, scratch):
     once = sorted(r.offset for r in f(second, 1).collect())
     again = sorted(r.offset for r in f(second, 1).collect())
     assert once == again == [3, 4]
-    state = spark.read.schema(STATE_SCHEMA).parquet(os.path.join(scratch, "state", "slot=1"))
-    assert sorted((bytes(r.value), r.batch) for r in state.collect()) == [(b"a", 1), (b"b", 1)]
+    digests = sorted(hashlib.sha256(v).digest() for v in (b"a", b"b"))
+    assert sorted(bytes(r.payload) for r in f.kept.latest(spark).collect()) == digests
+
+
+@pytest.mark.parametrize("hot_times", [20, 100_000])
+def test_kept_messages_do_not_depend_on_batches(spark, scratch, hot_times):
+    """Messages made up for the test arrive up to 48 hours late, so that later
+    batches correct earlier ones; the same rows come from one batch."""
+    import random
+
+    from podium.sources.topic import MESSAGE_SCHEMA
+    from podium.streaming.replays import KeptMessages
+
+    rng, base, every = random.Random(5), dt.datetime(2026, 3, 1), []
+    for n in range(600):
+        seconds = n * 900 + rng.randrange(600)
+        late = rng.randrange(47 * 3600) if n % 5 == 0 else 0
+        for copy in range(1 + n % 4):  # copies come a few minutes apart, some beyond the window
+            value = rng.choice([None, b"hot", b"hot", str(n).encode()])
+            when = base + dt.timedelta(seconds=seconds + copy * rng.choice([0, 200, 601]))
+            every.append((seconds + late, (None, value, "t", n % 3, len(every), when, 0)))
+    arrived = [message for _, message in sorted(every, key=lambda m: m[0])]
+    for name, size in (("one", len(arrived)), ("many", len(arrived) // 6 + 1)):
+        kept = KeptMessages(os.path.join(scratch, name), hot_times=hot_times)
+        for batch_id, start in enumerate(range(0, len(arrived), size)):
+            batch = spark.createDataFrame(arrived[start : start + size], MESSAGE_SCHEMA)
+            kept(batch, batch_id)
+            if batch_id == 2:
+                kept(batch, batch_id)  # run again, as after a crash
+        found = spark_rows(kept.read(spark), ["partition", "offset", "timestamp"])
+        assert_same_rows(found, _expected_kept(arrived))
+    assert kept.open.latest(spark).count() < len(arrived) / 2
+
+
+def test_reconciliation(spark, odd_dir):
+    """Each side's rows are exactly its own job's, and every status is right."""
+    columns = ["sport", "medal", "sex", "country_noc"]
+    rows = J.stream_batch_reconciliation(spark, odd_dir).collect()
+    for side, sql in (("stream", J.STREAM_END_TO_END_FROM_TABLE_SQL), ("batch", GOLD_AVG_STATS_SQL)):
+        figures = [f"{side}_avg_height", f"{side}_avg_weight"]
+        found = [tuple(r[c] for c in columns + figures) for r in rows if r[f"{side}_results"]]
+        expected = duck(odd_dir).execute(f"SELECT {', '.join(columns)}, avg_height, avg_weight FROM ({sql})").fetchall()
+        assert_same_rows(found, expected)
+    for r in rows:
+        same = (r.stream_avg_height, r.stream_avg_weight) == (r.batch_avg_height, r.batch_avg_weight)
+        both = "equal" if same else "different"
+        assert r.status == ("stream_only" if not r.batch_results else "batch_only" if not r.stream_results else both)
+    assert {r.status for r in rows} == {"stream_only", "batch_only", "equal", "different"}
