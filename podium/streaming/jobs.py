@@ -35,6 +35,7 @@ from podium.streaming.enrich import (
     run_enrichment,
 )
 from podium.streaming.enriched_rows import EnrichedRows
+from podium.streaming.intake import TopicLake
 from podium.streaming.replays import BatchReplayFilter, KeptMessages, run_batches
 from podium.streaming.sums import DailySums, RunningSums
 from podium.workspace import new_run_dir
@@ -174,6 +175,13 @@ def stream_batch_reconciliation(spark: SparkSession, tables_dir: str) -> DataFra
     return reconciled(sums.read(spark), batch)
 
 
+def topic_to_silver_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver results fed from the topic instead of landing files."""
+    lake = TopicLake(spark, new_run_dir(spark, "topic-lake"))
+    lake.take_in(results_topic(tables_dir))
+    return lake.silver()
+
+
 def stats_upsert_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the enrichment's new group averages into the output table: one row
     per group, new rows replacing the group's existing row.
