@@ -18,8 +18,9 @@ from podium.functions.medals import normalize_medal
 from podium.rules import BATCH, Rules
 
 
-def measures_as_numbers(bio: DataFrame, rules: Rules) -> DataFrame:
-    """athlete_id, sex, country_noc and numeric height/weight (NULL when invalid)."""
+def measures_as_numbers(bio: DataFrame, rules: Rules, *others: str) -> DataFrame:
+    """athlete_id, sex, country_noc and numeric height/weight (NULL when invalid),
+    and the `others` as they are."""
     parse = digits_text_value if rules.measure_rule == "digits" else decimal_text_value
     return bio.select(
         F.col("athlete_id").try_cast("long").alias("athlete_id"),
@@ -27,6 +28,7 @@ def measures_as_numbers(bio: DataFrame, rules: Rules) -> DataFrame:
         "country_noc",
         parse("height").alias("height"),
         parse("weight").alias("weight"),
+        *others,
     )
 
 

@@ -14,20 +14,30 @@ from podium.workspace import new_run_dir
 INTEGER = r"^[+-]?[0-9]+$"
 
 
+def split_extract(lines: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Accepted rows (file, line_no and the columns) and rejected lines of an extract.
+
+    A line is rejected if it has too few or too many fields or its athlete_id
+    is no 64-bit integer.
+    """
+    rows = named_rows(lines, columns)
+    number = F.when(F.col("athlete_id").rlike(INTEGER), F.col("athlete_id").try_cast("long"))
+    accepted = F.coalesce(F.col("complete") & number.isNotNull(), F.lit(False))
+    return (
+        rows.where(accepted).withColumn("athlete_id", number).select("file", "line_no", *columns),
+        rows.where(~accepted).select("file", "line_no", "line"),
+    )
+
+
 def merge_bio(store: VersionedTables, lines: DataFrame) -> DataFrame:
     """Merge the extract in ``lines`` (file, line_no, line) into the stored
     bio table; return every row of the merged table with its ``change``.
 
-    Lines with too few or too many fields, or whose athlete_id is no 64-bit
-    integer, go to the table ``rejected`` of the new version instead.
+    Rejected lines go to the table ``rejected`` of the new version.
     """
     stored = store.read(ATHLETE_BIO).drop("change")
-    rows = named_rows(lines, stored.columns)
-    number = F.when(F.col("athlete_id").rlike(INTEGER), F.col("athlete_id").try_cast("long"))
-    accepted = F.col("complete") & number.isNotNull()
-    merged = merge_extract(stored, rows.where(accepted).withColumn("athlete_id", number), "athlete_id")
-    rejected = rows.where(~F.coalesce(accepted, F.lit(False))).select("file", "line_no", "line")
-    store.replace(**{ATHLETE_BIO: merged, "rejected": rejected})
+    accepted, rejected = split_extract(lines, stored.columns)
+    store.replace(**{ATHLETE_BIO: merge_extract(stored, accepted, "athlete_id"), "rejected": rejected})
     return store.read(ATHLETE_BIO)
 
 

@@ -13,8 +13,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.plans.sql_rules import BATCH_BIO, BATCH_RESULTS, group_means_sql
-from podium.operators.stats import gold_avg_stats_frame, run_time
+from podium.functions.means import merged_sum
+from podium.operators.stats import enriched_pairs, gold_avg_stats_frame, run_time
+from podium.operators.sums import MEASURES, pair_sums, rounded_means
+from podium.plans.sql_rules import BATCH_BIO, BATCH_RESULTS, group_means_sql, half_up_mean
+from podium.rules import BATCH, GROUP_KEYS
 from podium.sinks.lake import overwrite_table, written
 from podium.sources.tables import ATHLETE_BIO, EVENT_RESULTS, read_table
 from podium.workspace import new_run_dir
@@ -51,5 +54,40 @@ def gold_readback(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def all_levels(results: DataFrame, bio: DataFrame) -> DataFrame:
+    """Gold averages for every subset of the group keys.
+
+    ``level`` names the subset's columns; the others are NULL. Pairs are first
+    summed per athlete and group, so the sixteen levels are built from those
+    sums and not from the pairs.
+    """
+    sums = pair_sums(enriched_pairs(results, bio), ["athlete_id", *GROUP_KEYS])
+    named = [F.when(F.grouping(k) == 0, F.lit(k)) for k in GROUP_KEYS]
+    totals = [merged_sum(m).alias(m) for m in MEASURES]
+    levels = sums.cube(*GROUP_KEYS).agg(
+        F.concat_ws(",", *named).alias("level"), F.sum("n_results").alias("n_results"),
+        F.count_distinct("athlete_id").alias("n_athletes"), *totals,
+    )
+    means = rounded_means(levels, "level", *GROUP_KEYS, "n_results", "n_athletes", places=BATCH.places)
+    return means.select("level", *GROUP_KEYS, "n_results", "n_athletes", "avg_height", "avg_weight")
+
+
+def gold_all_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold averages at all subtotal levels, written as one table and read back."""
+    path = os.path.join(new_run_dir(spark, "gold"), "gold", f"{GOLD_TABLE}_levels")
+    results, bio = (read_table(spark, tables_dir, t) for t in (EVENT_RESULTS, ATHLETE_BIO))
+    overwrite_table(all_levels(results, bio), path)
+    return written(spark, path)
+
+
+GOLD_ALL_LEVELS_SQL = f"""
+SELECT concat_ws(',', {', '.join(f"CASE WHEN grouping({k}) = 0 THEN '{k}' END" for k in GROUP_KEYS)}) AS level,
+       {', '.join(GROUP_KEYS)}, count(*) AS n_results, count(DISTINCT athlete_id) AS n_athletes,
+       {half_up_mean('height')} AS avg_height, {half_up_mean('weight')} AS avg_weight
+FROM (SELECT r.athlete_id, r.sport, r.medal, b.sex, b.country_noc, b.height, b.weight
+      FROM ({BATCH_RESULTS}) r JOIN ({BATCH_BIO}) b ON r.athlete_id = b.athlete_id)
+GROUP BY CUBE ({', '.join(GROUP_KEYS)})
+"""
+
 # Expected gold rows without the run time stamp (SQL, DuckDB dialect).
 GOLD_AVG_STATS_SQL = group_means_sql(BATCH_RESULTS, BATCH_BIO, measures_first="weight")

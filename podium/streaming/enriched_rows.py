@@ -7,7 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.operators.prepare import valid_bio
+from podium.operators.prepare import measures_as_numbers, valid_bio, valid_measure_condition
+from podium.operators.versions import as_of
 from podium.rules import STREAM, Rules
 from podium.sinks.lake import overwrite_table
 from podium.streaming.enrich import BATCH_ID, decoded_results
@@ -26,14 +27,36 @@ class EnrichedRows:
     who holds many of the messages. The bio table is read anew each time.
     """
 
+    columns = ENRICHED
+
     def __init__(self, path: str, bio_loader: Callable[[], DataFrame], rules: Rules = STREAM):
         self.path, self.bio_loader, self.rules = path, bio_loader, rules
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+    def enriched(self, batch: DataFrame) -> DataFrame:
         decoded = decoded_results(batch, self.rules, keep=("partition", "offset"))
-        rows = decoded.join(valid_bio(self.bio_loader(), self.rules), "athlete_id")
-        overwrite_table(rows.withColumn(BATCH_ID, F.lit(batch_id).cast("long")), self.path, (BATCH_ID,))
+        return decoded.join(valid_bio(self.bio_loader(), self.rules), "athlete_id")
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        rows = self.enriched(batch).withColumn(BATCH_ID, F.lit(batch_id).cast("long"))
+        overwrite_table(rows, self.path, (BATCH_ID,))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        rows = spark.read.schema(f"{ENRICHED}, {BATCH_ID} long").parquet(self.path)
+        rows = spark.read.schema(f"{self.columns}, {BATCH_ID} long").parquet(self.path)
         return rows.drop(BATCH_ID)
+
+
+class RowsAsOfMessage(EnrichedRows):
+    """Enriched rows with the bio record in force when the message was published.
+
+    The loader gives all versions of the records, with valid_from and valid_to.
+    Where no row of the version in force has valid measurements the message
+    drops; another version doesn't step in.
+    """
+
+    columns = f"{ENRICHED}, valid_from timestamp"
+
+    def enriched(self, batch: DataFrame) -> DataFrame:
+        decoded = decoded_results(batch, self.rules, keep=("partition", "offset", "timestamp"))
+        versions = measures_as_numbers(self.bio_loader(), self.rules, "valid_from", "valid_to")
+        rows = as_of(decoded, versions.where(valid_measure_condition(self.rules)), "athlete_id", "timestamp")
+        return rows.drop("timestamp", "valid_to")

@@ -16,6 +16,7 @@ from podium.functions.codec import STATS_MESSAGE_SCHEMA, decode_messages
 from podium.operators.history import upsert_table
 from podium.operators.reconcile import reconciled
 from podium.operators.stats import average_stats
+from podium.operators.versions import with_end
 from podium.plans.sql_rules import (
     STREAM_BIO,
     STREAM_MESSAGES,
@@ -25,6 +26,7 @@ from podium.plans.sql_rules import (
 )
 from podium.plans.topic import publish_table, results_topic
 from podium.rules import STREAM
+from podium.sinks.lake import overwrite_table
 from podium.sinks.versions import VersionedTables
 from podium.sources.tables import ATHLETE_BIO, ENRICHED_STATS, EVENT_RESULTS, read_table
 from podium.sources.topic import Topic, read_topic, stream_topic
@@ -34,7 +36,8 @@ from podium.streaming.enrich import (
     read_stats_table,
     run_enrichment,
 )
-from podium.streaming.enriched_rows import EnrichedRows
+from podium.streaming.bursts import Bursts
+from podium.streaming.enriched_rows import EnrichedRows, RowsAsOfMessage
 from podium.streaming.intake import TopicLake
 from podium.streaming.replays import BatchReplayFilter, KeptMessages, run_batches
 from podium.streaming.sums import DailySums, RunningSums
@@ -175,6 +178,26 @@ def stream_batch_reconciliation(spark: SparkSession, tables_dir: str) -> DataFra
     return reconciled(sums.read(spark), batch)
 
 
+def topic_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of messages less than two minutes apart, per topic partition."""
+    root = new_run_dir(spark, "bursts")
+    bursts = Bursts(root, lateness_seconds=LATENESS_SECONDS)
+    run_batches(stream_topic(spark, results_topic(tables_dir)), bursts, os.path.join(root, "checkpoint"))
+    return bursts.read(spark)
+
+
+def enrich_as_of(spark: SparkSession, source: Topic, history: DataFrame) -> DataFrame:
+    """Messages of ``source`` with the bio record in force when they were published.
+
+    history: bio rows with valid_from. They are stored with the end of their
+    version first, so every micro-batch joins the same versions."""
+    root = new_run_dir(spark, "as-of")
+    stored = overwrite_table(with_end(history, "athlete_id"), os.path.join(root, "versions"))
+    rows = RowsAsOfMessage(os.path.join(root, "rows"), lambda: spark.read.parquet(stored))
+    run_batches(stream_topic(spark, source), rows, os.path.join(root, "checkpoint"))
+    return rows.read(spark)
+
+
 def topic_to_silver_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver results fed from the topic instead of landing files."""
     lake = TopicLake(spark, new_run_dir(spark, "topic-lake"))
@@ -205,6 +228,16 @@ SELECT m."partition", m."offset", m.athlete_id, m.sport, m.medal, b.sex, b.count
 FROM ({STREAM_MESSAGES}) m JOIN ({STREAM_BIO}) b ON m.athlete_id = b.athlete_id
 """
 
+TOPIC_BURSTS_SQL = """
+SELECT topic, "partition", min("timestamp") AS first_ts, max("timestamp") AS last_ts,
+       count(*) AS n_messages, CAST(sum(coalesce(octet_length(value), 0)) AS BIGINT) AS n_bytes
+FROM (SELECT *, sum(starts) OVER (PARTITION BY topic, "partition" ORDER BY "timestamp") AS burst
+      FROM (SELECT *, CASE WHEN "timestamp" - lag("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "timestamp")
+                           < INTERVAL 2 MINUTE THEN 0 ELSE 1 END AS starts
+            FROM result_messages))
+GROUP BY topic, "partition", burst
+"""
+
 STREAM_RUNNING_STATS_SQL = f"""
 SELECT sport, medal, sex, country_noc, count(*) AS n_results,
        {half_up_mean('height')} AS avg_height, {half_up_mean('weight')} AS avg_weight
