@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
@@ -16,6 +17,8 @@ from podium.sources.tables import EVENT_RESULTS, RESULT_MESSAGES, read_table
 from podium.sources.topic import Topic, read_topic
 from podium.workspace import new_run_dir
 
+LOG = logging.getLogger(__name__)
+
 # Offsets per block when scanning a partition's offsets in order; bounds the
 # rows one window task sorts.
 OFFSET_BLOCK = 1 << 20
@@ -116,7 +119,7 @@ def publish_results_topic(spark: SparkSession, tables_dir: str, limit: int | Non
     """Publish the results table to a fresh input topic and return its values."""
     topic = Topic(name="athlete_event_results", path=os.path.join(new_run_dir(spark, "topic"), "input"))
     results = read_table(spark, tables_dir, EVENT_RESULTS)
-    publish_table(results, topic, limit)
+    LOG.info("published %d records to %s", publish_table(results, topic, limit), topic.name)
     return read_topic(spark, topic).select(F.col("value").cast("string").alias("value"))
 
 
