@@ -12,13 +12,14 @@ def _state(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first())
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, lasting: bool = False) -> DataFrame:
     """(node, root) for every node of ``links`` (a, b), except the roots
     themselves; root is the smallest node that links reach.
 
     Edges are turned towards the smallest neighbour, first from the larger and
     then from the smaller side, until nothing changes. No step adds edges, so a
-    component with one very large hub costs no more than its links.
+    component with one very large hub costs no more than its links. The result
+    outlives a block of temporary tables if it is to be ``lasting``.
     """
     edges = stored(
         links.where("a != b")
@@ -47,4 +48,4 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = stored(small, "links")
         before, state = state, _state(edges)
         if state == before:
-            return edges
+            return stored(edges, "components", lasting) if lasting else edges

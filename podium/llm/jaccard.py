@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from podium.llm.components import connected_components
 from podium.llm.shingles import WIDTH, mix, shingle_sets
-from podium.llm.storage import stored
+from podium.llm.storage import stored, temporary_tables
 from podium.operators.joins import broadcast_if_small
 
 THRESHOLD = 75
@@ -162,6 +162,11 @@ def near_duplicates(
     columns are ignored; an empty table gives an empty result. Ids are longs.
     Sets are told apart by 64-bit values.
     """
+    with temporary_tables(documents.sparkSession):
+        return stored(_grouped(documents, id_column, text_column, threshold, width), "near-duplicates", lasting=True)
+
+
+def _grouped(documents: DataFrame, id_column: str, text_column: str, threshold: int, width: int) -> DataFrame:
     docs = documents.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).cast("string").alias("text"))
     survey = stored(
         docs.mapInArrow(_survey(width), "doc long, node long, size int, token long, found long"), "survey"
@@ -190,26 +195,28 @@ def near_duplicates(
             "sets",
         )
         shared = F.size(F.array_intersect("tokens_a", "tokens_b"))
-        return stored(
+        return (
             _with_sets(pairs, sets)
             .where(100 * shared >= threshold * (F.col("size_a") + F.col("size_b") - shared))
-            .select("a", "b"),
-            "found",
+            .select("a", "b")
         )
 
-    found_links = links(_central_pairs(met, threshold))
-    components = connected_components(found_links)
-    found_links = components.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(
-        links(_remaining_pairs(met, components, threshold))
-    )
-    components = connected_components(found_links)
+    with temporary_tables(documents.sparkSession):
+        components = connected_components(links(_central_pairs(met, threshold)), lasting=True)
+    with temporary_tables(documents.sparkSession):
+        joined = components.select(F.col("node").alias("a"), F.col("root").alias("b"))
+        components = connected_components(
+            joined.unionByName(links(_remaining_pairs(met, components, threshold))), lasting=True
+        )
 
     nodes = survey.where("node is not null")
     groups = (
         nodes.where("size > 0").groupBy("node").agg(F.min("doc").alias("doc"))
         .join(components, "node", "left").withColumn("root", F.coalesce("root", "node"))
     )
-    smallest = groups.groupBy("root").agg(F.min("doc").alias("component_id"))
+    # Stored apart, so that Spark can split the join where a component is large.
+    groups = stored(groups, "groups")
+    smallest = stored(groups.groupBy("root").agg(F.min("doc").alias("component_id")), "smallest")
     labels = groups.join(smallest, "root").select("node", "component_id")
     return nodes.join(labels, "node", "left").select(
         F.col("doc").alias(id_column),
