@@ -12,9 +12,9 @@ from __future__ import annotations
 import functools
 import heapq
 import re
-from itertools import product
 
 import numpy as np
+import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
@@ -31,86 +31,114 @@ class PieceEncoder:
 
     def __init__(self, model_path: str, best: int) -> None:
         model = SentencePieceProcessor(model_file=model_path)
-        self._best, self._known = best, {}
-        self._texts = [model.id_to_piece(n) for n in range(len(model))]
-        self._bytes = {int(self._texts[n][1:-1], 16): n for n in range(len(model)) if model.is_byte(n)}
+        self._best = best
+        texts = [model.id_to_piece(n) for n in range(len(model))]
+        self._bytes = {int(texts[n][1:-1], 16): n for n in range(len(model)) if model.is_byte(n)}
         usable = [
             n for n in range(len(model))
             if not (model.is_byte(n) or model.is_control(n) or model.is_unknown(n) or model.is_unused(n))
-            and SPACE not in self._texts[n].lstrip(SPACE)
+            and SPACE not in texts[n].lstrip(SPACE)
         ]
-        self._pieces = {self._texts[n]: (model.get_score(n), n) for n in usable}
-        self._longest = max(map(len, self._pieces))
+        self._pieces = {texts[n]: (model.get_score(n), n) for n in usable}
         self._byte_score = min(score for score, _ in self._pieces.values()) - 1
-        self._byte_of = {n: value for value, n in self._bytes.items()}
+        # The pieces, and None for what only begins one.
+        self._begun = dict.fromkeys(text[:k] for text in self._pieces for k in range(1, len(text)))
+        self._begun |= {text: (score, (n,)) for text, (score, n) in self._pieces.items()}
+        written = [text.replace(SPACE, " ").encode() for text in texts]
+        for value, n in self._bytes.items():
+            written[n] = bytes([value])
+        self._written = pa.array(written, pa.binary())
+        self._forget()
 
-    def _segmentations(self, word: str) -> list[tuple[float, tuple[int, ...]]]:
+    def _forget(self) -> None:
+        """Of each word seen: its place in the lists, its segmentations, and what
+        the second best loses."""
+        self._places: dict[str, int] = {}
+        self._solved: list[list[tuple[float, bytes]]] = []
+        self._losses: list[float] = []
+
+    def _segmentations(self, word: str) -> list[tuple[float, bytes]]:
         """The word's best segmentations: score and ids, best first."""
-        size, pieces = len(word), self._pieces
+        size, begun = len(word), self._begun.get
         best = [0.0] + [-np.inf] * size
         edges: list[list[tuple[int, float, tuple[int, ...]]]] = [[] for _ in range(size + 1)]
-        for end in range(1, size + 1):
-            for start in range(max(end - self._longest, 0), end):
-                found = pieces.get(word[start:end])
+        for start, letter in enumerate(word):
+            before = best[start]
+            if not begun(letter):
+                ids = tuple(self._bytes[b] for b in (SPACE if letter == "\0" else letter).encode(errors="replace"))
+                edges[start + 1].append((start, self._byte_score * len(ids), ids))
+                best[start + 1] = max(best[start + 1], before + self._byte_score * len(ids))
+            for end in range(start + 1, size + 1):
+                found = begun(word[start:end], False)
                 if found:
-                    edges[end].append((start, found[0], (found[1],)))
-            if word[end - 1] not in pieces:
-                ids = tuple(self._bytes[b] for b in (SPACE if word[end - 1] == "\0" else word[end - 1]).encode(errors="replace"))
-                edges[end].append((end - 1, self._byte_score * len(ids), ids))
-            best[end] = max(best[start] + score for start, score, _ in edges[end])
-        agenda, found = [(-best[size], 0.0, size, ())], []
-        while agenda and len(found) < self._best:
-            _, after, end, ids = heapq.heappop(agenda)
-            if not end:
-                found.append((after, ids))
+                    score, ids = found
+                    edges[end].append((start, score, ids))
+                    if before + score > best[end]:
+                        best[end] = before + score
+                elif found is False:
+                    break
+        most = self._best
+        # What a way from the end loses against the best one is known at each
+        # step. No place is passed more often than ways are asked for. The ids
+        # so far are linked pairs, so that a step costs the same in long words.
+        agenda, solved, passed, steps = [(0.0, size, 0, None)], [], [0] * (size + 1), 0
+        while agenda and len(solved) < most:
+            lost, end, _, ids = heapq.heappop(agenda)
+            if passed[end] == most:
                 continue
+            passed[end] += 1
+            top = best[end]
+            if not end:
+                joined: list[int] = []
+                while ids:
+                    own, ids = ids
+                    joined += own
+                solved.append((best[size] - lost, np.array(joined, "<u4").tobytes()))
             for start, score, own in edges[end]:
-                heapq.heappush(agenda, (-(after + score + best[start]), after + score, start, own + ids))
-        return found
+                steps += 1
+                heapq.heappush(agenda, (lost + (top - (best[start] + score)), start, steps, (own, ids)))
+        return solved
+
+    def _known(self, words: list[str]) -> list[int]:
+        """Places of the words in the lists, after solving the new ones."""
+        if len(self._places) > REMEMBERED:
+            self._forget()
+        places = self._places
+        for word in set(words).difference(places):
+            places[word] = len(self._solved)
+            solved = self._segmentations(word)
+            self._solved.append(solved)
+            self._losses.append(solved[0][0] - solved[1][0] if len(solved) > 1 else np.inf)
+        return [places[word] for word in words]
 
-    def encode(self, text: str | None) -> list[tuple[float, list[int]]]:
+    def encode(self, text: str | None) -> list[tuple[float, np.ndarray]]:
         """The text's best segmentations, best first; fewer if it has fewer. A
         null or empty text has one, without pieces."""
         if not text:
-            return [(0.0, [])]
-        words = WORD.findall(SPACE + text.replace("\0", "�").replace(SPACE, "\0").replace(" ", SPACE))
-        known = self._known
-        if len(known) > REMEMBERED:
-            known.clear()
-        distinct = set(words)
-        for word in distinct:
-            if word not in known:
-                known[word] = self._segmentations(word)
-        total = sum(known[word][0][0] for word in words)
-        several = [word for word in distinct if len(known[word]) > 1]
-        nearest = set(heapq.nsmallest(self._best - 1, several, key=lambda w: (known[w][0][0] - known[w][1][0], w)))
-        places = [n for n, word in enumerate(words) if word in nearest]
-        places = heapq.nsmallest(self._best - 1, places, key=lambda n: (known[words[n]][0][0] - known[words[n]][1][0], n))
-        options = []
-        for choice in product(*(range(len(known[words[n]])) for n in places)):
-            change = sum(known[words[n]][k][0] - known[words[n]][0][0] for n, k in zip(places, choice, strict=True))
-            options.append((-change, choice))
+            return [(0.0, np.zeros(0, "<u4"))]
+        words = self._known(WORD.findall(SPACE + text.replace("\0", "�").replace(SPACE, "\0").replace(" ", SPACE)))
+        solved, losses = self._solved, self._losses
+        # Only the places where another choice loses least can change.
+        several = heapq.nsmallest(self._best - 1, (w for w in set(words) if len(solved[w]) > 1), key=lambda w: (losses[w], w))
+        nearest = set(several)
+        changing = heapq.nsmallest(self._best - 1, (n for n, w in enumerate(words) if w in nearest), key=lambda n: (losses[words[n]], n))
+        options: list[tuple[float, tuple[tuple[int, int], ...]]] = [(0.0, ())]
+        for n in changing:
+            choices = [(solved[words[n]][0][0] - score, k) for k, (score, _) in enumerate(solved[words[n]])]
+            options = heapq.nsmallest(self._best, ((lost + loss, (*chosen, (n, k))) for lost, chosen in options for loss, k in choices))
+        total, parts = sum(solved[w][0][0] for w in words), [solved[w][0][1] for w in words]
         found = []
-        for loss, choice in heapq.nsmallest(self._best, options):
-            chosen = dict(zip(places, choice, strict=True))
-            ids: list[int] = []
-            for n, word in enumerate(words):
-                ids += known[word][chosen.get(n, 0)][1]
-            found.append((total - loss, ids))
+        for lost, chosen in options:
+            for n, k in chosen:
+                parts[n] = solved[words[n]][k][1]
+            found.append((total - lost, np.frombuffer(b"".join(parts), "<u4")))
         return found
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """The text that the ids stand for."""
-        parts, held = [], bytearray()
-        for n in ids:
-            if n in self._byte_of:
-                held.append(self._byte_of[n])
-                continue
-            if held:
-                parts.append(held.decode(errors="replace"))
-                held = bytearray()
-            parts.append(self._texts[n].replace(SPACE, " "))
-        return "".join([*parts, held.decode(errors="replace")])[1:]
+        written = self._written.take(pa.array(ids))
+        first, last = np.frombuffer(written.buffers()[1], np.int32)[[written.offset, written.offset + len(written)]] if len(ids) else (0, 0)
+        return bytes(written.buffers()[2][first:last]).decode(errors="replace")[1:] if last else ""
 
 
 @functools.cache

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +31,7 @@ def segmentations(
             for first in range(0, len(batch), ROWS_PER_BATCH):
                 part = batch.slice(first, ROWS_PER_BATCH)
                 rows = [
-                    (doc, rank, score, np.array(ids, "<u4").tobytes(), encoder.decode(ids))
+                    (doc, rank, score, ids.tobytes(), encoder.decode(ids))
                     for doc, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True)
                     for rank, (score, ids) in enumerate(encoder.encode(text), 1)
                 ]
