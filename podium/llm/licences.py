@@ -1,17 +1,18 @@
-"""Licence notices in texts, found paragraph by paragraph.
-
-A logistic regression on hashed words and word pairs gives the likelihood that a
-paragraph is a licence notice. It learns from the notices below, with words left
-out and put in, and from a sample of the corpus's own paragraphs, which also sets
-how high a likelihood must be. The family is the one with the notice whose word
-pairs the paragraph shares most. Pairs count by how few families use them, so
-that a licence's name outweighs the phrases around it. A paragraph that is like
-no notice, but says that something is under some licence, is of family `unknown`.
+"""Licence notices in texts, and the licence family of each.
+
+Every line first passes a logistic regression on hashed words and word pairs that
+tells notices from other text. Neighbouring lines that pass make up a paragraph,
+which ends at a blank line. A second regression, with a class for each family,
+one for other licences and one for other text, identifies the paragraph's
+licence. Notices of made-up licences that it wasn't fitted on set how sure it
+must be of a family; below that, the family is `unknown`. It is `unknown` too if
+the paragraph doesn't confirm the family by sharing enough word pairs with one of
+its notices. Pairs count by how few families use them, so that a licence's name
+outweighs the phrases around it.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podium.llm.features import text_blocks
-from podium.llm.linear import fit_logistic
+from podium.llm.linear import class_chances, fit_classes, fit_logistic
 from podium.llm.shingles import mix, word_hashes
 
 UNKNOWN = "unknown"
@@ -110,19 +111,33 @@ NOTICES = {
     family: (*(frame.format(name) for name in names for frame in FRAMES), *HEADERS.get(family, ()))
     for family, names in NAMES.items()
 }
-# A paragraph that says that something is under some licence.
-STATEMENT = re.compile(
-    r"\b(licen[sc]ed|released|distributed|published|available|covered|governed)\W+(\w+\W+){0,3}?(under|by)\b.{0,120}\blicen[sc]es?\b"
-    r"|\bunder\W+the\W+terms\W+of\b.{0,120}\blicen[sc]es?\b|\blicen[sc]e-identifier\b",
-    re.IGNORECASE,
+# Sentences made up to use the words of notices without being one.
+NEAR_MISSES = (
+    "The film was released under another title",
+    "She got her driving licence in {}",
+    "The terms of the {} were published under his own name",
+    "All copies of the {} were distributed by hand",
+    "You can use this {} for any purpose at home",
+    "The work is available in {} under the table",
+    "Permission to enter the {} is granted by the owner",
+    "a {} without a licence",
+    "The software of the {} was changed by general agreement",
+    "a public {} covered by snow",
+    "his licence to {}",
+    "my {} licence",
+    "our {} was sold under licence",
+    "he has a licence for the {}",
+    "all rights to the {} were reserved",
+    "the terms of use of the {} are published here",
 )
 SIZE = 1 << 12
 # Changed forms of each notice that the model learns.
 VARIANTS = 2
 # Words in a line of a licence's header, about.
 LINE_WORDS = 12
-# Notices of made-up licences, for those that have no family here.
-MADE_UP = 100
+# Notices of made-up licences, for those that have no family here; half of them
+# are held back to set how sure of a family the model must be.
+MADE_UP = 400
 # Paragraphs of the corpus that stand for all that is no notice, about.
 SAMPLE_ROWS = 1000
 LEAST_LIKELIHOOD = 0.5
@@ -135,7 +150,7 @@ _WORDS[128:] = np.arange(128, 256)
 _WORDS[[c for c in range(128) if chr(c).isalnum()]] = [c for c in range(128) if chr(c).isalnum()]
 
 
-def _paragraphs(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def _lines(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Where the lines of several texts begin, and the end."""
     return np.union1d(bounds, np.flatnonzero(data == 10) + 1)
 
@@ -185,79 +200,133 @@ class Templates:
     """The notices' word pairs, weighted by how few families use each."""
 
     def __init__(self, notices: dict[str, tuple[str, ...]]) -> None:
-        self.families = [name for name, lines in notices.items() for _ in lines]
+        self.families = np.array([name for name, lines in notices.items() for _ in lines])
         sets = [pairs for lines in notices.values() for pairs in _line_sets(list(lines))]
         self.pairs = np.unique(np.concatenate(sets))
         used = np.stack([np.isin(self.pairs, pairs) for pairs in sets], axis=1)
-        names = np.array(self.families)
-        self.weights = 1 / sum(used[:, names == name].any(1).astype(float) for name in notices)
+        self.weights = 1 / sum(used[:, self.families == name].any(1).astype(float) for name in notices)
         self.shares = used * self.weights[:, None]
 
-    def family(self, own: np.ndarray) -> str | None:
-        """The family of the notice that a paragraph's distinct pairs are most
-        like, if they are like any."""
+    def confirm(self, own: np.ndarray, family: str) -> bool:
+        """Whether the distinct pairs of a paragraph are like a notice of the family."""
         at = np.minimum(np.searchsorted(self.pairs, own), len(self.pairs) - 1)
         at = at[self.pairs[at] == own]
-        shared = self.shares[at].sum(0)
+        theirs = self.shares[:, self.families == family]
+        shared = theirs[at].sum(0)
         whole = self.weights[at].sum() + len(own) - len(at)
-        overlap = np.where(shared >= LEAST_SHARED, shared / np.maximum(np.minimum(self.shares.sum(0), whole), 1e-9), 0)
-        best = int(np.lexsort((shared, overlap.round(6)))[-1])
-        return self.families[best] if overlap[best] >= LEAST_OVERLAP else None
+        least = LEAST_OVERLAP * np.minimum(theirs.sum(0), whole)
+        return bool(np.any((shared >= LEAST_SHARED) & (shared >= least)))
 
 
 @dataclass
 class LicenceModel:
+    """``weights`` tell notices from other text, from a likelihood of ``least``
+    on; ``classes`` are the families, then other licences, then other text.
+
+    Held-back notices of made-up licences set the last two: of a hundred, one at
+    most is more likely than ``sure`` to be of a family that its words confirm,
+    and one is more likely than ``doubt`` to be other text."""
+
     templates: Templates
     weights: np.ndarray
     least: float
+    families: list[str]
+    classes: np.ndarray
+    sure: float
+    doubt: float
+
+    def family(self, paragraph: str) -> tuple[str | None, float]:
+        """Family and its likelihood; None for a paragraph that is no notice."""
+        chances = class_chances(_vectors([paragraph]) @ self.classes)[0]
+        best = int(chances[:-2].argmax())
+        own = next(_line_sets([paragraph]))
+        if chances[-1] < 0.5 and chances[best] > max(self.sure, chances[-2]) and self.templates.confirm(own, self.families[best]):
+            return self.families[best], float(chances[best])
+        return UNKNOWN if chances[-1] <= self.doubt else None, float(1 - chances[-1])
+
+    def paragraphs(self, lines: list[tuple[int, str]]) -> Iterator[tuple[int, str, float, str]]:
+        """(line, family, likelihood, paragraph) of each notice among the lines
+        that passed, given with their numbers. A line that names another family
+        than those before it begins a notice of its own."""
+        held: tuple[int, str, float, str] | None = None
+        last = -2
+        for number, line in lines:
+            family, likelihood = self.family(line)
+            if held and number == last + 1:
+                whole = f"{held[3]}\n{line}"
+                joined, chance = self.family(whole)
+                if joined and (joined == held[1] or held[1] == UNKNOWN) and family in (None, UNKNOWN, joined):
+                    held, last = (held[0], joined, chance, whole), number
+                    continue
+            if family:
+                if held:
+                    yield held
+                held, last = (number, family, likelihood, line), number
+        if held:
+            yield held
 
     def find(self, texts: pa.Array) -> Iterator[tuple[int, int, str, float, str]]:
         """(text, line from 0, family, likelihood, paragraph) of each notice."""
         before = 0
         for data, bounds in text_blocks(texts):
-            lines = _paragraphs(data, bounds)
+            lines = _lines(data, bounds)
             words, pairs, cuts = _grams(data, lines)
             full = np.flatnonzero(cuts[1:] > cuts[:-1])
+            passed: dict[int, list[tuple[int, str]]] = {}
             if len(full):
                 sums = sum(np.add.reduceat(self.weights[(g % np.uint64(SIZE)).astype(np.int32)], cuts[full]) for g in (words, pairs))
                 scores = 1 / (1 + np.exp(-np.clip(sums / np.sqrt(2 * (cuts[full + 1] - cuts[full])), -30, 30)))
-                for n in np.flatnonzero(scores >= self.least):
-                    line = full[n]
-                    paragraph = data[lines[line] : lines[line + 1]].tobytes().decode(errors="replace").rstrip("\n")
-                    family = self.templates.family(np.unique(pairs[cuts[line] + 1 : cuts[line + 1]]))
-                    if family or STATEMENT.search(paragraph):
-                        text = int(np.searchsorted(bounds, lines[line], "right")) - 1
-                        number = int(line - np.searchsorted(lines, bounds[text]))
-                        yield before + text, number, family or UNKNOWN, float(scores[n]), paragraph
+                for line in full[scores >= self.least]:
+                    text = int(np.searchsorted(bounds, lines[line], "right")) - 1
+                    number = int(line - np.searchsorted(lines, bounds[text]))
+                    content = data[lines[line] : lines[line + 1]].tobytes().decode(errors="replace").rstrip("\n")
+                    passed.setdefault(text, []).append((number, content))
+            for text, found in passed.items():
+                for notice in self.paragraphs(found):
+                    yield before + text, *notice
             before += len(bounds) - 1
 
 
 def _fitted(others: list[str]) -> LicenceModel:
     templates = Templates(NOTICES)
-    others = [
-        x for x, pairs in zip(others, _line_sets(others), strict=True)
-        if np.isin(pairs, templates.pairs).sum() * 2 <= len(pairs) and not STATEMENT.search(x)
-    ]
-    around = np.array(sorted({w for x in others for w in x.split()})[: 10 * SAMPLE_ROWS])
+    others = [x for x, pairs in zip(others, _line_sets(others), strict=True) if np.isin(pairs, templates.pairs).sum() * 2 <= len(pairs)]
     draw = np.random.default_rng(0)
-    notices = [notice for lines in NOTICES.values() for notice in lines]
-    for n in range(MADE_UP if len(around) else 0):
+    around = np.unique([w for x in others for w in x.split()])
+    around = draw.permutation(around)[: 10 * SAMPLE_ROWS] if len(around) else np.array(["thing"])
+    families = list(NOTICES)
+
+    def made_up(n: int) -> str:
         name = " ".join(draw.choice(around, int(draw.integers(1, 4))).tolist())
-        notices.append(FRAMES[n % len(FRAMES)].format(f"{name} {('License', 'Public License', 'Licence')[n % 3]}"))
-    known = [x for notice in notices for x in (notice, *_variants(notice, around, draw))]
-    vectors = _vectors([*others, *known])
-    weights = fit_logistic(vectors, np.arange(len(vectors)) >= len(others), 1e-5)
-    chances = 1 / (1 + np.exp(-(vectors[: len(others)] @ weights)))
-    least = max(LEAST_LIKELIHOOD, float(np.quantile(chances, 0.999)) if len(others) else 0.0)
-    return LicenceModel(templates, weights.astype(np.float32), least)
+        return FRAMES[n % len(FRAMES)].format(f"{name} {('License', 'Public License', 'Licence', 'License 2.0')[n % 4]}")
+
+    unlisted = [made_up(n) for n in range(MADE_UP)]
+    others += [x.format(draw.choice(around)) for x in NEAR_MISSES for _ in range(VARIANTS * 5)]
+    labelled = [(notice, k) for k, name in enumerate(families) for notice in NOTICES[name]]
+    labelled += [(notice, len(families)) for notice in unlisted[::2]]
+    labelled = [(x, k) for notice, k in labelled for x in (notice, *_variants(notice, around, draw))]
+    vectors = _vectors([*(x for x, _ in labelled), *others])
+    labels = np.array([*(k for _, k in labelled), *[len(families) + 1] * len(others)])
+
+    weights = fit_logistic(vectors, labels <= len(families), 1e-5)
+    chances = 1 / (1 + np.exp(-(vectors[len(labelled) :] @ weights)))
+    least = max(LEAST_LIKELIHOOD, float(np.quantile(chances, 0.999)))
+    classes = fit_classes(vectors, labels, len(families) + 2)
+    held_back = class_chances(_vectors(unlisted[1::2]) @ classes)
+    taken = [
+        row.max() * templates.confirm(own, families[int(row.argmax())])
+        for row, own in zip(held_back[:, :-2], _line_sets(unlisted[1::2]), strict=True)
+    ]
+    sure, doubt = (float(np.quantile(x, 0.99)) for x in (taken, held_back[:, -1]))
+    return LicenceModel(templates, weights.astype(np.float32), least, families, classes, sure, min(doubt, 0.5))
 
 
 def fit_licence_model(documents: DataFrame, text_column: str = "text", sample_rows: int = SAMPLE_ROWS) -> LicenceModel:
-    """Fit on the notices and on about ``sample_rows`` of the corpus's lines."""
-    share = sample_rows / max(documents.count(), 1) * 1_000_000
-    drawn = documents.select(F.col(text_column).alias("text")).where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share)
-    line = F.element_at(F.split("text", "\n"), (F.pmod(F.xxhash64("text", F.lit(1)), F.size(F.split("text", "\n"))) + 1).cast("int"))
-    return _fitted(sorted(row.line for row in drawn.select(F.substring(line, 1, 2000).alias("line")).dropna().collect()))
+    """Fit on the notices and on one line of each of ``sample_rows`` distinct texts."""
+    texts = documents.select(F.col(text_column).alias("text")).where("text IS NOT NULL")
+    lines = F.split("text", "\n")
+    line = F.element_at(lines, (F.pmod(F.xxhash64("text", F.lit(1)), F.size(lines)) + 1).cast("int"))
+    drawn = texts.select(F.xxhash64("text").alias("order"), line.alias("line")).groupBy("order").agg(F.min("line").alias("line"))
+    return _fitted(sorted(row.line for row in drawn.orderBy("order").limit(sample_rows).collect()))
 
 
 def _notices(model: LicenceModel) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -275,9 +344,10 @@ def _notices(model: LicenceModel) -> Callable[[Iterator[pa.RecordBatch]], Iterat
 
 
 def licence_notices(documents: DataFrame, model: LicenceModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row per notice: the document's id, line (from 0), family (`unknown`
-    for a licence that isn't listed), likelihood and the whole paragraph. Texts without a notice, null and empty ones give no
-    row; repeated rows are scanned one by one, and other columns are ignored."""
+    """One row per notice: the document's id, first line (from 0), family
+    (`unknown` for a licence that isn't listed), likelihood and the whole
+    paragraph. Texts without a notice, null and empty ones give no row, as does an
+    empty table. Repeated rows are scanned one by one; other columns are ignored."""
     docs = documents.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).cast("string").alias("text"))
     return docs.mapInArrow(
         _notices(model), "doc long, line int, family string, likelihood double, paragraph string"

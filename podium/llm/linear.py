@@ -9,15 +9,17 @@ import numpy as np
 STEPS = 150
 
 
-def _descend(x: np.ndarray, slope: Callable[[np.ndarray], np.ndarray], bend: float, decay: float) -> np.ndarray:
+def _descend(
+    x: np.ndarray, slope: Callable[[np.ndarray], np.ndarray], bend: float, decay: float, outputs: tuple[int, ...] = ()
+) -> np.ndarray:
     """Accelerated gradient descent on mean loss + decay * |w|^2 / 2.
 
     ``slope`` gives the loss's derivative at the scores of all rows, ``bend``
     bounds its second derivative.
     """
-    x = x.astype(np.float64, copy=False)
+    x = x if outputs else x.astype(np.float64, copy=False)
     step = 1 / (bend * float(np.mean(np.einsum("ij,ij->i", x, x))) + decay)
-    weights = ahead = np.zeros(x.shape[1])
+    weights = ahead = np.zeros((x.shape[1], *outputs), x.dtype)
     for k in range(STEPS):
         gradient = x.T @ slope(x @ ahead) / len(x) + decay * ahead
         moved = ahead - step * gradient
@@ -36,3 +38,15 @@ def fit_svm(x: np.ndarray, positive: np.ndarray, decay: float = 1e-4) -> np.ndar
 def fit_logistic(x: np.ndarray, likelihood: np.ndarray, decay: float = 1e-4) -> np.ndarray:
     """Weights of a logistic regression on labels between 0 and 1."""
     return _descend(x, lambda scores: 1 / (1 + np.exp(-np.clip(scores, -30, 30))) - likelihood, 0.25, decay)
+
+
+def class_chances(scores: np.ndarray) -> np.ndarray:
+    """Probabilities of the classes from their scores, row by row."""
+    chances = np.exp(scores - scores.max(1, keepdims=True))
+    return chances / chances.sum(1, keepdims=True)
+
+
+def fit_classes(x: np.ndarray, labels: np.ndarray, count: int, decay: float = 1e-5) -> np.ndarray:
+    """Weights (features, classes) of a logistic regression with ``count`` classes."""
+    wanted = np.eye(count, dtype=x.dtype)[labels]
+    return _descend(x, lambda scores: class_chances(scores) - wanted, 0.5, decay, (count,))

@@ -210,3 +210,18 @@ def test_licence_families_are_told_apart(spark):
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = licences.licence_notices(documents, licences.fit_licence_model(documents)).collect()
     assert {r.paragraph: r.family for r in found} == notices
+
+
+def test_wrapped_headers_are_one_notice(spark):
+    # The usual file header of a licence in lines of its own, and two others in a row.
+    header = (
+        "Licensed under the Apache License, Version 2.0 (the License);\nyou may not use this file except in compliance with the License.\n"
+        "Unless required by applicable law or agreed to in writing, software\ndistributed under the License is distributed on an AS IS BASIS"
+    )
+    pair = ["Released under the MIT License.", "SPDX-License-Identifier: MPL-2.0"]
+    texts = [mixed("en", n) for n in range(300)] + [f"{mixed('en', 1)}\n\n{header}\n\n{mixed('en', 2)}", "\n".join(pair)]
+    documents = spark.createDataFrame([(n, t, "clash") for n, t in enumerate(texts)], "doc_id long, text string, doc string")
+    model = licences.fit_licence_model(documents)
+    found = [(r.doc_id, r.line, r.family, r.paragraph) for r in licences.licence_notices(documents, model).collect()]
+    assert found == [(300, 2, "apache", header), (301, 0, "mit", pair[0]), (301, 1, "mpl", pair[1])]
+    assert licences.licence_notices(documents.where("false"), licences.fit_licence_model(documents.where("false"))).count() == 0
