@@ -13,6 +13,7 @@ outweighs the phrases around it.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -173,24 +174,33 @@ def _line_sets(lines: list[str]) -> Iterator[np.ndarray]:
         yield np.unique(_grams(data, np.array([0, len(data)]))[1][1:])
 
 
-def _vectors(lines: list[str]) -> np.ndarray:
+def _vectors(lines: list[str], once: bool = False) -> np.ndarray:
+    """Hashed words and pairs of each line, each counted ``once`` or as often as
+    it stands there."""
     rows = np.zeros((len(lines), SIZE), np.float32)
     for row, line in zip(rows, lines, strict=True):
         data = np.frombuffer(line.encode(), np.uint8)
         words, pairs, _ = _grams(data, np.array([0, len(data)]))
-        grams = np.concatenate((words, pairs))
+        grams = np.unique(np.concatenate((words, pairs))) if once else np.concatenate((words, pairs))
         np.add.at(row, (grams % np.uint64(SIZE)).astype(int), 1 / np.sqrt(max(len(grams), 1)))
     return rows
 
 
-def _variants(notice: str, others: np.ndarray, draw: np.random.Generator) -> Iterator[str]:
+def _naming_words() -> set[str]:
+    """Words that the notices of a single family use, its name as a rule."""
+    used = Counter(word for lines in NOTICES.values() for word in set(" ".join(lines).split()))
+    return {word for word, families in used.items() if families == 1}
+
+
+def _variants(notice: str, naming: set[str], others: np.ndarray, draw: np.random.Generator) -> Iterator[str]:
     """The notice as people change it: broken into lines if it is long, words
-    missing, other words around it. Long ones have more forms."""
+    missing (but for ``naming`` ones), other words around it. Long ones have
+    more forms."""
     words = notice.split()
     for _ in range(VARIANTS * max(len(words) // LINE_WORDS * 4, 1)):
         start = int(draw.integers(0, max(len(words) - LINE_WORDS, 0) + 1))
         part = words[start : start + LINE_WORDS] if draw.random() < 0.5 else words
-        kept = [w for w in part if draw.random() > 0.1]
+        kept = [w for w in part if w in naming or draw.random() > 0.1]
         around = draw.choice(others, 8).tolist() if len(others) else []
         cut = int(draw.integers(0, 5))
         yield " ".join(around[:cut] + kept + around[cut : cut + int(draw.integers(0, 4))])
@@ -237,7 +247,7 @@ class LicenceModel:
 
     def family(self, paragraph: str) -> tuple[str | None, float]:
         """Family and its likelihood; None for a paragraph that is no notice."""
-        chances = class_chances(_vectors([paragraph]) @ self.classes)[0]
+        chances = class_chances(_vectors([paragraph], once=True) @ self.classes)[0]
         best = int(chances[:-2].argmax())
         own = next(_line_sets([paragraph]))
         if chances[-1] < 0.5 and chances[best] > max(self.sure, chances[-2]) and self.templates.confirm(own, self.families[best]):
@@ -255,7 +265,7 @@ class LicenceModel:
             if held and number == last + 1:
                 whole = f"{held[3]}\n{line}"
                 joined, chance = self.family(whole)
-                if joined and (joined == held[1] or held[1] == UNKNOWN) and family in (None, UNKNOWN, joined):
+                if joined and (joined == held[1] or held[1] == UNKNOWN) and family in (UNKNOWN, joined):
                     held, last = (held[0], joined, chance, whole), number
                     continue
             if family:
@@ -293,7 +303,7 @@ def _fitted(others: list[str]) -> LicenceModel:
     draw = np.random.default_rng(0)
     around = np.unique([w for x in others for w in x.split()])
     around = draw.permutation(around)[: 10 * SAMPLE_ROWS] if len(around) else np.array(["thing"])
-    families = list(NOTICES)
+    families, naming = list(NOTICES), _naming_words()
 
     def made_up(n: int) -> str:
         name = " ".join(draw.choice(around, int(draw.integers(1, 4))).tolist())
@@ -303,15 +313,15 @@ def _fitted(others: list[str]) -> LicenceModel:
     others += [x.format(draw.choice(around)) for x in NEAR_MISSES for _ in range(VARIANTS * 5)]
     labelled = [(notice, k) for k, name in enumerate(families) for notice in NOTICES[name]]
     labelled += [(notice, len(families)) for notice in unlisted[::2]]
-    labelled = [(x, k) for notice, k in labelled for x in (notice, *_variants(notice, around, draw))]
+    labelled = [(x, k) for notice, k in labelled for x in (notice, *_variants(notice, naming, around, draw))]
     vectors = _vectors([*(x for x, _ in labelled), *others])
     labels = np.array([*(k for _, k in labelled), *[len(families) + 1] * len(others)])
 
     weights = fit_logistic(vectors, labels <= len(families), 1e-5)
     chances = 1 / (1 + np.exp(-(vectors[len(labelled) :] @ weights)))
     least = max(LEAST_LIKELIHOOD, float(np.quantile(chances, 0.999)))
-    classes = fit_classes(vectors, labels, len(families) + 2)
-    held_back = class_chances(_vectors(unlisted[1::2]) @ classes)
+    classes = fit_classes(_vectors([*(x for x, _ in labelled), *others], once=True), labels, len(families) + 2)
+    held_back = class_chances(_vectors(unlisted[1::2], once=True) @ classes)
     taken = [
         row.max() * templates.confirm(own, families[int(row.argmax())])
         for row, own in zip(held_back[:, :-2], _line_sets(unlisted[1::2]), strict=True)

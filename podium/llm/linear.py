@@ -9,17 +9,15 @@ import numpy as np
 STEPS = 150
 
 
-def _descend(
-    x: np.ndarray, slope: Callable[[np.ndarray], np.ndarray], bend: float, decay: float, outputs: tuple[int, ...] = ()
-) -> np.ndarray:
+def _descend(x: np.ndarray, slope: Callable[[np.ndarray], np.ndarray], bend: float, decay: float) -> np.ndarray:
     """Accelerated gradient descent on mean loss + decay * |w|^2 / 2.
 
     ``slope`` gives the loss's derivative at the scores of all rows, ``bend``
     bounds its second derivative.
     """
-    x = x if outputs else x.astype(np.float64, copy=False)
+    x = x.astype(np.float64, copy=False)
     step = 1 / (bend * float(np.mean(np.einsum("ij,ij->i", x, x))) + decay)
-    weights = ahead = np.zeros((x.shape[1], *outputs), x.dtype)
+    weights = ahead = np.zeros(x.shape[1])
     for k in range(STEPS):
         gradient = x.T @ slope(x @ ahead) / len(x) + decay * ahead
         moved = ahead - step * gradient
@@ -46,7 +44,21 @@ def class_chances(scores: np.ndarray) -> np.ndarray:
     return chances / chances.sum(1, keepdims=True)
 
 
-def fit_classes(x: np.ndarray, labels: np.ndarray, count: int, decay: float = 1e-5) -> np.ndarray:
+def _spread(x: np.ndarray) -> float:
+    """The largest eigenvalue of x'x / rows, by power iteration."""
+    direction = np.abs(x).sum(0)
+    for _ in range(20):
+        direction = x.T @ (x @ (direction / np.linalg.norm(direction)))
+    return float(np.linalg.norm(direction)) / len(x)
+
+
+def fit_classes(x: np.ndarray, labels: np.ndarray, count: int, decay: float = 1e-6, steps: int = STEPS) -> np.ndarray:
     """Weights (features, classes) of a logistic regression with ``count`` classes."""
     wanted = np.eye(count, dtype=x.dtype)[labels]
-    return _descend(x, lambda scores: class_chances(scores) - wanted, 0.5, decay, (count,))
+    step = 1 / (0.6 * _spread(x) + decay)
+    weights = ahead = np.zeros((x.shape[1], count), x.dtype)
+    for k in range(steps):
+        moved = ahead - x.dtype.type(step) * (x.T @ (class_chances(x @ ahead) - wanted) / len(x) + x.dtype.type(decay) * ahead)
+        ahead = moved + x.dtype.type(k / (k + 3)) * (moved - weights)
+        weights = moved
+    return weights

@@ -112,11 +112,15 @@ def _nearest(top: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
 
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, top: int = 10, id_column: str = "vec_id", vector_column: str = "embedding",
-    gathered: float = GATHERED,
+    gathered: float = GATHERED, least_gathered: int = LEAST_GATHERED,
 ) -> DataFrame:
     """The ``top`` nearest vectors found for each query, other than the one with
     the query's own id: query_id, rank (from 1), vec_id and score (Euclidean).
 
+    A query is compared with the vectors of the cells nearest to it, which hold
+    the share ``gathered`` of all vectors and ``least_gathered`` at least; a table
+    of no more than that is searched whole.
+
     Ties go to the smaller id. Vectors that are null, zero, of another length
     than most, or hold a null or a value that isn't finite take no part; of equal
     vectors, only the ids that can be among the results are compared. Other
@@ -151,7 +155,7 @@ def nearest_neighbours(
     for cell, count in entries.groupBy("cell").count().collect():
         index.counts[cell] = count
 
-    enough = max(gathered * index.counts.sum(), LEAST_GATHERED, top + 1)
+    enough = max(gathered * index.counts.sum(), least_gathered, top + 1)
 
     @F.arrow_udf(BinaryType())
     def cells_to_visit(found: pa.Array) -> pa.Array:

@@ -45,3 +45,19 @@ def test_neighbours_equal_all_distances(spark):
         assert found[query] == [n for _, n in order[:10]]
     assert set(found) == {0, 100, 200, 300}
     assert nearest_neighbours(table.where("false"), table).count() == 0
+
+
+def test_recall_when_few_cells_are_visited(spark):
+    """Vectors around many centres; a twentieth of them is compared."""
+    draw = np.random.default_rng(4)
+    centres = draw.normal(size=(60, 16))
+    vectors = centres[draw.integers(0, 60, 4000)] + draw.normal(size=(4000, 16)) / 8
+    rows = [(n, v.tolist(), "clash") for n, v in enumerate(vectors)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, cell string")
+    found = nearest_neighbours(table, table.where("vec_id % 40 = 0"), gathered=0.05, least_gathered=20).collect()
+    hits = 0
+    for query in range(0, 4000, 40):
+        away = ((vectors - vectors[query]) ** 2).sum(1)
+        away[query] = np.inf
+        hits += len(set(np.argsort(away)[:10]) & {r.vec_id for r in found if r.query_id == query})
+    assert len(found) == 1000 and hits >= 900
