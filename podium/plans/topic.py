@@ -13,7 +13,7 @@ from podium.operators.validation import message_quarantine
 from podium.plans.sql_rules import DECODED_MESSAGES
 from podium.sinks.lake import overwrite_table, written
 from podium.sinks.topic import publish
-from podium.sources.tables import EVENT_RESULTS, RESULT_MESSAGES, read_table
+from podium.sources.tables import EVENT_RESULTS, RESULT_MESSAGES, read_table, table_path
 from podium.sources.topic import Topic, read_topic
 from podium.workspace import new_run_dir
 
@@ -25,8 +25,8 @@ OFFSET_BLOCK = 1 << 20
 
 
 def results_topic(tables_dir: str) -> Topic:
-    """The raw results topic as captured in a tables folder."""
-    return Topic(name="athlete_event_results_raw", path=tables_dir, file_glob=f"{RESULT_MESSAGES}.parquet")
+    """The raw results topic as captured in a tables folder, as one file or a folder of files."""
+    return Topic(name="athlete_event_results_raw", path=table_path(tables_dir, RESULT_MESSAGES))
 
 
 def topic_readback_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
