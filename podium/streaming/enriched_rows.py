@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from podium.operators.prepare import measures_as_numbers, valid_bio, valid_measure_condition
 from podium.operators.versions import as_of
 from podium.rules import STREAM, Rules
-from podium.sinks.lake import overwrite_table
+from podium.sinks.lake import overwrite_table, written_so_far
 from podium.streaming.enrich import BATCH_ID, decoded_results
 
 ENRICHED = (
@@ -41,7 +41,7 @@ class EnrichedRows:
         overwrite_table(rows, self.path, (BATCH_ID,))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        rows = spark.read.schema(f"{self.columns}, {BATCH_ID} long").parquet(self.path)
+        rows = written_so_far(spark, self.path, f"{self.columns}, {BATCH_ID} long")
         return rows.drop(BATCH_ID)
 
 

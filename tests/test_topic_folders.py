@@ -9,7 +9,9 @@ import datetime as dt
 
 import pytest
 from conftest import spark_rows
+from pyspark.sql import functions as F
 
+from podium.plans.topic import results_topic
 from podium.sources.tables import ATHLETE_BIO, RESULT_MESSAGES, table_path
 from podium.sources.topic import MESSAGE_SCHEMA
 from podium.streaming import jobs
@@ -39,3 +41,10 @@ def test_output_topic(spark, topic_dir):
     tables_dir, filled = topic_dir
     found = jobs.output_topic_readback(spark, tables_dir)
     check(found, ["sport", "medal", "sex", "avg_height"], filled, [("Judo", "Gold", "Male", 170.0), ("Golf", "No medal", "Female", 180.0)])
+
+
+def test_bio_as_of_message(spark, topic_dir):
+    tables_dir, filled = topic_dir
+    history = jobs.read_table(spark, tables_dir, ATHLETE_BIO).withColumn("valid_from", F.lit(DAY + dt.timedelta(minutes=1)))
+    found = jobs.enrich_as_of(spark, results_topic(tables_dir), history)
+    check(found, ["offset", "sport", "height"], filled, [(1, "Judo", 170.0), (2, "Golf", 180.0)])
