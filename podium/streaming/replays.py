@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from podium.operators.history import drop_replays
 from podium.operators.joins import broadcast_if_small
-from podium.sinks.lake import overwrite_table
+from podium.sinks.lake import overwrite_table, written_so_far
 from podium.streaming.enrich import BATCH_ID
 from podium.streaming.state import BatchState, NewestTime
 from podium.workspace import cut_lineage
@@ -165,7 +165,7 @@ class KeptMessages:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """partition, offset and timestamp of every kept message so far."""
-        settled = spark.read.schema(f"t long, partition int, offset long, {BATCH_ID} long").parquet(self.settled)
+        settled = written_so_far(spark, self.settled, f"t long, partition int, offset long, {BATCH_ID} long")
         rows = settled.drop(BATCH_ID).unionByName(self.pending.latest(spark))
         return rows.select("partition", "offset", F.timestamp_micros("t").alias("timestamp"))
 

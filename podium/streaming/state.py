@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from podium.sinks.lake import written_so_far
 from podium.streaming.enrich import BATCH_ID
 
 # False in the one row that marks a state as written, even if it is empty.
@@ -24,9 +25,7 @@ class BatchState:
 
     def __init__(self, folder: str, schema: str):
         self.folder, self.schema = folder, schema
-
-    def _read(self, spark: SparkSession, path: str) -> DataFrame:
-        return spark.read.schema(f"{self.schema}, {HELD} boolean, {BATCH_ID} long").parquet(os.path.join(self.folder, path))
+        self.stored = f"{schema}, {HELD} boolean, {BATCH_ID} long"
 
     def _rows(self, stored: DataFrame) -> DataFrame:
         return stored.where(HELD).drop(HELD, BATCH_ID)
@@ -35,7 +34,8 @@ class BatchState:
         """The rows as they were when ``batch_id`` began."""
         if batch_id == 0:
             return spark.createDataFrame([], self.schema)
-        return self._rows(self._read(spark, f"turn-{(batch_id - 1) % 2}"))
+        turn = os.path.join(self.folder, f"turn-{(batch_id - 1) % 2}")
+        return self._rows(spark.read.schema(self.stored).parquet(turn))
 
     def after(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows that the next batch starts from."""
@@ -46,8 +46,8 @@ class BatchState:
         tagged.write.mode("overwrite").parquet(os.path.join(self.folder, f"turn-{batch_id % 2}"))
 
     def latest(self, spark: SparkSession) -> DataFrame:
-        """The rows after the last batch."""
-        stored = self._read(spark, "turn-*")
+        """The rows after the last batch; none before the first one."""
+        stored = written_so_far(spark, os.path.join(self.folder, "turn-*"), self.stored)
         last = stored.agg(F.max(BATCH_ID)).first()[0]
         return self._rows(stored.where(F.col(BATCH_ID) == last))
 

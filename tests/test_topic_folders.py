@@ -48,3 +48,8 @@ def test_bio_as_of_message(spark, topic_dir):
     history = jobs.read_table(spark, tables_dir, ATHLETE_BIO).withColumn("valid_from", F.lit(DAY + dt.timedelta(minutes=1)))
     found = jobs.enrich_as_of(spark, results_topic(tables_dir), history)
     check(found, ["offset", "sport", "height"], filled, [(1, "Judo", 170.0), (2, "Golf", 180.0)])
+
+
+def test_message_dedup(spark, topic_dir):
+    tables_dir, filled = topic_dir
+    check(jobs.stream_message_dedup(spark, tables_dir), ["partition", "offset"], filled, [(0, 0), (0, 2)])
