@@ -18,7 +18,7 @@ from podium.operators.pairs import weighted_pairs
 from podium.operators.prepare import valid_bio
 from podium.operators.sums import SUMS, merged_sums, pair_sums, rounded_means
 from podium.rules import GROUP_KEYS, STREAM, Rules
-from podium.sinks.lake import overwrite_table
+from podium.sinks.lake import overwrite_table, written_so_far
 from podium.streaming.enrich import BATCH_ID, decoded_results
 from podium.streaming.state import BatchState, NewestTime
 from podium.workspace import cut_lineage
@@ -56,7 +56,7 @@ class RunningSums:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The keys, n_results and rounded averages of every group."""
-        rows = spark.read.schema(f"{self.key_types}, {SUMS}, {BATCH_ID} long").parquet(self.updates)
+        rows = written_so_far(spark, self.updates, f"{self.key_types}, {SUMS}, {BATCH_ID} long")
         last = rows.groupBy(*self.keys).agg(F.max(F.struct(BATCH_ID, "n_results", "height", "weight")).alias("last"))
         means = rounded_means(last.select(*self.keys, "last.*"), *self.keys, "n_results", places=self.rules.places)
         return means.select(*self.keys, "n_results", "avg_height", "avg_weight")

@@ -53,3 +53,9 @@ def test_bio_as_of_message(spark, topic_dir):
 def test_message_dedup(spark, topic_dir):
     tables_dir, filled = topic_dir
     check(jobs.stream_message_dedup(spark, tables_dir), ["partition", "offset"], filled, [(0, 0), (0, 2)])
+
+
+def test_running_stats(spark, topic_dir):
+    tables_dir, filled = topic_dir
+    found = jobs.stream_running_stats(spark, tables_dir)
+    check(found, ["sport", "n_results", "avg_weight"], filled, [("Judo", 2, 70.0), ("Golf", 1, 60.0)])
