@@ -59,3 +59,9 @@ def test_running_stats(spark, topic_dir):
     tables_dir, filled = topic_dir
     found = jobs.stream_running_stats(spark, tables_dir)
     check(found, ["sport", "n_results", "avg_weight"], filled, [("Judo", 2, 70.0), ("Golf", 1, 60.0)])
+
+
+def test_static_enrichment(spark, topic_dir):
+    tables_dir, filled = topic_dir
+    found = jobs.stream_static_enrichment(spark, tables_dir)
+    check(found, ["offset", "country_noc"], filled, [(0, "KOR"), (1, "KOR"), (2, "NOR")])
