@@ -65,3 +65,9 @@ def test_static_enrichment(spark, topic_dir):
     tables_dir, filled = topic_dir
     found = jobs.stream_static_enrichment(spark, tables_dir)
     check(found, ["offset", "country_noc"], filled, [(0, "KOR"), (1, "KOR"), (2, "NOR")])
+
+
+def test_windowed_stats(spark, topic_dir):
+    tables_dir, filled = topic_dir
+    found = jobs.stream_windowed_stats(spark, tables_dir)
+    check(found, ["window_start", "sport", "n_results"], filled, [(DAY, "Judo", 2), (DAY, "Golf", 1)])
