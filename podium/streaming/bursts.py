@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from podium.sinks.lake import overwrite_table
+from podium.sinks.lake import overwrite_table, written_so_far
 from podium.streaming.enrich import BATCH_ID
 from podium.streaming.state import BatchState, NewestTime
 from podium.workspace import cut_lineage
@@ -72,7 +72,7 @@ class Bursts:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Every burst so far, those still open included."""
-        closed = spark.read.schema(f"{BURST}, {BATCH_ID} long").parquet(self.closed).drop(BATCH_ID)
+        closed = written_so_far(spark, self.closed, f"{BURST}, {BATCH_ID} long").drop(BATCH_ID)
         return closed.unionByName(self.open.latest(spark)).select(
             *PARTITION, F.timestamp_micros("first_us").alias("first_ts"), F.timestamp_micros("last_us").alias("last_ts"),
             "n_messages", "n_bytes",

@@ -71,3 +71,9 @@ def test_windowed_stats(spark, topic_dir):
     tables_dir, filled = topic_dir
     found = jobs.stream_windowed_stats(spark, tables_dir)
     check(found, ["window_start", "sport", "n_results"], filled, [(DAY, "Judo", 2), (DAY, "Golf", 1)])
+
+
+def test_bursts(spark, topic_dir):
+    tables_dir, filled = topic_dir
+    found = jobs.topic_bursts(spark, tables_dir)
+    check(found, ["first_ts", "n_messages"], filled, [(DAY, 2), (DAY + dt.timedelta(hours=2), 1)])
