@@ -1,4 +1,4 @@
-"""Small linear models, fitted with numpy on a bounded sample of rows."""
+"""Small linear models, fitted with numpy on rows that fit in memory."""
 
 from __future__ import annotations
 
@@ -9,8 +9,10 @@ import numpy as np
 STEPS = 150
 
 
-def _descend(x: np.ndarray, slope: Callable[[np.ndarray], np.ndarray], bend: float, decay: float) -> np.ndarray:
-    """Accelerated gradient descent on mean loss + decay * |w|^2 / 2.
+def _descend(
+    x: np.ndarray, slope: Callable[[np.ndarray], np.ndarray], bend: float, decay: float, tilt: float | np.ndarray = 0.0
+) -> np.ndarray:
+    """Accelerated gradient descent on mean loss + tilt . w + decay * |w|^2 / 2.
 
     ``slope`` gives the loss's derivative at the scores of all rows, ``bend``
     bounds its second derivative.
@@ -19,7 +21,7 @@ def _descend(x: np.ndarray, slope: Callable[[np.ndarray], np.ndarray], bend: flo
     step = 1 / (bend * float(np.mean(np.einsum("ij,ij->i", x, x))) + decay)
     weights = ahead = np.zeros(x.shape[1])
     for k in range(STEPS):
-        gradient = x.T @ slope(x @ ahead) / len(x) + decay * ahead
+        gradient = x.T @ slope(x @ ahead) / len(x) + decay * ahead + tilt
         moved = ahead - step * gradient
         ahead = moved + k / (k + 3) * (moved - weights)
         weights = moved
@@ -33,9 +35,19 @@ def fit_svm(x: np.ndarray, positive: np.ndarray, decay: float = 1e-4) -> np.ndar
     return _descend(x, lambda scores: -2 * share * sign * np.maximum(1 - sign * scores, 0), 2 * float(share.max()), decay)
 
 
-def fit_logistic(x: np.ndarray, likelihood: np.ndarray, decay: float = 1e-4) -> np.ndarray:
-    """Weights of a logistic regression on labels between 0 and 1."""
-    return _descend(x, lambda scores: 1 / (1 + np.exp(-np.clip(scores, -30, 30))) - likelihood, 0.25, decay)
+def logistic_excess(scores: np.ndarray, likelihood: np.ndarray) -> np.ndarray:
+    """How far predicted chances lie above the labels: the slope of the logistic loss."""
+    return 1 / (1 + np.exp(-np.clip(scores, -30, 30))) - likelihood
+
+
+def fit_logistic(x: np.ndarray, likelihood: np.ndarray, decay: float = 1e-4, tilt: float | np.ndarray = 0.0) -> np.ndarray:
+    """Weights of a logistic regression on labels between 0 and 1.
+
+    ``tilt`` is added to the gradient everywhere. If it is the gradient over all
+    rows less that over ``x``, both at weights fitted on ``x`` alone, the result
+    is close to a fit on all rows.
+    """
+    return _descend(x, lambda scores: logistic_excess(scores, likelihood), 0.25, decay, tilt)
 
 
 def class_chances(scores: np.ndarray) -> np.ndarray:

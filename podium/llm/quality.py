@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podium.llm.features import ngram_vectors, text_blocks
-from podium.llm.linear import fit_logistic
+from podium.llm.linear import fit_logistic, logistic_excess
 from podium.llm.shingles import mix, run_hashes, word_hashes
 from podium.llm.storage import stored
 
@@ -50,8 +50,12 @@ LONGEST = 3
 BINS = 16
 # Texts below this quality are clearly poor; above it, doubt is in their favour.
 KEEP = 0.1
-# Texts that the scorer is fitted on, and that frequent words are counted in, about.
+# Texts, about, whose features are held in memory while the scorer is fitted.
 SAMPLE_ROWS = 4000
+# Texts whose features a task computes at once.
+FEATURE_ROWS = 500
+# Words that are counted together in a task before their counts are passed on.
+BLOCK_WORDS = 1 << 20
 # Frequent words at most, and the least share of texts that hold each.
 FREQUENT_WORDS = 5000
 LEAST_TEXTS = 0.001
@@ -149,23 +153,39 @@ def poor_likelihoods(votes: np.ndarray, counts: np.ndarray, rounds: int = 100) -
 
 
 def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hashes of each text's distinct words that begin with a letter."""
+    """Hashes of the words that begin with a letter, and how many texts hold
+    each; the null word stands for the texts themselves."""
+
+    def counted(held: list[np.ndarray]) -> pa.RecordBatch:
+        words, found = np.unique(np.concatenate(held), return_counts=True)
+        columns = [pa.array([*words.view(np.int64), None], pa.int64()), pa.array(np.append(found, len(held)))]
+        return pa.RecordBatch.from_arrays(columns, ["word", "found"])
+
+    held: list[np.ndarray] = []
+    size = 0
     for batch in batches:
         for data, bounds in text_blocks(batch.column(0)):
             words, starts = word_hashes(data, bounds)
             lettered, cuts = np.isin(_KINDS[data[starts]], (65, 97)), np.searchsorted(starts, bounds)
             for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-                yield pa.RecordBatch.from_arrays([pa.array(np.unique(words[a:b][lettered[a:b]]).view(np.int64))], ["word"])
-
-
-def frequent_words(texts: DataFrame, share: float) -> np.ndarray:
-    """Sorted hashes of the words that most texts hold, from a ``share`` of the
-    distinct texts."""
-    drawn = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000).distinct()
-    least = max(LEAST_TEXTS * drawn.count(), 2)
-    counted = drawn.mapInArrow(_words, "word long").groupBy("word").count().where(F.col("count") >= least)
-    found = counted.orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS).toArrow()
-    return np.sort(found.column(0).to_numpy().view(np.uint64))
+                held.append(np.unique(words[a:b][lettered[a:b]]))
+                size += len(held[-1])
+            if size > BLOCK_WORDS:
+                yield counted(held)
+                held, size = [], 0
+    if held:
+        yield counted(held)
+
+
+def frequent_words(texts: DataFrame) -> np.ndarray:
+    """Sorted hashes of the words that most distinct texts hold."""
+    counted = texts.distinct().mapInArrow(_words, "word long, found long").groupBy("word").agg(F.sum("found").alias("found"))
+    # No word is in more texts than there are, so their number comes first.
+    found = counted.orderBy(F.desc("found"), F.asc_nulls_first("word")).limit(FREQUENT_WORDS + 1).toArrow()
+    if not len(found):
+        return np.zeros(0, np.uint64)
+    words, counts = found.column(0)[1:].to_numpy(), found.column(1).to_numpy()
+    return np.sort(words[counts[1:] >= max(LEAST_TEXTS * counts[0], 2)].view(np.uint64))
 
 
 def _survey(share: float, frequent: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -183,12 +203,34 @@ def _survey(share: float, frequent: np.ndarray) -> Callable[[Iterator[pa.RecordB
     return run
 
 
+def _slopes(
+    weights: np.ndarray, frequent: np.ndarray, likelihood: dict[int, float]
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The scorer's gradient at ``weights``, summed over a task's texts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(weights))
+        for batch in batches:
+            for start in range(0, len(batch), FEATURE_ROWS):
+                part = batch.column(0).slice(start, FEATURE_ROWS)
+                found = list(measures(part, frequent))
+                x = _features(part, found)
+                total += logistic_excess(x @ weights, np.array([likelihood[_votes(v)] for v in found])) @ x
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["cell", "slope"])
+
+    return run
+
+
 def fit_quality_model(documents: DataFrame, text_column: str = "text", sample_rows: int = SAMPLE_ROWS) -> QualityModel:
-    """Find the frequent words and the scorer's weights. All texts vote; about ``sample_rows`` of them,
-    chosen by their hash, fit the scorer. Nulls count as empty."""
+    """Find the frequent words and the scorer's weights from all texts. Nulls count as empty.
+
+    The scorer is first fitted on about ``sample_rows`` texts, chosen by their
+    hash. The gradient over all texts at these weights then corrects the fit.
+    """
     texts = documents.select(F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"))
-    share = sample_rows / max(documents.count(), 1)
-    frequent = frequent_words(texts, share)
+    rows = documents.count()
+    share = sample_rows / max(rows, 1)
+    frequent = frequent_words(texts)
     surveyed = stored(
         texts.select("text", F.pmod(F.xxhash64("text"), F.lit(1_000_000)).alias("draw"))
         .mapInArrow(_survey(share, frequent), "votes int, vector binary"),
@@ -203,7 +245,15 @@ def fit_quality_model(documents: DataFrame, text_column: str = "text", sample_ro
     if not len(sample):
         return QualityModel(np.zeros(size), frequent)
     x = np.frombuffer(b"".join(sample.column(1).to_pylist()), np.float32).reshape(-1, size)
-    return QualityModel(fit_logistic(x, np.array([likelihood[v] for v in sample.column(0).to_pylist()])), frequent)
+    labels = np.array([likelihood[v] for v in sample.column(0).to_pylist()])
+    weights = fit_logistic(x, labels)
+    if len(x) < rows:
+        slopes = texts.mapInArrow(_slopes(weights, frequent, likelihood), "cell long, slope double")
+        summed = slopes.groupBy("cell").agg(F.sum("slope").alias("slope")).toArrow().sort_by("cell")
+        # Rounded, as the order in which tasks are summed isn't fixed.
+        tilt = np.round(summed.column(1).to_numpy() / rows - logistic_excess(x @ weights, labels) @ x / len(x), 9)
+        weights = fit_logistic(x, labels, tilt=tilt)
+    return QualityModel(weights, frequent)
 
 
 def quality_of(model: QualityModel) -> Callable[[Column | str], Column]:

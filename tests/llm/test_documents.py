@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 from podium.llm import fingerprints, jaccard, language, licences, packing, quality, segmentation, token_files
 from podium.llm.pieces import PieceEncoder
+from podium.llm.shingles import word_hashes
 from podium.llm.tokens import TextEncoder
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -177,6 +178,26 @@ def test_quality_tells_junk_without_odd_signs(spark):
     assert kept == [True] * len(good) + [False] * len(poor)
 
 
+def test_quality_learns_from_every_text(spark):
+    texts = spark.createDataFrame([(f"{'common' if n % 2 else 'usual'} x{n} 7",) for n in range(300)] * 2, "text string")
+    data = np.frombuffer(b"common usual", np.uint8)
+    words, _ = word_hashes(data, np.array([0, len(data)]))
+    assert quality.fit_quality_model(texts, sample_rows=20).frequent.tolist() == sorted(words.tolist())
+
+    # Faulty texts made up for the test, most of them outside the few that fit in memory.
+    names = list(SENTENCES)
+    good = [mixed(names[n % 4], n).capitalize() + "." for n in range(600)]
+    poor = [" ".join(f"{w}$$$ {w}%%%" for w in t.split()) for t in good[:150]]
+    texts = spark.createDataFrame([(t, t in poor) for t in [*good, *poor]], "text string, poor boolean")
+
+    def loss(sample_rows: int) -> float:
+        score = quality.quality_of(quality.fit_quality_model(texts, sample_rows=sample_rows))
+        return -sum(np.log(1 - row[0] if row.poor else row[0]) for row in texts.select(score("text"), "poor").collect())
+
+    whole, few = loss(10_000), loss(60)
+    assert few < 2 * whole + 1, (whole, few)
+
+
 def test_licence_notices(spark):
     notice = "Licensed under the Apache License, Version 2.0 (the License)."
     texts = [mixed("en", n) for n in range(300)] + [f"{mixed('en', 1)}\n{notice}\nend", None, "", "my licence to drive"]
