@@ -9,8 +9,9 @@ over the pairs are written with one run time stamp.
 from __future__ import annotations
 
 import os
+from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.functions.means import merged_sum
@@ -54,19 +55,43 @@ def gold_readback(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def athletes_by_level(pairs: DataFrame) -> DataFrame:
+    """``level``, the group keys and the number of distinct athletes.
+
+    Most athletes share their set of groups with many others. Only the distinct
+    sets, with their numbers of athletes, are spread over the levels.
+    """
+    groups = F.sort_array(F.collect_set(F.struct(*GROUP_KEYS))).alias("groups")
+    profiles = pairs.groupBy("athlete_id").agg(groups).groupBy("groups").agg(F.count(F.lit(1)).alias("n_athletes"))
+
+    def seen_at(level: tuple[str, ...]) -> Column:
+        def cell(group: Column) -> Column:
+            keys = [(group[k] if k in level else F.lit(None).cast("string")).alias(k) for k in GROUP_KEYS]
+            return F.struct(F.lit(",".join(level)).alias("level"), *keys)
+
+        return F.array_distinct(F.transform("groups", cell))
+
+    levels = [level for n in range(len(GROUP_KEYS) + 1) for level in combinations(GROUP_KEYS, n)]
+    cells = profiles.select(F.explode(F.flatten(F.array(*map(seen_at, levels)))).alias("cell"), "n_athletes")
+    return cells.groupBy("cell").agg(F.sum("n_athletes").alias("n_athletes")).select("cell.*", "n_athletes")
+
+
 def all_levels(results: DataFrame, bio: DataFrame) -> DataFrame:
     """Gold averages for every subset of the group keys.
 
     ``level`` names the subset's columns; the others are NULL. Pairs are first
-    summed per athlete and group, so the sixteen levels are built from those
-    sums and not from the pairs.
+    summed per group, so the sixteen levels are built from those sums and not
+    from the pairs.
     """
-    sums = pair_sums(enriched_pairs(results, bio), ["athlete_id", *GROUP_KEYS])
+    pairs = enriched_pairs(results, bio)
     named = [F.when(F.grouping(k) == 0, F.lit(k)) for k in GROUP_KEYS]
     totals = [merged_sum(m).alias(m) for m in MEASURES]
-    levels = sums.cube(*GROUP_KEYS).agg(
-        F.concat_ws(",", *named).alias("level"), F.sum("n_results").alias("n_results"),
-        F.count_distinct("athlete_id").alias("n_athletes"), *totals,
+    sums = pair_sums(pairs, GROUP_KEYS).cube(*GROUP_KEYS).agg(
+        F.concat_ws(",", *named).alias("level"), F.sum("n_results").alias("n_results"), *totals
+    )
+    both = sums.unionByName(athletes_by_level(pairs), allowMissingColumns=True)
+    levels = both.groupBy("level", *GROUP_KEYS).agg(
+        F.sum("n_results").alias("n_results"), F.sum("n_athletes").alias("n_athletes"), *totals
     )
     means = rounded_means(levels, "level", *GROUP_KEYS, "n_results", "n_athletes", places=BATCH.places)
     return means.select("level", *GROUP_KEYS, "n_results", "n_athletes", "avg_height", "avg_weight")

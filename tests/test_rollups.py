@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import math
 import os
+from itertools import product
 
 import pytest
 from conftest import check_against_sql, duck, spark_rows
 
 from podium.operators.editions import SUMMARY, games_so_far
 from podium.plans.editions import add_editions, edition_summary_rollup
-from podium.plans.gold import GOLD_ALL_LEVELS_SQL, gold_all_levels
+from podium.plans.gold import GOLD_ALL_LEVELS_SQL, all_levels, gold_all_levels
 from podium.plans.sql_rules import BATCH_BIO
+from podium.rules import GROUP_KEYS
 from podium.sources.tables import read_table
 
 
@@ -69,3 +71,22 @@ def test_editions_may_come_in_any_order(spark, scratch, odd_dir):
         add_editions(results.where(f"edition_id % 3 = {part}"), bio, path)
     found = games_so_far(spark.read.schema(SUMMARY).parquet(path), games)
     check_figures(spark_rows(found), odd_dir)
+
+
+def test_athletes_count_once_at_every_level(spark):
+    """Athletes made up for the test: one in two sports, one with two records, one without a sex."""
+    results = [(1, "Judo", "Gold"), (1, "Judo", None), (1, "Golf", "Gold"), (2, "Judo", "Gold"), (3, "Golf", None), (4, "Judo", "Gold")]
+    bio = [(1, "F", "NOR"), (2, "F", "NOR"), (2, "F", "SWE"), (3, None, "NOR"), (4, "F", "NOR")]
+    found = all_levels(
+        spark.createDataFrame(results, "athlete_id long, sport string, medal string"),
+        spark.createDataFrame([(*b, "170", "70") for b in bio], "athlete_id long, sex string, country_noc string, height string, weight string"),
+    )
+    pairs = [(a, (s, m or "No medal", x, c)) for a, s, m in results for b, x, c in bio if a == b]
+    expected = {}
+    for used in product((False, True), repeat=4):
+        level = ",".join(k for k, u in zip(GROUP_KEYS, used, strict=True) if u)
+        for athlete, group in pairs:
+            key = level, *(g if u else None for g, u in zip(group, used, strict=True))
+            expected.setdefault(key, []).append(athlete)
+    rows = {tuple(r[:5]): (r.n_results, r.n_athletes) for r in found.collect()}
+    assert rows == {k: (len(v), len(set(v))) for k, v in expected.items()}
