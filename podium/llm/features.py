@@ -11,6 +11,14 @@ BLOCK_BYTES = 1 << 18
 _STEP = np.uint32(0x9E3779B1)
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, so that what a task makes of
+    one batch stays small."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 def text_blocks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """UTF-8 bytes of several texts at a time, and where each begins and ends;
     a null counts as empty."""

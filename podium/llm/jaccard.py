@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podium.llm.components import connected_components
+from podium.llm.features import small_batches
 from podium.llm.shingles import WIDTH, mix, shingle_sets
 from podium.llm.storage import stored, temporary_tables
 from podium.operators.joins import broadcast_if_small
@@ -67,7 +68,7 @@ def _survey(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block: dict[int, np.ndarray] = {}
         held = 0
-        for docs in batches:
+        for docs in small_batches(batches):
             nodes, sizes = [], []
             for tokens in shingle_sets(docs.column(1), width):
                 node = _node(tokens)
@@ -94,7 +95,7 @@ def _ordered_sets(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for docs in batches:
+        for docs in small_batches(batches):
             rows, ids = [], []
             for doc, tokens in zip(docs.column(0), shingle_sets(docs.column(1), width), strict=True):
                 node, size = _node(tokens), len(tokens)

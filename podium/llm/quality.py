@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from podium.llm.features import ngram_vectors, text_blocks
+from podium.llm.features import ngram_vectors, small_batches, text_blocks
 from podium.llm.linear import fit_logistic, logistic_excess
 from podium.llm.shingles import mix, run_hashes, word_hashes
 from podium.llm.storage import stored
@@ -52,8 +52,6 @@ BINS = 16
 KEEP = 0.1
 # Texts, about, whose features are held in memory while the scorer is fitted.
 SAMPLE_ROWS = 4000
-# Texts whose features a task computes at once.
-FEATURE_ROWS = 500
 # Words that are counted together in a task before their counts are passed on.
 BLOCK_WORDS = 1 << 20
 # Frequent words at most, and the least share of texts that hold each.
@@ -190,7 +188,7 @@ def frequent_words(texts: DataFrame) -> np.ndarray:
 
 def _survey(share: float, frequent: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             texts, chosen = batch.column(0), np.flatnonzero(batch.column(1).to_numpy() < share * 1_000_000)
             found = list(measures(texts, frequent))
             vectors = [None] * len(found)
@@ -210,12 +208,10 @@ def _slopes(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(weights))
-        for batch in batches:
-            for start in range(0, len(batch), FEATURE_ROWS):
-                part = batch.column(0).slice(start, FEATURE_ROWS)
-                found = list(measures(part, frequent))
-                x = _features(part, found)
-                total += logistic_excess(x @ weights, np.array([likelihood[_votes(v)] for v in found])) @ x
+        for batch in small_batches(batches):
+            found = list(measures(batch.column(0), frequent))
+            x = _features(batch.column(0), found)
+            total += logistic_excess(x @ weights, np.array([likelihood[_votes(v)] for v in found])) @ x
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["cell", "slope"])
 
     return run
