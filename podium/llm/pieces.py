@@ -4,7 +4,9 @@ A forward pass over a word's lattice of pieces gives the best score up to each
 character. A* search from the end, with these scores as its exact estimate of
 what is left, then yields segmentations from best to worst. No piece spans the
 start of a word, so words are solved on their own, once each, and a text's best
-segmentations combine those of its words.
+segmentations combine those of its words. The new words of several texts are
+first solved together, which takes far less time; the search is left with the
+words that this doesn't settle.
 """
 
 from __future__ import annotations
@@ -12,16 +14,25 @@ from __future__ import annotations
 import functools
 import heapq
 import re
+from array import array
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
+from podium.llm.lattice import WordLattice
+
 SPACE = "▁"
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 REMEMBERED = 300_000
 
 
+def _words(text: str) -> list[str]:
+    """The text's words, each with the spaces before it."""
+    return WORD.findall(SPACE + text.replace("\0", "�").replace(SPACE, "\0").replace(" ", SPACE))
+
+
 class PieceEncoder:
     """Encodes and decodes with the pieces and scores of one model file.
 
@@ -44,6 +55,8 @@ class PieceEncoder:
         # The pieces, and None for what only begins one.
         self._begun = dict.fromkeys(text[:k] for text in self._pieces for k in range(1, len(text)))
         self._begun |= {text: (score, (n,)) for text, (score, n) in self._pieces.items()}
+        single = {chr(b): (self._byte_score, (self._bytes[b],)) for b in range(1, 128) if not self._begun.get(chr(b))}
+        self._lattice = WordLattice(self._begun | single, best)
         written = [text.replace(SPACE, " ").encode() for text in texts]
         for value, n in self._bytes.items():
             written[n] = bytes([value])
@@ -51,11 +64,12 @@ class PieceEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        """Of each word seen: its place in the lists, its segmentations, and what
-        the second best loses."""
+        """Of each word seen: its place in the lists, its segmentations, the best
+        score, and what the second best loses. Words solved beforehand are ready."""
         self._places: dict[str, int] = {}
-        self._solved: list[list[tuple[float, bytes]]] = []
-        self._losses: list[float] = []
+        self._solved: list[tuple[tuple[float, bytes], ...]] = []
+        self._scores, self._losses = array("d"), array("d")
+        self._ready: dict[str, tuple[tuple[float, bytes], ...]] = {}
 
     def _segmentations(self, word: str) -> list[tuple[float, bytes]]:
         """The word's best segmentations: score and ids, best first."""
@@ -101,32 +115,46 @@ class PieceEncoder:
 
     def _known(self, words: list[str]) -> list[int]:
         """Places of the words in the lists, after solving the new ones."""
-        if len(self._places) > REMEMBERED:
-            self._forget()
         places = self._places
-        for word in set(words).difference(places):
-            places[word] = len(self._solved)
-            solved = self._segmentations(word)
-            self._solved.append(solved)
-            self._losses.append(solved[0][0] - solved[1][0] if len(solved) > 1 else np.inf)
-        return [places[word] for word in words]
+        new = set(words).difference(places)
+        if new:
+            solved = [self._ready.get(word) or tuple(self._segmentations(word)) for word in new]
+            places.update(zip(new, range(len(places), len(places) + len(new)), strict=True))
+            self._solved += solved
+            self._scores.extend([ways[0][0] for ways in solved])
+            self._losses.extend([ways[0][0] - ways[1][0] if len(ways) > 1 else np.inf for ways in solved])
+        return list(map(places.__getitem__, words))
 
     def encode(self, text: str | None) -> list[tuple[float, np.ndarray]]:
         """The text's best segmentations, best first; fewer if it has fewer. A
         null or empty text has one, without pieces."""
+        return next(self.encode_all([text]))
+
+    def encode_all(self, texts: list[str | None]) -> Iterator[list[tuple[float, np.ndarray]]]:
+        """The best segmentations of each text. New words of all texts are solved together."""
+        split = [_words(text) if text else [] for text in texts]
+        words = set().union(*split)
+        if len(self._places) + len(words) > REMEMBERED:
+            self._forget()
+        self._ready = self._lattice.solve(list(words.difference(self._places)))
+        yield from map(self._encode, split)
+
+    def _encode(self, text: list[str]) -> list[tuple[float, np.ndarray]]:
         if not text:
             return [(0.0, np.zeros(0, "<u4"))]
-        words = self._known(WORD.findall(SPACE + text.replace("\0", "�").replace(SPACE, "\0").replace(" ", SPACE)))
-        solved, losses = self._solved, self._losses
+        words = self._known(text)
+        solved, places = self._solved, np.array(words)
+        losses = np.frombuffer(self._losses)[places]
         # Only the places where another choice loses least can change.
-        several = heapq.nsmallest(self._best - 1, (w for w in set(words) if len(solved[w]) > 1), key=lambda w: (losses[w], w))
-        nearest = set(several)
-        changing = heapq.nsmallest(self._best - 1, (n for n, w in enumerate(words) if w in nearest), key=lambda n: (losses[words[n]], n))
+        several, first = np.unique(places[losses < np.inf], return_index=True)
+        several = several[np.argsort(losses[losses < np.inf][first], kind="stable")[: self._best - 1]]
+        nearest = np.flatnonzero(np.isin(places, several))
+        changing = nearest[np.argsort(losses[nearest], kind="stable")[: self._best - 1]].tolist()
         options: list[tuple[float, tuple[tuple[int, int], ...]]] = [(0.0, ())]
         for n in changing:
             choices = [(solved[words[n]][0][0] - score, k) for k, (score, _) in enumerate(solved[words[n]])]
             options = heapq.nsmallest(self._best, ((lost + loss, (*chosen, (n, k))) for lost, chosen in options for loss, k in choices))
-        total, parts = sum(solved[w][0][0] for w in words), [solved[w][0][1] for w in words]
+        total, parts = float(np.frombuffer(self._scores)[places].sum()), [solved[w][0][1] for w in words]
         found = []
         for lost, chosen in options:
             for n, k in chosen:

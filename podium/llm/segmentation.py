@@ -30,10 +30,11 @@ def segmentations(
         for batch in batches:
             for first in range(0, len(batch), ROWS_PER_BATCH):
                 part = batch.slice(first, ROWS_PER_BATCH)
+                encoded = encoder.encode_all(part.column(1).to_pylist())
                 rows = [
                     (doc, rank, score, ids.tobytes(), encoder.decode(ids))
-                    for doc, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True)
-                    for rank, (score, ids) in enumerate(encoder.encode(text), 1)
+                    for doc, ways in zip(part.column(0).to_pylist(), encoded, strict=True)
+                    for rank, (score, ids) in enumerate(ways, 1)
                 ]
                 types = [pa.int64(), pa.int32(), pa.float64(), pa.binary(), pa.string()]
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]

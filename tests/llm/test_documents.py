@@ -116,6 +116,18 @@ def test_best_segmentations_equal_all(documents):
     assert all(r.decoded == (TEXTS[r.doc_id] or "") for r in rows)
 
 
+def test_new_words_of_several_texts_are_solved_together(monkeypatch):
+    texts = ["the cat sat\non a wooden chair", None, "another unusual sentence, with signs", "über 1212 $$$$ \0 漢字 " + "ab" * 40]
+    encoder, searched = PieceEncoder(PIECES, 3), []
+    search = encoder._segmentations
+    monkeypatch.setattr(encoder, "_segmentations", lambda word: searched.append(word) or search(word))
+    list(encoder.encode_all(texts[:3]))
+    assert not searched
+    list(encoder.encode_all(texts))
+    for word, place in encoder._places.items():
+        assert list(encoder._solved[place]) == search(word)
+
+
 def test_fingerprints_survive_shifts(spark):
     draw = np.random.default_rng(1)
     text = " ".join("".join(chr(97 + c) for c in draw.integers(0, 26, 6)) for _ in range(400))
