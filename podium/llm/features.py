@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -48,3 +49,22 @@ def ngram_vectors(texts: pa.Array, classes: np.ndarray, longest: int, size: int)
                 counts += np.bincount(found[start : max(end - n, start)], minlength=size)
             vector = np.sqrt(counts)
             yield vector / max(float(np.linalg.norm(vector)), 1.0)
+
+
+def packed(vector: np.ndarray) -> bytes:
+    """The vector for a table that is to be collected. Most cells are empty, so
+    that it takes a fraction of its length."""
+    return zlib.compress(vector.tobytes(), 1)
+
+
+def sorted_vectors(sample: pa.Table, kind: type, size: int, wanted: type) -> tuple[np.ndarray, list]:
+    """One matrix of a table's packed vectors, which hold numbers of one ``kind``,
+    and their labels, in the order of label and vector. Each vector is let go
+    as soon as it has its row."""
+    labels, vectors = (column.to_pylist() for column in sample.columns)
+    found = sorted(zip(labels, map(zlib.decompress, vectors), strict=True), reverse=True)
+    labels.sort()
+    rows = np.empty((len(found), size), wanted)
+    for row in rows:
+        row[:] = np.frombuffer(found.pop()[1], kind)
+    return rows, labels

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from podium.llm.features import ngram_vectors
+from podium.llm.features import ngram_vectors, packed, sorted_vectors
 from podium.llm.linear import fit_svm
 
 UNKNOWN = "und"
@@ -83,8 +83,8 @@ class Profiles:
         """Every fifth row is held out, to see how near clean texts are."""
         labels, held_out = np.array(labels), np.arange(len(vectors)) % 5 == 0
         rows = [(labels == name) & ~held_out for name in sorted(set(labels.tolist()))]
-        profiles = cls(np.array([vectors[x].mean(0) for x in rows if x.any()]).reshape(-1, SIZE), np.zeros(LENGTHS))
-        near, lengths = profiles.nearness(vectors[held_out])
+        profiles = cls(np.array([vectors[x].astype(np.float64).mean(0) for x in rows if x.any()]).reshape(-1, SIZE), np.zeros(LENGTHS))
+        near, lengths = profiles.nearness(vectors[held_out].astype(np.float64))
         for length in range(LENGTHS):
             found = near[lengths == length]
             if len(found) >= LEAST_HELD_OUT:
@@ -130,7 +130,7 @@ def _family(language: str) -> str:
 
 def _vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [v.astype(np.float16).tobytes() for v in ngram_vectors(batch.column(1), _LETTERS, LONGEST, SIZE)]
+        found = [packed(v.astype(np.float16)) for v in ngram_vectors(batch.column(1), _LETTERS, LONGEST, SIZE)]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["language", "vector"])
 
 
@@ -147,11 +147,10 @@ def fit_language_model(
         share = F.when(F.col("language") == language, rows_per_language / count).otherwise(share)
     sample = (
         rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
-        .mapInArrow(_vectors, "language string, vector binary").toArrow().sort_by([("language", "ascending"), ("vector", "ascending")])
+        .mapInArrow(_vectors, "language string, vector binary").toArrow()
     )
-    labels = sample.column(0).to_pylist()
-    data = b"".join(sample.column(1).to_pylist())
-    vectors = np.frombuffer(data, np.float16).reshape(-1, SIZE).astype(np.float64)
+    # They stay as small as they came; each fit widens only the rows that it needs.
+    vectors, labels = sorted_vectors(sample, np.float16, SIZE, np.float16)
     families = np.array([_family(x) for x in labels])
     return LanguageModel(
         OneAgainstOne.fit(vectors, families.tolist()),

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from podium.llm.features import ngram_vectors, small_batches, text_blocks
+from podium.llm.features import ngram_vectors, packed, small_batches, sorted_vectors, text_blocks
 from podium.llm.linear import fit_logistic, logistic_excess
 from podium.llm.shingles import mix, run_hashes, word_hashes
 from podium.llm.storage import stored
@@ -193,7 +193,7 @@ def _survey(share: float, frequent: np.ndarray) -> Callable[[Iterator[pa.RecordB
             found = list(measures(texts, frequent))
             vectors = [None] * len(found)
             for n, row in zip(chosen, _features(texts.take(pa.array(chosen)), [found[n] for n in chosen]), strict=True):
-                vectors[n] = row.tobytes()
+                vectors[n] = packed(row)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([_votes(x) for x in found], pa.int32()), pa.array(vectors, pa.binary())], ["votes", "vector"]
             )
@@ -236,12 +236,12 @@ def fit_quality_model(documents: DataFrame, text_column: str = "text", sample_ro
     codes, counts = np.array([tuple(row) for row in patterns], np.int64).reshape(-1, 2).T
     digits = codes[:, None] // 3 ** np.arange(len(RULES) + 1)[::-1] % 3
     likelihood = dict(zip(codes.tolist(), poor_likelihoods(digits, counts), strict=True))
-    sample = surveyed.where("vector is not null").toArrow().sort_by([("votes", "ascending"), ("vector", "ascending")])
+    sample = surveyed.where("vector is not null").toArrow()
     size = SIZE + BINS * len(RULES) + 1
     if not len(sample):
         return QualityModel(np.zeros(size), frequent)
-    x = np.frombuffer(b"".join(sample.column(1).to_pylist()), np.float32).reshape(-1, size)
-    labels = np.array([likelihood[v] for v in sample.column(0).to_pylist()])
+    x, votes = sorted_vectors(sample, np.float32, size, np.float64)
+    labels = np.array([likelihood[v] for v in votes])
     weights = fit_logistic(x, labels)
     if len(x) < rows:
         slopes = texts.mapInArrow(_slopes(weights, frequent, likelihood), "cell long, slope double")

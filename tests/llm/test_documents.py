@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
@@ -160,6 +161,26 @@ def test_languages_of_unseen_texts(spark):
     assert all(0 <= row.f.score <= 1 for row in found)
 
 
+def most_memory(run):
+    """The most bytes that Python objects and arrays held at once."""
+    tracemalloc.start()
+    try:
+        run()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_models_are_fitted_in_little_memory(spark):
+    count = 800
+    rows = [(mixed(name, n), name) for n in range(count // 4) for name in SENTENCES]
+    texts = spark.createDataFrame(rows, "text string, lang string")
+    # Wide numbers of all rows once, and little more.
+    assert most_memory(lambda: language.fit_language_model(texts)) < 1.7 * 8 * count * language.SIZE
+    width = quality.SIZE + quality.BINS * len(quality.RULES) + 1
+    assert most_memory(lambda: quality.fit_quality_model(texts)) < 1.7 * 8 * count * width
+
+
 def test_quality_tells_faulty_texts(spark):
     names = list(SENTENCES)
     good = [mixed(names[n % 4], n).capitalize() + "." for n in range(200)]
