@@ -25,6 +25,9 @@ class WordLattice:
         steps = np.array([places[text[:-1]] * _CODES + ord(text[-1]) for text in begun], np.int64)
         self._order = np.argsort(steps)
         self._steps = steps[self._order]
+        # Where the pieces that begin with a character stand, for the first step; 0: nowhere.
+        self._first = np.zeros(_CODES, np.int32)
+        self._first[[ord(text) for text in begun if len(text) == 1]] = [n for text, n in places.items() if len(text) == 1]
         self._scores = np.array([found[0] if found else -np.inf for found in begun.values()])
         self._ids = np.array([found[1][0] if found else 0 for found in begun.values()], np.uint32)
 
@@ -43,7 +46,10 @@ class WordLattice:
         ends = np.cumsum(sizes)
         last = np.repeat(ends, sizes)
         # For each length, the pieces that begin at each character (-1: none).
-        found, at, node = [], np.arange(len(codes)), np.zeros(len(codes), np.int64)
+        node = self._first[codes].astype(np.int64)
+        found = [node - 1]
+        at = np.flatnonzero((node > 0) & (np.arange(1, len(codes) + 1) < last))
+        node = node[at]
         while len(at):
             step = node * _CODES + codes[at + len(found)]
             place = np.minimum(np.searchsorted(self._steps, step), len(self._steps) - 1)
@@ -96,4 +102,5 @@ class WordLattice:
         ways = [list(zip(scores, ids, strict=True)) for scores, ids in zip(totals[:-1].tolist(), written, strict=True)]
         for word, sure, *found_ways in zip(words, clear.tolist(), *ways, strict=True):
             if sure:
-                solved[word] = tuple(way for way in found_ways if way[1])
+                # Ways that a word doesn't have are empty and come last.
+                solved[word] = tuple(found_ways if found_ways[-1][1] else [way for way in found_ways if way[1]])

@@ -65,11 +65,10 @@ class PieceEncoder:
 
     def _forget(self) -> None:
         """Of each word seen: its place in the lists, its segmentations, the best
-        score, and what the second best loses. Words solved beforehand are ready."""
+        score, and what the second best loses."""
         self._places: dict[str, int] = {}
         self._solved: list[tuple[tuple[float, bytes], ...]] = []
         self._scores, self._losses = array("d"), array("d")
-        self._ready: dict[str, tuple[tuple[float, bytes], ...]] = {}
 
     def _segmentations(self, word: str) -> list[tuple[float, bytes]]:
         """The word's best segmentations: score and ids, best first."""
@@ -113,17 +112,21 @@ class PieceEncoder:
                 heapq.heappush(agenda, (lost + (top - (best[start] + score)), start, steps, (own, ids)))
         return solved
 
-    def _known(self, words: list[str]) -> list[int]:
-        """Places of the words in the lists, after solving the new ones."""
-        places = self._places
-        new = set(words).difference(places)
-        if new:
-            solved = [self._ready.get(word) or tuple(self._segmentations(word)) for word in new]
+    def _learn(self, texts: list[list[str]]) -> None:
+        """Give the new words of all texts places in the lists, and solve them together."""
+        places, learned = self._places, []
+        for text in texts:
+            new = set(text).difference(places)
             places.update(zip(new, range(len(places), len(places) + len(new)), strict=True))
-            self._solved += solved
-            self._scores.extend([ways[0][0] for ways in solved])
-            self._losses.extend([ways[0][0] - ways[1][0] if len(ways) > 1 else np.inf for ways in solved])
-        return list(map(places.__getitem__, words))
+            learned += new
+        if len(places) > REMEMBERED and len(learned) < len(places):
+            self._forget()
+            return self._learn(texts)
+        together = self._lattice.solve(learned)
+        ways = [together.get(word) or tuple(self._segmentations(word)) for word in learned]
+        self._solved += ways
+        self._scores.extend([way[0][0] for way in ways])
+        self._losses.extend([way[0][0] - way[1][0] if len(way) > 1 else np.inf for way in ways])
 
     def encode(self, text: str | None) -> list[tuple[float, np.ndarray]]:
         """The text's best segmentations, best first; fewer if it has fewer. A
@@ -133,23 +136,23 @@ class PieceEncoder:
     def encode_all(self, texts: list[str | None]) -> Iterator[list[tuple[float, np.ndarray]]]:
         """The best segmentations of each text. New words of all texts are solved together."""
         split = [_words(text) if text else [] for text in texts]
-        words = set().union(*split)
-        if len(self._places) + len(words) > REMEMBERED:
-            self._forget()
-        self._ready = self._lattice.solve(list(words.difference(self._places)))
+        self._learn(split)
         yield from map(self._encode, split)
 
     def _encode(self, text: list[str]) -> list[tuple[float, np.ndarray]]:
         if not text:
             return [(0.0, np.zeros(0, "<u4"))]
-        words = self._known(text)
+        words = list(map(self._places.__getitem__, text))
         solved, places = self._solved, np.array(words)
-        losses = np.frombuffer(self._losses)[places]
+        losses, others = np.frombuffer(self._losses)[places], self._best - 1
         # Only the places where another choice loses least can change.
-        several, first = np.unique(places[losses < np.inf], return_index=True)
-        several = several[np.argsort(losses[losses < np.inf][first], kind="stable")[: self._best - 1]]
-        nearest = np.flatnonzero(np.isin(places, several))
-        changing = nearest[np.argsort(losses[nearest], kind="stable")[: self._best - 1]].tolist()
+        nearest = np.flatnonzero(losses < np.inf)
+        if 0 < others < len(nearest):
+            nearest = np.flatnonzero(losses <= np.partition(losses, others - 1)[others - 1])
+        several, first = np.unique(places[nearest], return_index=True)
+        several = several[np.argsort(losses[nearest][first], kind="stable")[:others]]
+        nearest = nearest[np.isin(places[nearest], several)]
+        changing = nearest[np.argsort(losses[nearest], kind="stable")[:others]].tolist()
         options: list[tuple[float, tuple[tuple[int, int], ...]]] = [(0.0, ())]
         for n in changing:
             choices = [(solved[words[n]][0][0] - score, k) for k, (score, _) in enumerate(solved[words[n]])]

@@ -129,6 +129,16 @@ def test_new_words_of_several_texts_are_solved_together(monkeypatch):
         assert list(encoder._solved[place]) == search(word)
 
 
+def test_forgotten_words_are_solved_again(monkeypatch):
+    texts = ["the cat sat on a chair", "another cat sat there", "", "the chair is another one"]
+    expected = [[(score, ids.tolist()) for score, ids in ways] for ways in PieceEncoder(PIECES, 2).encode_all(texts)]
+    monkeypatch.setattr("podium.llm.pieces.REMEMBERED", 6)
+    encoder = PieceEncoder(PIECES, 2)
+    for text, ways in zip(texts, expected, strict=True):
+        assert [(score, ids.tolist()) for score, ids in encoder.encode(text)] == ways
+        assert len(encoder._places) <= 6
+
+
 def test_fingerprints_survive_shifts(spark):
     draw = np.random.default_rng(1)
     text = " ".join("".join(chr(97 + c) for c in draw.integers(0, 26, 6)) for _ in range(400))
